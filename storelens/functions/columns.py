@@ -7,8 +7,15 @@ from pyspark.sql import functions as F
 
 MONEY = "decimal(18,2)"
 
-# White space as the store's trimming rules understand it: Unicode spaces and controls.
-_EDGE_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
+# White space as the store's trimming rules understand it: tab to carriage return, next-line,
+# and every Unicode space or line/paragraph separator.
+SPACE_CLASS = r"[\t\n\x0B\f\r\x85\p{Z}]"
+_EDGE_SPACE = f"^{SPACE_CLASS}+|{SPACE_CLASS}+$"
+
+
+def trim_sql(expr: str) -> str:
+    """The same trimming rule as a DuckDB SQL expression (for reference queries)."""
+    return f"regexp_replace({expr}, '{_EDGE_SPACE}', '', 'g')"
 
 
 def money(col: Column) -> Column:

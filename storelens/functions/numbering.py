@@ -7,6 +7,9 @@ full sort order instead, so a hot key spreads over several partitions; each part
 sorted locally, and a row's number is its index inside its partition plus the number of
 rows of the same group in earlier partitions. That offset table has at most one row per
 (partition, group) and is the only thing combined across partitions.
+
+The order given must end in a unique key, so the numbering is a deterministic function
+of the data.
 """
 
 from __future__ import annotations
@@ -14,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storelens.session import materialize
+
 _PART = "__part"
 _IDX = "__idx"
 
@@ -40,6 +45,9 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "seq", keys: lis
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_IDX, F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33))
     )
+    # Range bounds come from a sample, and the partition index and position are generated
+    # values, so the offsets and the rows must read one stored copy of this step.
+    ranged = materialize(ranged, "numbering")
     runs = ranged.groupBy(_PART, *keys).agg(
         F.min(_IDX).alias("__first"), F.count(F.lit(1)).alias("__rows")
     )

@@ -48,3 +48,19 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder below :func:`shared_dir` for one run of one job."""
     return f"{shared_dir(spark)}/storelens/{purpose}/{uuid.uuid4().hex}"
+
+
+def materialize(df, purpose: str):
+    """Compute ``df`` once and return a frame reading that stored result.
+
+    Used where later steps read the same rows twice and must see identical values
+    (sampled range bounds, generated ids), and to cut long lineages. It is a reliable
+    checkpoint in the cluster's checkpoint folder when one is configured, else a Parquet
+    table in a fresh folder below :func:`shared_dir`; never executor-local storage.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = fresh_dir(spark, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
