@@ -83,3 +83,18 @@ def mask_email(col: Column) -> Column:
         col.isNotNull(),
         F.concat(F.lower(F.substring(col, 1, 1)), F.lit("***@"), F.substring_index(col, "@", -1)),
     )
+
+
+def cents(col: Column) -> Column:
+    """Money as a whole number of cents (exact decimal with no fraction)."""
+    return (col * 100).cast("decimal(38,0)")
+
+
+def scaled_money(value: Column, numerator: Column, denominator: Column) -> Column:
+    """value x numerator / denominator, rounded half away from zero to cents, computed
+    exactly in whole cents (no intermediate rounding of the quotient)."""
+    num = cents(value) * cents(numerator)
+    den = cents(denominator)
+    sign = F.signum(num) * F.signum(den)
+    whole = (F.abs(num) * 2 + F.abs(den)).cast("decimal(38,0)") / (F.abs(den) * 2)
+    return (F.floor(whole) * sign / 100).cast(MONEY)

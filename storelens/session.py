@@ -64,3 +64,22 @@ def materialize(df, purpose: str):
     path = fresh_dir(spark, purpose)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+OUTPUT_CONF = "storelens.output.dir"
+
+
+def output_root(spark: SparkSession) -> str:
+    """Where jobs publish their tables: ``storelens.output.dir`` when set, else a
+    ``storelens-tables`` folder below :func:`shared_dir`."""
+    configured = spark.conf.get(OUTPUT_CONF, None)
+    return (configured or f"{shared_dir(spark)}/storelens-tables").rstrip("/")
+
+
+def write_table(df, path: str, partition_by: list[str] | None = None) -> str:
+    """Overwrite the table at ``path``; a rerun after a stop rewrites the same content."""
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return path
