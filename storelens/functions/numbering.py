@@ -72,3 +72,47 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "seq", keys: lis
     if total is not None and not keys:
         out = out.withColumn(total, F.col("__total"))
     return out.drop(_PART, _IDX, "__first", "__rows", "__before", "__total")
+
+
+def piece_layout(df: DataFrame, keys: list[str], order: list[Column], partitions: int | None = None,
+                 purpose: str = "prefix_layout") -> DataFrame:
+    """Store ``df`` range-partitioned on (keys, order) with each row's partition index, so
+    later prefix sums over it need no new sampling and a hot group spans several pieces."""
+    n = _partitions(df, partitions)
+    sort = [F.col(k).asc() for k in keys] + list(order)
+    return materialize(df.repartitionByRange(n, *sort).withColumn(_PART, F.spark_partition_id()), purpose)
+
+
+def prefix_sums_in_layout(layout: DataFrame, keys: list[str], order: list[Column],
+                          values: dict[str, Column]) -> DataFrame:
+    """Prefix sums (see :func:`prefix_sums`) over a frame that carries :func:`piece_layout`'s
+    partition index; value expressions may use columns joined onto the layout."""
+    names = list(values)
+    base = layout.select("*", *[values[k].alias(f"__v_{k}") for k in names])
+    inside = Window.partitionBy(_PART, *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = base.select("*", *[F.coalesce(F.sum(f"__v_{k}").over(inside), F.lit(0)).alias(f"__l_{k}") for k in names])
+    pieces = base.groupBy(_PART, *keys).agg(*[F.sum(f"__v_{k}").alias(f"__t_{k}") for k in names])
+    earlier = Window.partitionBy(*keys).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.select(
+        _PART, *keys, *[F.coalesce(F.sum(f"__t_{k}").over(earlier), F.lit(0)).alias(f"__o_{k}") for k in names]
+    )
+    joined = local.join(offsets, [_PART, *keys], "inner")
+    keep = [c for c in layout.columns if c != _PART]
+    return joined.select(
+        *[F.col(c) for c in keep],
+        *[(F.col(f"__l_{k}") + F.col(f"__o_{k}")).alias(f"{k}_before") for k in names],
+    )
+
+
+def prefix_sums(df: DataFrame, keys: list[str], order: list[Column], values: dict[str, Column],
+                partitions: int | None = None, purpose: str = "prefix_sums") -> DataFrame:
+    """Add ``<name>_before`` for each value: its sum over the rows of the same ``keys`` group
+    that come strictly earlier in ``order`` (which must end in a unique key). Keys must not
+    be null.
+
+    Same layout as :func:`number_rows`: rows are range-partitioned on (keys, order) so a hot
+    group spans several partitions; sums inside a (partition, group) piece come from a
+    window bounded by one partition, and the totals of the group's earlier pieces come from
+    a table with one row per piece.
+    """
+    return prefix_sums_in_layout(piece_layout(df, keys, order, partitions, purpose), keys, order, values)

@@ -51,16 +51,15 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df, purpose: str):
-    """Compute ``df`` once and return a frame reading that stored result.
+    """Compute ``df`` once, store it, and return a frame reading the stored rows.
 
     Used where later steps read the same rows twice and must see identical values
-    (sampled range bounds, generated ids), and to cut long lineages. It is a reliable
-    checkpoint in the cluster's checkpoint folder when one is configured, else a Parquet
-    table in a fresh folder below :func:`shared_dir`; never executor-local storage.
+    (sampled range bounds, generated ids), and to cut long lineages in iterative jobs.
+    The rows go to a new Parquet folder below the cluster's checkpoint folder (or the
+    warehouse when none is configured), never to executor-local storage, so a lost
+    executor does not lose them. One write, one computation of ``df``.
     """
     spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
     path = fresh_dir(spark, purpose)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
