@@ -29,6 +29,31 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _partition_offsets(runs: DataFrame) -> DataFrame:
+    """(__part, __first, __before, __total) from per-partition (__part, __first, __rows)."""
+    pieces = runs.agg(F.sort_array(F.collect_list(F.struct(_PART, "__first", "__rows"))).alias("a"))
+    counts = F.transform("a", lambda x: x["__rows"])
+    total = F.aggregate(counts, F.lit(0).cast("long"), lambda acc, v: acc + v)
+    rows = F.transform("a", lambda x, i: F.struct(
+        x[_PART].alias(_PART), x["__first"].alias("__first"),
+        F.aggregate(F.slice(counts, 1, i), F.lit(0).cast("long"), lambda acc, v: acc + v).alias("__before"),
+        total.alias("__total"),
+    ))
+    return pieces.select(F.explode(rows).alias("o")).select("o.*")
+
+
+def ranked_top(df: DataFrame, order: list[str], descending: list[bool], k: int, name: str = "rank") -> DataFrame:
+    """The first ``k`` rows in ``order`` with ``name`` = 1..k. Spark keeps only k rows per
+    partition (distributed top-k); those k rows are then numbered in one small array."""
+    sort_cols = [F.col(c).desc() if d else F.col(c).asc() for c, d in zip(order, descending)]
+    top = df.orderBy(*sort_cols).limit(k)
+    keys = [(-F.col(c) if d else F.col(c)).alias(f"__s{i}") for i, (c, d) in enumerate(zip(order, descending))]
+    rows = top.agg(F.sort_array(F.collect_list(F.struct(*keys, F.struct(*df.columns).alias("row")))).alias("a"))
+    return rows.select(F.posexplode("a").alias("pos", "e")).select(
+        (F.col("pos") + 1).cast("int").alias(name), "e.row.*"
+    )
+
+
 def number_rows(df: DataFrame, order: list[Column], name: str = "seq", keys: list[str] | None = None,
                 partitions: int | None = None, total: str | None = None) -> DataFrame:
     """Add ``name`` = 1, 2, ... in ``order`` (which must end in a unique key), per ``keys`` group.
@@ -51,11 +76,9 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "seq", keys: lis
     runs = ranged.groupBy(_PART, *keys).agg(
         F.min(_IDX).alias("__first"), F.count(F.lit(1)).alias("__rows")
     )
-    before = Window.partitionBy(*keys).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = runs.withColumn("__before", F.coalesce(F.sum("__rows").over(before), F.lit(0)))
-    if total is not None and not keys:
-        offsets = offsets.withColumn("__total", F.sum("__rows").over(Window.partitionBy()))
     if keys:
+        before = Window.partitionBy(*keys).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+        offsets = runs.withColumn("__before", F.coalesce(F.sum("__rows").over(before), F.lit(0)))
         # Group keys may be null: match them null-safely under private names.
         renamed = offsets.select(
             F.col(_PART).alias("__opart"), *[F.col(k).alias(f"__key{i}") for i, k in enumerate(keys)],
@@ -66,8 +89,9 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "seq", keys: lis
         ]
         joined = ranged.join(renamed, cond, "inner").drop("__opart", *[f"__key{i}" for i in range(len(keys))])
     else:
-        # One row per partition at most: a bounded table, safe to broadcast.
-        joined = ranged.join(F.broadcast(offsets), [_PART])
+        # One row per partition: gathered into one array (bounded by the partition count),
+        # prefix-summed there, and broadcast back.
+        joined = ranged.join(F.broadcast(_partition_offsets(runs)), [_PART])
     out = joined.withColumn(name, (F.col(_IDX) - F.col("__first") + F.col("__before") + 1).cast("int"))
     if total is not None and not keys:
         out = out.withColumn(total, F.col("__total"))

@@ -128,15 +128,12 @@ WHERE p.is_active AND c.is_active AND lower(rtrim(p.slug)) = lower(rtrim('{liter
 
 def featured_products(products: DataFrame, categories: DataFrame, k: int = 8) -> DataFrame:
     """First k featured storefront products by name (binary order), then product id."""
-    from pyspark.sql import Window
-
-    order = [F.col("name").asc(), F.col("product_id").asc()]
-    top = storefront_products(products, categories).where(F.col("is_featured")).orderBy(*order).limit(k)
-    return top.select(
-        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-        "product_id", "name", "slug", "category", "price", "stock_quantity", "image_path",
-        "short_description", "is_featured",
-    )
+    from storelens.functions.numbering import ranked_top
+
+    cols = ["product_id", "name", "slug", "category", "price", "stock_quantity", "image_path", "short_description",
+            "is_featured"]
+    featured = storefront_products(products, categories).where(F.col("is_featured")).select(*cols)
+    return ranked_top(featured, ["name", "product_id"], [False, False], k)
 
 
 def featured_products_sql(k: int = 8) -> str:

@@ -119,16 +119,19 @@ def _rule_source(tables: dict[str, DataFrame], table: str) -> DataFrame:
 
 
 def dq_row_checks(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per declared row rule and offending row (exact repeats once). Refund rules
+    """One row per declared row rule and offending row (exact repeats once). Each table is
+    scanned once: its rules become one array of broken rule names per row. Refund rules
     read the refunds nested in payment attempts and key them by refund id."""
-    frames = []
+    by_table: dict[str, list[RowRule]] = {}
     for rule in row_rules():
-        src = _rule_source(tables, rule.table)
+        by_table.setdefault(rule.table, []).append(rule)
+    frames = []
+    for table, rules in by_table.items():
+        broken = F.array_compact(F.array(*[F.when(~F.coalesce(r.ok, F.lit(True)), F.lit(r.name)) for r in rules]))
         frames.append(
-            src.where(~F.coalesce(rule.ok, F.lit(True))).select(
-                F.lit(rule.name).alias("rule"), F.lit(ROW_RULE_TABLE_NAME.get(rule.table, rule.table)).alias("table_name"),
-                F.col(rule.key).cast("string").alias("row_key"),
-            )
+            _rule_source(tables, table)
+            .select(F.col(rules[0].key).cast("string").alias("row_key"), F.explode(broken).alias("rule"))
+            .select("rule", F.lit(ROW_RULE_TABLE_NAME.get(table, table)).alias("table_name"), "row_key")
         )
     return _stack(frames).distinct()
 
@@ -191,21 +194,26 @@ def unique_keys() -> list[UniqueKey]:
 def dq_unique_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Values of unique keys found on more than one distinct row, with their count.
 
-    Each key is a partial-then-final count by value, so a value repeated on a third of
-    the rows is still counted per partition first."""
-    frames = []
+    Each table is scanned once, emitting one (rule, value) pair per key that applies to the
+    row; one aggregation counts all pairs, partially per partition first, so a value
+    repeated on a third of the rows is still counted where it lies."""
+    by_table: dict[str, list[UniqueKey]] = {}
     for key in unique_keys():
-        src = _rule_source(tables, key.table)
-        if key.where is not None:
-            src = src.where(F.coalesce(key.where, F.lit(False)))
-        parts = [F.col(p) if isinstance(p, str) else p for p in key.parts]
+        by_table.setdefault(key.table, []).append(key)
+    frames = []
+    for table, keys in by_table.items():
+        pairs = []
+        for key in keys:
+            parts = [F.col(p) if isinstance(p, str) else p for p in key.parts]
+            pair = F.struct(F.lit(key.name).alias("rule"), _key_text(*parts).alias("key_value"))
+            pairs.append(pair if key.where is None else F.when(F.coalesce(key.where, F.lit(False)), pair))
         frames.append(
-            src.groupBy(_key_text(*parts).alias("key_value"))
-            .agg(F.count(F.lit(1)).alias("occurrences"))
-            .where(F.col("occurrences") > 1)
-            .select(F.lit(key.name).alias("rule"), "key_value", "occurrences")
+            _rule_source(tables, table).select(F.explode(F.array_compact(F.array(*pairs))).alias("k")).select("k.*")
         )
-    return _stack(frames)
+    return (
+        _stack(frames).groupBy("rule", "key_value").agg(F.count(F.lit(1)).alias("occurrences"))
+        .where(F.col("occurrences") > 1)
+    )
 
 
 # ---------------------------------------------------------------------------------------

@@ -437,14 +437,10 @@ FROM shoppers u LEFT JOIN c ON c.customer_id = u.shopper_id
 
 def top_customers_by_orders(clv: DataFrame, k: int = 20) -> DataFrame:
     """The k shoppers with most orders (ties by customer id); a distributed top-k."""
-    from pyspark.sql import Window
+    from storelens.functions.numbering import ranked_top
 
-    top = clv.orderBy(F.col("orders_placed").desc(), F.col("customer_id").asc()).limit(k)
-    w = Window.orderBy(F.col("orders_placed").desc(), F.col("customer_id").asc())
-    return top.select(
-        F.row_number().over(w).cast("int").alias("rank"),
-        "customer_id", "display_name", "email", "orders_placed", "successful_orders", "gross_spend", "net_spend",
-    )
+    cols = ["customer_id", "display_name", "email", "orders_placed", "successful_orders", "gross_spend", "net_spend"]
+    return ranked_top(clv.select(*cols), ["orders_placed", "customer_id"], [True, False], k)
 
 
 TOP_CUSTOMERS_BY_ORDERS_SQL = f"""
