@@ -116,13 +116,21 @@ def product_by_slug(products: DataFrame, categories: DataFrame, slug: str) -> Da
     )
 
 
-def product_by_slug_sql(slug: str) -> str:
-    literal = slug.replace("'", "''")
+FIRST_STOREFRONT_SLUG_SQL = """
+SELECT p.slug FROM products p JOIN categories c ON c.category_id = p.category_id
+WHERE p.is_active AND c.is_active ORDER BY p.product_id LIMIT 1
+"""
+
+
+def product_by_slug_sql(slug: str | None = None) -> str:
+    """Reference SQL of the product detail; without a slug, for the storefront product with
+    the smallest id."""
+    literal = f"({FIRST_STOREFRONT_SLUG_SQL})" if slug is None else "'" + slug.replace("'", "''") + "'"
     return f"""
 SELECT p.product_id, p.name, p.slug, p.sku, c.name AS category, p.price, p.stock_quantity, p.image_path,
        p.secondary_image_path, p.short_description, p.description
 FROM products p JOIN categories c ON c.category_id = p.category_id
-WHERE p.is_active AND c.is_active AND lower(rtrim(p.slug)) = lower(rtrim('{literal}'))
+WHERE p.is_active AND c.is_active AND lower(rtrim(p.slug)) = lower(rtrim({literal}))
 """
 
 

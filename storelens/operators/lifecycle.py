@@ -28,26 +28,64 @@ FROM shop_orders
 """
 
 REQUEST_FIELDS = ["requested_at", "request_id", "expected_status_id", "new_status_id"]
+# Requests per piece of one order's sequence; a piece is folded in one task.
+PIECE_SIZE = 1000
+# Statuses a request can move an order out of; any other status never changes.
+MOVABLE = sorted({a for a, _ in codes.ALLOWED_MOVES})
 
 
-def apply_status_changes(orders: DataFrame, requests: DataFrame) -> DataFrame:
+def _next_status(status, r):
+    """Status after one request: the new status when the move is allowed and the request's
+    expected status is the current one, else unchanged."""
+    applies = codes.is_allowed_move(r["expected_status_id"], r["new_status_id"]) & status.eqNullSafe(
+        r["expected_status_id"])
+    return F.when(applies, r["new_status_id"]).otherwise(status).cast("smallint")
+
+
+def apply_status_changes(orders: DataFrame, requests: DataFrame, piece_size: int = PIECE_SIZE) -> DataFrame:
     """Result code and status before/after of every request, folding each order's requests
     in (requested_at, request_id) order from the order's current status.
 
     Codes, checked in order: 3 move not allowed, 1 order missing, 2 stale expected status,
-    0 applied. Requests are gathered per order (one order's requests) and folded with a
-    higher-order ``aggregate``; the state is the current status.
+    0 applied. An order's requests are cut into pieces of ``piece_size`` in arrival order.
+    Each piece's effect is a transition table over the statuses a request can move
+    (other statuses never change); composing the tables of an order's pieces in order gives
+    every piece its starting status, and then each piece is folded on its own. So an order
+    with a very large number of requests is spread over many tasks, and the result equals
+    one sequential fold.
     """
-    start = orders.select("order_id", F.col("order_status_id").alias("start_status"), F.lit(True).alias("exists"))
-    grouped = requests.groupBy("order_id").agg(
-        F.array_sort(F.collect_list(F.struct(*REQUEST_FIELDS))).alias("reqs")
+    from storelens.functions.numbering import number_rows
+
+    start = orders.select("order_id", F.col("order_status_id").cast("smallint").alias("start_status"),
+                          F.lit(True).alias("exists"))
+    numbered = number_rows(
+        requests.select("order_id", *REQUEST_FIELDS),
+        [F.col("requested_at").asc(), F.col("request_id").asc()], name="seq", keys=["order_id"],
+    ).withColumn("piece", F.floor((F.col("seq") - 1) / piece_size).cast("int"))
+    pieces = numbered.groupBy("order_id", "piece").agg(
+        F.array_sort(F.collect_list(F.struct("seq", *REQUEST_FIELDS))).alias("reqs")
     )
-    joined = grouped.join(start, "order_id", "left")
+    ends = {s: F.aggregate("reqs", F.lit(s).cast("smallint"), _next_status) for s in MOVABLE}
+    tables = pieces.select("order_id", "piece", *[ends[s].alias(f"end{s}") for s in MOVABLE])
+    per_order = tables.groupBy("order_id").agg(
+        F.array_sort(F.collect_list(F.struct("piece", *[f"end{s}" for s in MOVABLE]))).alias("ts")
+    ).join(start, "order_id", "left")
+
+    def through(acc, t):
+        after = acc["status"]
+        moved = F.lit(None).cast("smallint")
+        chain = None
+        for s in MOVABLE:
+            chain = F.when(after == s, t[f"end{s}"]) if chain is None else chain.when(after == s, t[f"end{s}"])
+        moved = chain.otherwise(after).cast("smallint")
+        row = F.struct(t["piece"].alias("piece"), acc["status"].alias("piece_start"))
+        return F.struct(moved.alias("status"), F.array_append(acc["starts"], row).alias("starts"))
+
+    init = F.struct(F.col("start_status").alias("status"),
+                    F.array().cast("array<struct<piece:int,piece_start:smallint>>").alias("starts"))
+    starts = per_order.select("order_id", "exists", F.explode(F.aggregate("ts", init, through)["starts"]).alias("p"))         .select("order_id", "exists", "p.piece", "p.piece_start")
+    joined = pieces.join(starts, ["order_id", "piece"], "inner")
     result_type = "array<struct<request_id:bigint,result:int,status_before:smallint,status_after:smallint>>"
-    init = F.struct(
-        F.col("start_status").cast("smallint").alias("status"),
-        F.array().cast(result_type).alias("out"),
-    )
     exists = F.coalesce(F.col("exists"), F.lit(False))
 
     def step(acc, r):
@@ -65,7 +103,8 @@ def apply_status_changes(orders: DataFrame, requests: DataFrame) -> DataFrame:
         )
         return F.struct(after.alias("status"), F.array_append(acc["out"], row).alias("out"))
 
-    folded = joined.select("order_id", F.aggregate("reqs", init, step)["out"].alias("out"))
+    init_fold = F.struct(F.col("piece_start").alias("status"), F.array().cast(result_type).alias("out"))
+    folded = joined.select("order_id", F.aggregate("reqs", init_fold, step)["out"].alias("out"))
     return folded.select("order_id", F.explode("out").alias("o")).select(
         F.col("o.request_id").alias("request_id"), "order_id", F.col("o.result").alias("result"),
         F.col("o.status_before").alias("status_before"), F.col("o.status_after").alias("status_after"),

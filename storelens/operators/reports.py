@@ -284,7 +284,27 @@ def order_story(timeline: DataFrame, orders: DataFrame, order_number: str) -> Da
     )
 
 
-def order_story_sql(order_number: str) -> str:
+BUSIEST_ORDER_NUMBER_SQL = """
+SELECT o.order_number FROM shop_orders o
+JOIN (SELECT order_id, COUNT(DISTINCT history_id) AS n FROM status_history GROUP BY order_id) h ON h.order_id = o.order_id
+ORDER BY h.n DESC, o.order_id LIMIT 1
+"""
+
+
+def order_story_sql(order_number: str | None = None) -> str:
+    """Reference SQL of the story of one order number; without one, of the order with the
+    most status changes."""
+    if order_number is None:
+        target = f"lower(rtrim(order_number)) = lower(rtrim(({BUSIEST_ORDER_NUMBER_SQL})))"
+        return f"""
+SELECT CAST(ROW_NUMBER() OVER (PARTITION BY t.order_id ORDER BY t.changed_at, t.history_id) AS INTEGER) AS seq, t.*
+FROM ({ORDER_TIMELINE_SQL}) t
+WHERE t.order_id IN (SELECT order_id FROM shop_orders WHERE {target})
+"""
+    return _order_story_sql(order_number)
+
+
+def _order_story_sql(order_number: str) -> str:
     literal = order_number.replace("'", "''")
     return f"""
 SELECT CAST(ROW_NUMBER() OVER (PARTITION BY t.order_id ORDER BY t.changed_at, t.history_id) AS INTEGER) AS seq, t.*

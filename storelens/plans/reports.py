@@ -88,3 +88,16 @@ def recent_daily_sales(spark: SparkSession, root: str, days: int = 14) -> DataFr
 def customer_payment_methods(spark: SparkSession, root: str, as_of: dt.date = R.DEFAULT_AS_OF) -> DataFrame:
     s = Store(spark, root)
     return R.customer_payment_methods(s.payment_methods, s.shoppers, as_of)
+
+
+def refund_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    from storelens.operators import insights
+
+    return insights.refund_breakdown(Store(spark, root).payment_attempts)
+
+
+def payment_method_mix(spark: SparkSession, root: str) -> DataFrame:
+    from storelens.operators import insights
+
+    s = Store(spark, root)
+    return insights.payment_method_mix(s.payment_attempts, s.payment_methods)

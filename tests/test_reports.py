@@ -36,3 +36,10 @@ def test_order_story_oldest_first(spark, root, con):
 
 def test_order_story_unknown_number_is_empty(spark, root):
     assert jobs.order_story(spark, root, "NO-SUCH-ORDER").count() == 0
+
+
+def test_added_payment_reports(spark, root, con):
+    from storelens.operators import insights
+
+    assert_same(jobs.refund_breakdown(spark, root), con, insights.REFUND_BREAKDOWN_SQL, "refund_breakdown")
+    assert_same(jobs.payment_method_mix(spark, root), con, insights.PAYMENT_METHOD_MIX_SQL, "payment_method_mix")

@@ -141,3 +141,35 @@ def test_scaled_money_rounds_half_away_from_zero(spark):
                                "v decimal(18,2), n decimal(18,2), d decimal(18,2)")
     got = [r[0] for r in df.select(scaled_money(F.col("v"), F.col("n"), F.col("d"))).collect()]
     assert got == [Decimal("0.01"), Decimal("-0.01"), Decimal("3.33")]
+
+
+def test_status_fold_in_small_pieces_equals_sequential_loop(spark, root):
+    """Pieces of two requests force many transition tables per order."""
+    import pyarrow.parquet as pq
+
+    orders = pq.read_table(f"{root}/shop_orders.parquet", columns=["order_id", "order_status_id"]).to_pylist()
+    requests = pq.read_table(f"{root}/status_requests.parquet").to_pylist()
+    expected = sequential_status_changes([(o["order_id"], o["order_status_id"]) for o in orders], requests)
+    got = {r.request_id: (r.order_id, r.result, r.status_before, r.status_after)
+           for r in L.apply_status_changes(spark.read.parquet(f"{root}/shop_orders.parquet"),
+                                           spark.read.parquet(f"{root}/status_requests.parquet"), piece_size=2).collect()}
+    assert got == expected
+
+
+def test_hot_order_many_requests_in_pieces(spark):
+    """One order receives 500 made-up requests cycling through moves; pieces of 7."""
+    import random
+
+    rng = random.Random(3)
+    t = dt.datetime(2026, 1, 1)
+    moves = [(0, 1), (0, 4), (1, 2), (1, 4), (2, 3), (3, 0), (2, 1)]
+    reqs = [(i, 1, *rng.choice(moves), t + dt.timedelta(seconds=i // 3)) for i in range(500)]
+    orders = spark.createDataFrame([(1, 0)], "order_id bigint, order_status_id smallint")
+    rdf = spark.createDataFrame(
+        reqs, "request_id bigint, order_id bigint, expected_status_id smallint, new_status_id smallint, requested_at timestamp")
+    expected = sequential_status_changes(
+        [(1, 0)], [dict(request_id=r[0], order_id=r[1], expected_status_id=r[2], new_status_id=r[3], requested_at=r[4])
+                   for r in reqs])
+    got = {r.request_id: (r.order_id, r.result, r.status_before, r.status_after)
+           for r in L.apply_status_changes(orders, rdf, piece_size=7).collect()}
+    assert got == expected
