@@ -9,8 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from storelens.operators import reports as R
 from storelens.sources.tables import Store
 
-# Order number looked up by the single-order story when none is given.
-DEFAULT_STORY_ORDER_NUMBER = None
 
 
 def _summary(store: Store) -> DataFrame:
