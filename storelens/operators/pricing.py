@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions import codes
 from storelens.functions.columns import MONEY, money, normalise_code, round_half_even, round_half_up, trim_space, trim_sql
+from storelens.functions.joins import left_join_skipping_nulls
 from storelens.functions.numbering import number_rows
 from storelens.operators.admin import REDEMPTIONS_SQL, code_redemptions
 
@@ -41,7 +42,7 @@ def cart_rollup(carts: DataFrame, products: DataFrame) -> DataFrame:
     current prices, and flags for missing/inactive products and lines above stock."""
     lines = cart_lines(carts).where(F.col("quantity") > 0)
     prices = products.select("product_id", "price", "is_active", "stock_quantity")
-    priced = lines.join(prices, "product_id", "left")
+    priced = left_join_skipping_nulls(lines, prices, "product_id")
     unbuyable = F.col("price").isNull() | ~F.coalesce(F.col("is_active"), F.lit(False))
     per_cart = priced.groupBy("cart_id").agg(
         F.count(F.lit(1)).alias("line_count"),

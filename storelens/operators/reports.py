@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions import codes
 from storelens.functions.columns import MONEY, money, money_sum, round_half_up, utc_date
+from storelens.functions.joins import left_join_skipping_nulls
 from storelens.functions.numbering import number_rows
 
 DEFAULT_AS_OF = dt.date(2026, 7, 1)
@@ -168,10 +169,9 @@ def failed_payments(attempts: DataFrame, orders: DataFrame, methods: DataFrame)
     )
     order_cols = orders.select("order_id", "order_number", "customer_id", "contact_email", "order_status_id")
     method_types = methods.select(F.col("method_id").alias("payment_method_id"), "method_type_id")
-    joined = (
-        failed.join(order_cols, "order_id", "inner")
-        .join(last_capture, "order_id", "left")
-        .join(method_types, "payment_method_id", "left")
+    joined = left_join_skipping_nulls(
+        failed.join(order_cols, "order_id", "inner").join(last_capture, "order_id", "left"),
+        method_types, "payment_method_id",
     )
     reason = F.col("decline_reason_id")
     return joined.select(
@@ -239,7 +239,7 @@ def order_timeline(history: DataFrame, orders: DataFrame, shoppers: DataFrame) -
     unique = history.dropDuplicates(["history_id"]).where(F.col("to_status_id").between(0, 4))
     order_numbers = orders.select("order_id", "order_number")
     admins = shoppers.select(F.col("shopper_id").alias("changed_by"), F.col("email").alias("changed_by_email"))
-    joined = unique.join(order_numbers, "order_id", "inner").join(admins, "changed_by", "left")
+    joined = left_join_skipping_nulls(unique.join(order_numbers, "order_id", "inner"), admins, "changed_by")
     return joined.select(
         "history_id", "order_id", "order_number", "changed_at",
         codes.order_status_name(F.col("from_status_id")).alias("from_status"),
@@ -605,7 +605,7 @@ def customer_payment_methods(methods: DataFrame, shoppers: DataFrame, as_of: dt.
         .groupBy("billing_address_id")
         .agg(F.min_by(F.struct("city", "region"), "shopper_id").alias("addr"))
     )
-    joined = known.join(addresses, "billing_address_id", "left")
+    joined = left_join_skipping_nulls(known, addresses, "billing_address_id")
     t = F.col("method_type_id")
     type_name = codes.name_of(codes.METHOD_TYPE, t)
     brand = codes.name_of(codes.CARD_BRAND, F.col("card.card_brand_id"))
