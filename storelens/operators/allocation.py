@@ -107,12 +107,12 @@ def allocate(demands: DataFrame, capacity: DataFrame, carts: DataFrame, finish_l
                 "allocation_status",
             )
             break
-        verdict = scored.groupBy("cart_id").agg(
+        decided = scored.groupBy("cart_id").agg(
             F.min((F.col("qty") <= F.col("capacity") - F.col("ceiling_before")).cast("int")).alias("sure_fit"),
             F.max((F.col("qty") > F.col("capacity") - F.col("floor_before")).cast("int")).alias("sure_fail"),
         )
         status = materialize(
-            status.join(verdict, "cart_id", "left").select(
+            status.join(decided, "cart_id", "left").select(
                 "cart_id", "arrival",
                 F.when(F.col("state") != UNDECIDED, F.col("state"))
                 .when(F.col("sure_fit") == 1, F.lit(ACCEPTED))
@@ -269,7 +269,7 @@ def checkout_batch(carts: DataFrame, products: DataFrame, discount_codes: DataFr
         won.join(first_address, "shopper_id", "left").join(code_text, "code_id", "left")
         .select(
             new_id.alias("order_id"),
-            F.concat(F.lit("NST-"), F.date_format(F.col("submitted_at"), "yyMMdd"), F.lit("-"), scramble)
+            F.concat(F.lit("ORD-"), F.date_format(F.col("submitted_at"), "yyMMdd"), F.lit("-"), scramble)
             .alias("order_number"),
             F.col("checkout_key").alias("checkout_token"),
             F.substring(F.sha2(F.concat(F.col("checkout_key"), F.lit(":confirmation")), 256), 1, 48)
