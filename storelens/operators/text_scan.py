@@ -30,9 +30,24 @@ DEFAULT_ALLOW = ['public const string DemoPassword = "LocalDemo!2026";']
 _CREDENTIAL = re.compile(CREDENTIAL_PATTERN)
 _DANGEROUS = re.compile(DANGEROUS_PATTERN)
 
-# Looser JVM-side tests: every line either pattern can match passes them.
-_CREDENTIAL_HINT = r"(?i)(api_?key|secret|password|token|passwd)"
-_DANGEROUS_HINT = r"Process\.Start|UseShellExecute|FromSqlRaw\(|ExecuteSqlRaw\(|curl"
+# Looser JVM-side test made of plain substring searches (much faster than a case-insensitive
+# regular expression on long lines): every line either pattern can match passes it. The
+# credential words are searched in a lower-cased copy; lines holding a character that
+# case-insensitive matching equates with i or s but lower-casing does not map (dotless i,
+# dotted capital I, long s) always pass.
+_CREDENTIAL_WORDS = ["apikey", "api_key", "secret", "password", "token", "passwd"]
+_FOLDING_CHARS = ["\u0131", "\u0130", "\u017f"]
+_DANGEROUS_WORDS = ["Process.Start", "UseShellExecute", "FromSqlRaw(", "ExecuteSqlRaw(", "curl"]
+
+
+def _may_match(line, lowered):
+    hint = F.lit(False)
+    for word in _CREDENTIAL_WORDS:
+        hint = hint | F.contains(lowered, F.lit(word))
+    for word in _FOLDING_CHARS + _DANGEROUS_WORDS:
+        hint = hint | F.contains(line, F.lit(word))
+    return hint
+
 
 MATCHES = T.ArrayType(T.StructType([
     T.StructField("label", T.StringType()),
@@ -66,8 +81,11 @@ def scan_text_patterns(documents: DataFrame, allow: list[str] | None = None) ->
     """One row per match: doc, line number, label, 0-based start in the line, matched text,
     and whether an allow-listed text on the same line excuses a credential match."""
     allow = DEFAULT_ALLOW if allow is None else list(allow)
-    candidates = document_lines(documents).where(
-        F.col("line").rlike(_CREDENTIAL_HINT) | F.col("line").rlike(_DANGEROUS_HINT)
+    candidates = (
+        document_lines(documents)
+        .withColumn("__lower", F.lower(F.col("line")))
+        .where(_may_match(F.col("line"), F.col("__lower")))
+        .drop("__lower")
     )
     found = candidates.select("doc_id", "line_no", "line", F.explode(_matches(F.col("line"))).alias("m"))
     on_allowed_line = F.lit(False)

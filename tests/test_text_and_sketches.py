@@ -73,3 +73,14 @@ def test_quantiles_rank_within_bounds(spark, root, con):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == est]
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n + 1e-9
+
+
+def test_prefilter_keeps_case_folding_lines(spark):
+    # Made-up lines whose keywords use characters that case-insensitive matching equates
+    # with ASCII letters (dotless i, dotted capital I, long s, Kelvin sign).
+    texts = ["apıkey = 'abcdefgh'", "APİ_KEY='abcdefgh'", "ſecret = \"abcdefgh\"", "toKen = 'abcdefgh'",
+             "PASSWORD='abcdefgh'"]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    got = {(r.doc_id, r.match_start, r.match) for r in T.scan_text_patterns(docs).collect()}
+    expected = {(i, m["match_start"], m["match"]) for i, t in enumerate(texts) for m in T.line_matches(t)}
+    assert got == expected and len(expected) >= 3
