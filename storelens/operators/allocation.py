@@ -76,9 +76,21 @@ def allocate(demands: DataFrame, capacity: DataFrame, carts: DataFrame, finish_l
     contended = totals.join(capacity, "resource", "inner").where(F.col("demand") > F.col("capacity")).select(
         "resource", "capacity"
     )
-    lines = piece_layout(demands.join(contended, "resource", "inner"), ["resource"], [F.col("arrival").asc()],
-                         purpose="allocation_lines")
-    involved = lines.select("cart_id").distinct().withColumn("involved", F.lit(True))
+    contended_lines = demands.join(contended, "resource", "inner")
+    involved = materialize(contended_lines.select("cart_id").distinct(), "allocation_involved")
+    if involved.count() <= finish_limit:
+        # Few carts compete at all: nothing is decided yet, so nothing has been taken
+        # before any line, and one exact sequential pass decides them.
+        final = _finish_sequentially(contended_lines.withColumn("floor_before", F.lit(0).cast("bigint")))
+        decided = materialize(
+            carts.join(final, "cart_id", "left").select(
+                "cart_id", "arrival", F.coalesce(F.col("final_state"), F.lit(ACCEPTED)).alias("state")
+            ),
+            "allocation_status",
+        )
+        return decided.select("cart_id", "arrival", (F.col("state") == ACCEPTED).alias("accepted"))
+    lines = piece_layout(contended_lines, ["resource"], [F.col("arrival").asc()], purpose="allocation_lines")
+    involved = involved.withColumn("involved", F.lit(True))
     status = materialize(
         carts.join(involved, "cart_id", "left").select(
             "cart_id", "arrival",

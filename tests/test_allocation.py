@@ -90,3 +90,17 @@ def test_checkout_batch_tables(spark, root, tmp_path):
     assert carts_left == carts_all - n
     products = spark.read.parquet(f"{out}/products")
     assert products.where("stock_quantity < 0").count() == 0
+
+
+def test_rounds_and_direct_pass_agree(spark, root):
+    """A finishing bound of 1 forces the round-based path; the default takes the direct
+    sequential pass at this size. Both equal the loop."""
+    carts = spark.read.parquet(f"{root}/carts.parquet")
+    products = spark.read.parquet(f"{root}/products.parquet")
+    numbered, demand = A.stock_candidates(carts, products)
+    demands = demand.select("cart_id", "arrival", A._product_resource(A.F.col("product_id")).alias("resource"), "qty")
+    capacity = products.select(A._product_resource(A.F.col("product_id")).alias("resource"),
+                               A.F.col("stock_quantity").cast("bigint").alias("capacity"))
+    rounds = {r.cart_id: r.accepted for r in A.allocate(demands, capacity, numbered, finish_limit=1).collect()}
+    direct = {r.cart_id: r.accepted for r in A.allocate(demands, capacity, numbered).collect()}
+    assert rounds == direct
