@@ -23,23 +23,26 @@ _PART = "__part"
 _IDX = "__idx"
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
+def _range_partitioned(df: DataFrame, sort: list[Column], partitions: int | None) -> DataFrame:
+    """Range-partition on ``sort``. Without an explicit count, adaptive execution may merge
+    neighbouring partitions by size; merged partitions still hold one contiguous range of
+    the sort order, which is all the numbering needs."""
     if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return df.repartitionByRange(partitions, *sort)
+    return df.repartitionByRange(*sort)
 
 
 def _partition_offsets(runs: DataFrame) -> DataFrame:
-    """(__part, __first, __before, __total) from per-partition (__part, __first, __rows)."""
-    pieces = runs.agg(F.sort_array(F.collect_list(F.struct(_PART, "__first", "__rows"))).alias("a"))
-    counts = F.transform("a", lambda x: x["__rows"])
-    total = F.aggregate(counts, F.lit(0).cast("long"), lambda acc, v: acc + v)
-    rows = F.transform("a", lambda x, i: F.struct(
-        x[_PART].alias(_PART), x["__first"].alias("__first"),
-        F.aggregate(F.slice(counts, 1, i), F.lit(0).cast("long"), lambda acc, v: acc + v).alias("__before"),
-        total.alias("__total"),
-    ))
-    return pieces.select(F.explode(rows).alias("o")).select("o.*")
+    """(__part, __first, __before, __total) from per-partition (__part, __first, __rows).
+
+    The input has one row per partition, so ordering it in a single window is bounded by
+    the partition count (a few thousand rows even on a large cluster)."""
+    ordered = Window.orderBy(_PART)
+    return runs.select(
+        _PART, "__first",
+        F.coalesce(F.sum("__rows").over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__before"),
+        F.sum("__rows").over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("__total"),
+    )
 
 
 def ranked_top(df: DataFrame, order: list[str], descending: list[bool], k: int, name: str = "rank") -> DataFrame:
@@ -62,10 +65,9 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "seq", keys: lis
     the number of rows of the frame on every row.
     """
     keys = list(keys or [])
-    n = _partitions(df, partitions)
     sort = [F.col(k).asc_nulls_first() for k in keys] + list(order)
     ranged = (
-        df.repartitionByRange(n, *sort)
+        _range_partitioned(df, sort, partitions)
         .sortWithinPartitions(*sort)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_IDX, F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33))
@@ -102,9 +104,8 @@ def piece_layout(df: DataFrame, keys: list[str], order: list[Column], partitions
                  purpose: str = "prefix_layout") -> DataFrame:
     """Store ``df`` range-partitioned on (keys, order) with each row's partition index, so
     later prefix sums over it need no new sampling and a hot group spans several pieces."""
-    n = _partitions(df, partitions)
     sort = [F.col(k).asc() for k in keys] + list(order)
-    return materialize(df.repartitionByRange(n, *sort).withColumn(_PART, F.spark_partition_id()), purpose)
+    return materialize(_range_partitioned(df, sort, partitions).withColumn(_PART, F.spark_partition_id()), purpose)
 
 
 def prefix_sums_in_layout(layout: DataFrame, keys: list[str], order: list[Column],

@@ -58,10 +58,16 @@ def apply_status_changes(orders: DataFrame, requests: DataFrame, piece_size: int
 
     start = orders.select("order_id", F.col("order_status_id").cast("smallint").alias("start_status"),
                           F.lit(True).alias("exists"))
-    numbered = number_rows(
-        requests.select("order_id", *REQUEST_FIELDS),
-        [F.col("requested_at").asc(), F.col("request_id").asc()], name="seq", keys=["order_id"],
-    ).withColumn("piece", F.floor((F.col("seq") - 1) / piece_size).cast("int"))
+    slim = requests.select("order_id", *REQUEST_FIELDS)
+    busiest = slim.groupBy("order_id").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0
+    if busiest <= piece_size:
+        # Every order's requests fit in one piece: no numbering needed, the piece's list is
+        # sorted by (requested_at, request_id) below.
+        numbered = slim.withColumn("seq", F.lit(0)).withColumn("piece", F.lit(0))
+    else:
+        numbered = number_rows(
+            slim, [F.col("requested_at").asc(), F.col("request_id").asc()], name="seq", keys=["order_id"],
+        ).withColumn("piece", F.floor((F.col("seq") - 1) / piece_size).cast("int"))
     pieces = numbered.groupBy("order_id", "piece").agg(
         F.array_sort(F.collect_list(F.struct("seq", *REQUEST_FIELDS))).alias("reqs")
     )
