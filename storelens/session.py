@@ -16,6 +16,19 @@ RECOMMENDED_CONF = {
 }
 
 
+# Additional settings for large clusters: many initial shuffle partitions that adaptive
+# execution merges to ~256 MB each, ~512 MB scan splits, skew splitting of oversized join
+# partitions, and the RocksDB state store for the streaming jobs' per-key state.
+LARGE_DATA_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.files.maxPartitionBytes": str(512 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(1024 * 1024 * 1024),
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "storelens",
                   extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings; the web UI stays off."""
