@@ -80,3 +80,19 @@ def test_attempt_copies_across_batches_count_once(spark, root, con, out_dir, tmp
     pq.write_table(files[0][1], folder / "part-999.parquet")
     df = S.stream_decline_counts(spark, root, path=str(folder), max_files_per_trigger=1)
     assert_same(df, con, S.DECLINE_COUNTS_BATCH_SQL, "stream_decline_counts with redelivery")
+
+
+def test_checkout_dedupe_resumes_without_repeating_keys(spark, root, con, out_dir, tmp_path):
+    """Submissions arrive in time order over three files; the job stops after the first.
+    A late redelivery of the first file adds nothing."""
+    folder = tmp_path / "carts_arriving"
+    files = _split(f"{root}/carts.parquet", folder, 3, "submitted_at")
+    pq.write_table(files[0][1], files[0][0])
+    S.stream_dedupe_checkouts(spark, root, path=str(folder))
+    for path, piece in files[1:]:
+        pq.write_table(piece, path)
+    # The first file arrives again as a new file: its keys were emitted already.
+    pq.write_table(files[0][1], folder / "part-999.parquet")
+    df = S.stream_dedupe_checkouts(spark, root, path=str(folder))
+    sql = f"SELECT checkout_key, cart_id, checkout_token, first_submitted_at FROM ({P.DEDUPE_CHECKOUTS_SQL})"
+    assert_same(df, con, sql, "resumed stream_dedupe_checkouts")
