@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions import codes
-from storelens.functions.columns import contains_ignoring_case, is_blank, money, normalise_code, trim_space, trim_sql
+from storelens.functions.columns import contains_ignoring_case, is_blank, money, normalise_code, trim_sql
 from storelens.functions.numbering import number_rows
 
 STATUS_CASE_SQL = ("CASE {c} WHEN 0 THEN 'Pending' WHEN 1 THEN 'Processing' WHEN 2 THEN 'Shipped' "

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions import codes
-from storelens.functions.columns import MONEY, money, normalise_code, round_half_even, round_half_up, trim_space, trim_sql
+from storelens.functions.columns import money, normalise_code, round_half_even, round_half_up, trim_space, trim_sql
 from storelens.functions.joins import left_join_skipping_nulls
 from storelens.functions.numbering import number_rows
 from storelens.operators.admin import REDEMPTIONS_SQL, code_redemptions

@@ -136,18 +136,6 @@ def dq_row_checks(tables: dict[str, DataFrame]) -> DataFrame:
     return _stack(frames).distinct()
 
 
-def row_rule_violations_by_key(tables: dict[str, DataFrame], table: str) -> DataFrame:
-    """(key, rules) for rows of one table breaking at least one row rule."""
-    from storelens.sources.tables import KEY_COLUMN
-
-    key = KEY_COLUMN[table]
-    rules = [r for r in row_rules() if r.table == table]
-    if not rules:
-        return tables[table].select(F.col(key)).where(F.lit(False)).withColumn("rules", F.array().cast("array<string>"))
-    broken = F.array_compact(F.array(*[F.when(~F.coalesce(r.ok, F.lit(True)), F.lit(r.name)) for r in rules]))
-    return tables[table].select(key, broken.alias("rules")).where(F.size("rules") > 0)
-
-
 # ---------------------------------------------------------------------------------------
 # Unique keys
 # ---------------------------------------------------------------------------------------

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from storelens.functions import codes
 from storelens.functions.columns import MONEY, money, money_sum, round_half_up, utc_date
 from storelens.functions.joins import left_join_skipping_nulls
-from storelens.functions.numbering import number_rows
 
 DEFAULT_AS_OF = dt.date(2026, 7, 1)
 
