@@ -57,14 +57,30 @@ def ranked_top(df: DataFrame, order: list[str], descending: list[bool], k: int,
     )
 
 
+# Groups up to this many rows are numbered with a plain window (one task per group).
+SMALL_GROUP = 500_000
+
+
 def number_rows(df: DataFrame, order: list[Column], name: str = "seq", keys: list[str] | None = None,
-                partitions: int | None = None, total: str | None = None) -> DataFrame:
+                partitions: int | None = None, total: str | None = None, small_group: int = SMALL_GROUP) -> DataFrame:
     """Add ``name`` = 1, 2, ... in ``order`` (which must end in a unique key), per ``keys`` group.
 
     With ``keys`` empty, numbers run over the whole frame; ``total`` (optional) then receives
-    the number of rows of the frame on every row.
+    the number of rows of the frame on every row. One aggregate first finds the largest
+    group: when it has at most ``small_group`` rows, a plain window numbers each group in
+    one task (bounded); otherwise the distributed numbering below is used.
     """
     keys = list(keys or [])
+    if keys:
+        largest = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0
+    else:
+        largest = df.count()
+    if largest <= small_group:
+        window = Window.partitionBy(*keys).orderBy(*order) if keys else Window.orderBy(*order)
+        out = df.withColumn(name, F.row_number().over(window).cast("int"))
+        if total is not None and not keys:
+            out = out.withColumn(total, F.lit(largest).cast("bigint"))
+        return out
     sort = [F.col(k).asc_nulls_first() for k in keys] + list(order)
     ranged = (
         _range_partitioned(df, sort, partitions)
