@@ -92,6 +92,7 @@ def test_stale_carts_matches_sql(spark, root, con):
 T0 = dt.datetime(2026, 1, 1)
 
 
+# Made-up products, carts and edits for the rule tests.
 def _product(pid, active=True, stock=10, cat=1, version=1):
     return (pid, cat, f"n{pid}", f"s{pid}", f"K{pid}", "s", "d", Decimal("5.00"), stock, "i", None, True, active,
             T0, T0, version)

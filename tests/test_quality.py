@@ -49,7 +49,7 @@ def test_families_run_and_summary_adds_up(spark, sf):
 
 
 def _tables(spark, **rows):
-    """Small tables from literal rows; unspecified tables are empty."""
+    """Small tables from literal rows, made up for these tests; unspecified tables are empty."""
     return {name: spark.createDataFrame(rows.get(name, []), DDL[name]) for name in STORE_TABLES}
 
 
@@ -57,6 +57,7 @@ T0 = dt.datetime(2026, 1, 1)
 M = Decimal
 
 
+# Made-up orders, customers and e-mail addresses for the planted-violation tests.
 def order(oid, subtotal="10.00", discount="0.00", shipping="8.00", total="18.00", status=1, pay=1, customer="u1",
           email="a@b.co", country="US", number=None):
     return (oid, number or f"N-{oid}", f"t{oid}", f"c{oid}", customer, email, "R", "L1", None, "City", "Reg", "123",

@@ -71,6 +71,7 @@ def test_apply_status_changes_equals_sequential_loop(spark, root):
 
 
 def test_status_fold_example(spark):
+    # Made-up orders and admin requests.
     t = dt.datetime(2026, 1, 1, 12, 0)
     orders = spark.createDataFrame([(7, 2), (8, 0)], "order_id bigint, order_status_id smallint")
     reqs = spark.createDataFrame(
