@@ -10,6 +10,7 @@ is overwritten at a fixed path, so a rerun after a stop writes the same tables.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,10 +56,14 @@ def ingest_raw_tables(spark: SparkSession, root: str, out: str | None = None) ->
         elif name == "order_lines":
             flagged = flagged.join(order_months, "order_id", "left")
         parts = ["month"] if "month" in flagged.columns else None
+        # Both outputs read the same flagged rows: keep them for the two writes (a lost
+        # block recomputes to the same rows), then release them.
+        flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
         quarantine = flagged.where(F.size("rules") > 0)
         clean = flagged.where(F.size("rules") == 0).drop("rules")
         write_table(quarantine, f"{target}/quarantine/{name}", parts)
         write_table(clean, f"{target}/clean/{name}", parts)
+        flagged.unpersist()
         rows_read = raw.count()
         kept = spark.read.schema(clean.schema).parquet(f"{target}/clean/{name}").count()
         quarantined = spark.read.schema(quarantine.schema).parquet(f"{target}/quarantine/{name}").count()
