@@ -47,9 +47,18 @@ def table_stream(spark: SparkSession, name: str, path: str, max_files_per_trigge
     return reader.parquet(path)
 
 
+# Version of each stream's logic and state layout. A checkpoint only resumes the same
+# logic, so a change to a stream's operators gets a new version and a fresh location.
+STREAM_VERSIONS = {
+    "dedupe_checkouts": 1, "daily_sales": 1, "decline_counts": 1, "status_changes": 1,
+    "order_summary_upsert": 1,
+}
+
+
 def job_location(spark: SparkSession, job: str, *sources: str) -> str:
+    """Checkpoint and sink folder of a stream: per job, logic version and source."""
     digest = hashlib.sha1("|".join(sources).encode()).hexdigest()[:16]
-    return f"{output_root(spark)}/streams/{job}/{digest}"
+    return f"{output_root(spark)}/streams/{job}/v{STREAM_VERSIONS[job]}/{digest}"
 
 
 def run_available(writer) -> None:
