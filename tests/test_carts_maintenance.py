@@ -25,10 +25,10 @@ def _products(root):
     return {p["product_id"]: p for p in pq.read_table(f"{root}/products.parquet").to_pylist()}
 
 
-def test_upsert_cart_lines_equals_loop(spark, root):
-    products = _products(root)
+def expected_upserts(carts, products):
+    """Add requests replayed one by one: the definition of upsert_cart_lines."""
     expected = {}
-    for cid, cart in _distinct_carts(root).items():
+    for cid, cart in carts.items():
         lines = {}
         for i, line in enumerate(cart["lines"] or [], start=1):
             pid, q = line["product_id"], line["quantity"]
@@ -43,14 +43,11 @@ def test_upsert_cart_lines_equals_loop(spark, root):
                 out = "ADDED"
                 lines[pid] = min(lines.get(pid, 0) + q, p["stock_quantity"])
             expected[(cid, i)] = (pid, out, lines.get(pid))
-    got = {(r.cart_id, r.position): (r.product_id, r.outcome, r.quantity_after)
-           for r in jobs.upsert_cart_lines(spark, root).collect()}
-    assert got == expected
+    return expected
 
 
-def test_merge_carts_equals_loop(spark, root):
-    products = _products(root)
-    carts = _distinct_carts(root).values()
+def expected_merges(carts, products):
+    """Guest carts merged one by one in update order: the definition of merge_carts."""
     guests = {}
     for c in carts:
         if c["session_key"] is not None and c["signed_in_shopper_id"] is not None:
@@ -59,10 +56,7 @@ def test_merge_carts_equals_loop(spark, root):
     for shopper, gs in guests.items():
         gs.sort(key=lambda c: (c["updated_at"], c["cart_id"]))
         owned = [c for c in carts if c["shopper_id"] == shopper]
-        if owned:
-            target = max(owned, key=lambda c: (c["updated_at"], c["cart_id"]))
-        else:
-            target = gs[0]
+        target = max(owned, key=lambda c: (c["updated_at"], c["cart_id"])) if owned else gs[0]
         lines = {}
         for line in target["lines"] or []:
             lines[line["product_id"]] = lines.get(line["product_id"], 0) + line["quantity"]
@@ -79,11 +73,57 @@ def test_merge_carts_equals_loop(spark, root):
             code = code if code is not None else g["discount_code"]
         for pid, q in lines.items():
             expected[(shopper, pid)] = (target["cart_id"], q, code)
+    return expected
+
+
+def test_upsert_cart_lines_equals_loop(spark, root):
+    expected = expected_upserts(_distinct_carts(root), _products(root))
+    got = {(r.cart_id, r.position): (r.product_id, r.outcome, r.quantity_after)
+           for r in jobs.upsert_cart_lines(spark, root).collect()}
+    assert got == expected
+
+
+def test_merge_carts_equals_loop(spark, root):
+    expected = expected_merges(list(_distinct_carts(root).values()), _products(root))
     got = {(r.shopper_id, r.product_id): (r.cart_id, r.quantity, r.discount_code)
            for r in jobs.merge_carts(spark, root).collect()}
     assert got == expected and expected
 
 
+def test_cart_rules_on_random_carts(spark):
+    """Made-up carts: repeated products, zero and negative quantities, inactive and
+    out-of-stock products, unknown products, several guest carts per shopper."""
+    import random
+
+    rng = random.Random(21)
+    t0 = dt.datetime(2026, 2, 1)
+    products = {p: {"product_id": p, "is_active": rng.random() > 0.2, "stock_quantity": rng.choice([0, 1, 3, 10])}
+                for p in range(1, 9)}
+    prow = [_product(p["product_id"], active=p["is_active"], stock=p["stock_quantity"]) for p in products.values()]
+    carts = []
+    for i in range(120):
+        shopper = f"s{rng.randint(1, 15)}"
+        owned = rng.random() < 0.4
+        lines = [{"product_id": rng.choice([1, 2, 3, 4, 5, 6, 7, 8, 99]), "quantity": rng.choice([-1, 0, 1, 2, 5, 40])}
+                 for _ in range(rng.randint(0, 5))]
+        carts.append({
+            "cart_id": f"c{i:03d}", "shopper_id": shopper if owned else None,
+            "session_key": None if owned else f"sess{i}", "signed_in_shopper_id": None if owned or rng.random() < 0.3
+            else shopper, "discount_code": rng.choice([None, None, "A", "B"]),
+            "updated_at": t0 + dt.timedelta(minutes=rng.randint(0, 50)), "lines": lines,
+        })
+    rows = [(c["cart_id"], c["shopper_id"], c["session_key"], c["signed_in_shopper_id"], c["discount_code"],
+             c["updated_at"], None, None, None, [(x["product_id"], x["quantity"]) for x in c["lines"]]) for c in carts]
+    cdf = spark.createDataFrame(rows, DDL["carts"])
+    pdf = spark.createDataFrame(prow, DDL["products"])
+    got_up = {(r.cart_id, r.position): (r.product_id, r.outcome, r.quantity_after)
+              for r in C.upsert_cart_lines(cdf, pdf).collect()}
+    assert got_up == expected_upserts({c["cart_id"]: c for c in carts}, products)
+    got_merge = {(r.shopper_id, r.product_id): (r.cart_id, r.quantity, r.discount_code)
+                 for r in C.merge_carts(cdf, pdf).collect()}
+    assert got_merge == expected_merges(carts, products)
+
+
 def test_stale_carts_matches_sql(spark, root, con):
     as_of = dt.datetime(2026, 6, 1)
     assert_same(jobs.stale_carts(spark, root, as_of, 45), con, C.stale_carts_sql(as_of, 45), "stale_carts")
