@@ -37,3 +37,23 @@ def test_publish_snapshot(spark, root, tmp_path):
     assert counts["order_summary"] == rjobs.order_summary(spark, root).count()
     again = {r.report: r.rows_written for r in publish.publish_reporting_snapshot(spark, root, out=out).collect()}
     assert again == counts
+
+
+def test_ingest_refuses_a_changed_schema(spark, tmp_path):
+    import shutil
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    import pytest
+
+    src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    root = tmp_path / "extract"
+    root.mkdir()
+    for name in STORE_TABLES:
+        shutil.copy(f"{src}/{name}.parquet", root / f"{name}.parquet")
+    table = pq.read_table(root / "categories.parquet")
+    changed = table.set_column(table.schema.get_field_index("display_order"), "display_order",
+                               pa.array([str(v) for v in table["display_order"].to_pylist()]))
+    pq.write_table(changed, root / "categories.parquet")
+    with pytest.raises(ingest.SchemaMismatch, match="categories.display_order"):
+        ingest.ingest_raw_tables(spark, str(root), str(tmp_path / "out"))
