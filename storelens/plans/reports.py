@@ -11,12 +11,33 @@ from storelens.sources.tables import Store
 
 
 
-def _summary(store: Store) -> DataFrame:
-    return R.order_summary(store.shop_orders, store.order_lines, store.payment_attempts, store.shoppers)
+def _utc(ts: dt.datetime) -> dt.datetime:
+    return ts if ts.tzinfo is not None else ts.replace(tzinfo=dt.timezone.utc)
 
 
-def order_summary(spark: SparkSession, root: str) -> DataFrame:
-    return _summary(Store(spark, root))
+def _summary(store: Store, since: dt.datetime | None = None, until: dt.datetime | None = None) -> DataFrame:
+    """Order summary, optionally of orders created in [since, until) (naive times are UTC).
+
+    The bounds go into the orders scan as pushed filters; lines and attempts are then
+    semi-joined to the chosen orders on order_id, the key their aggregation shuffles on
+    anyway, so the narrowing costs no extra exchange."""
+    from pyspark.sql import functions as F
+
+    orders, lines, attempts = store.shop_orders, store.order_lines, store.payment_attempts
+    if since is not None or until is not None:
+        if since is not None:
+            orders = orders.where(F.col("created_at") >= F.lit(_utc(since)))
+        if until is not None:
+            orders = orders.where(F.col("created_at") < F.lit(_utc(until)))
+        chosen = orders.select("order_id")
+        lines = lines.join(chosen, "order_id", "left_semi")
+        attempts = attempts.join(chosen, "order_id", "left_semi")
+    return R.order_summary(orders, lines, attempts, store.shoppers)
+
+
+def order_summary(spark: SparkSession, root: str, since: dt.datetime | None = None,
+                  until: dt.datetime | None = None) -> DataFrame:
+    return _summary(Store(spark, root), since, until)
 
 
 def failed_payments(spark: SparkSession, root: str) -> DataFrame:
@@ -75,8 +96,9 @@ def product_sales_performance(spark: SparkSession, root: str) -> DataFrame:
     return R.product_sales_performance(s.products, s.categories, s.order_lines, s.shop_orders, s.order_returns)
 
 
-def daily_sales(spark: SparkSession, root: str) -> DataFrame:
-    return R.daily_sales(_summary(Store(spark, root)))
+def daily_sales(spark: SparkSession, root: str, since: dt.datetime | None = None,
+                until: dt.datetime | None = None) -> DataFrame:
+    return R.daily_sales(_summary(Store(spark, root), since, until))
 
 
 def recent_daily_sales(spark: SparkSession, root: str, days: int = 14) -> DataFrame:

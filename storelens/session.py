@@ -36,6 +36,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf["spark.ui.enabled"] = "false"
+    # With the web UI off, per-job history only costs driver memory in long-lived sessions.
+    conf["spark.sql.ui.retainedExecutions"] = "20"
+    conf["spark.ui.retainedJobs"] = "50"
+    conf["spark.ui.retainedStages"] = "50"
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

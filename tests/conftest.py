@@ -13,7 +13,8 @@ def data_root(sf: str = "sf0.01") -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", shuffle_partitions=8, app_name="storelens-tests")
+    session = build_session("local[4]", shuffle_partitions=8, app_name="storelens-tests",
+                            extra={"spark.driver.memory": "4g"})
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="storelens-ckpt-"))
     yield session

@@ -43,3 +43,19 @@ def test_added_payment_reports(spark, root, con):
 
     assert_same(jobs.refund_breakdown(spark, root), con, insights.REFUND_BREAKDOWN_SQL, "refund_breakdown")
     assert_same(jobs.payment_method_mix(spark, root), con, insights.PAYMENT_METHOD_MIX_SQL, "payment_method_mix")
+
+
+def test_date_bounded_daily_sales(spark, root):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from tests.oracle import rows_of_spark
+
+    since, until = dt.datetime(2025, 6, 1), dt.datetime(2025, 9, 1)
+    bounded = jobs.daily_sales(spark, root, since=since, until=until)
+    full = jobs.daily_sales(spark, root).where(
+        (F.col("sales_date") >= F.lit(since.date())) & (F.col("sales_date") < F.lit(until.date())))
+    assert rows_of_spark(bounded) == rows_of_spark(full) and bounded.count() > 0
+    plan = bounded._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(created_at" in plan
