@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import uuid
 
 from pyspark.sql import SparkSession
@@ -67,6 +68,10 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/storelens/{purpose}/{uuid.uuid4().hex}"
 
 
+# Intermediate tables this process has written and not yet removed: path -> session.
+_stored: dict[str, SparkSession] = {}
+
+
 def materialize(df, purpose: str):
     """Compute ``df`` once, store it, and return a frame reading the stored rows.
 
@@ -74,12 +79,39 @@ def materialize(df, purpose: str):
     (sampled range bounds, generated ids), and to cut long lineages in iterative jobs.
     The rows go to a new Parquet folder below the cluster's checkpoint folder (or the
     warehouse when none is configured), never to executor-local storage, so a lost
-    executor does not lose them. One write, one computation of ``df``.
+    executor does not lose them. One write, one computation of ``df``. :func:`discard`
+    removes the folder when no later step reads it; the rest go when the process ends.
     """
     spark = df.sparkSession
     path = fresh_dir(spark, purpose)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    _stored[path] = spark
+    out = spark.read.schema(df.schema).parquet(path)
+    out._stored_at = path
+    return out
+
+
+def _remove(path: str) -> None:
+    spark = _stored.pop(path)
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
+def discard(*frames) -> None:
+    """Remove the stored rows of frames that :func:`materialize` returned in this process."""
+    for frame in frames:
+        path = getattr(frame, "_stored_at", None)
+        if path in _stored:
+            _remove(path)
+
+
+@atexit.register
+def _remove_all() -> None:
+    for path in list(_stored):
+        try:
+            _remove(path)
+        except Exception:  # the session is gone; its folder stays for the cluster's clean-up
+            return
 
 
 OUTPUT_CONF = "storelens.output.dir"
