@@ -6,10 +6,11 @@ the Jaccard similarity, so half the hash evaluations give a signature of the sam
 with less variance than independent minima. Bands of the signature propose pairs; every link
 is confirmed on the full sets.
 
-Large groups stay cheap: equal sets are one node from the start; a bucket is first compared
-with one of its members, which joins a group of copies at once; only parts that remain apart
-are compared further, all pairs in small buckets, and large buckets are split by a second
-band, a third, and so on, until they are small.
+Large groups stay cheap: equal sets are one node from the start, and a bucket is first
+compared with one of its members, which joins most of a group of copies at once. In buckets
+of bounded size, the rows that remain apart are then compared with all others. Larger buckets
+(many texts that share a common passage) are split by a second band, a third, and so on,
+until they are of that size too.
 """
 
 from __future__ import annotations
@@ -32,8 +33,8 @@ MIN_PERCENT = 75
 # with probability 5e-6.
 ORDERS = 64
 BAND_ROWS = 4
-# Buckets up to this many rows are compared pair by pair; larger ones are split further.
-SMALL_BUCKET = 32
+# Buckets up to this many rows are compared row by row in one task; larger ones are split.
+BUCKET_ROWS = 4096
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -122,24 +123,59 @@ def _comparable(pairs: DataFrame) -> DataFrame:
     return pairs.where(100 * F.least("na", "nb") >= MIN_PERCENT * F.greatest("na", "nb")).select("a", "b").distinct()
 
 
-def _star(rows: DataFrame) -> DataFrame:
-    """Each bucket's smallest node paired with every other one."""
+def _first_star(rows: DataFrame) -> DataFrame:
+    """Each bucket's smallest node paired with every other one. Buckets of one group share
+    that node, so most of these pairs are the same."""
     centre = rows.groupBy("bucket").agg(F.min(F.struct("node", "n")).alias("c")).select(
         "bucket", F.col("c.node").alias("a"), F.col("c.n").alias("na"))
     return rows.select("bucket", F.col("node").alias("b"), F.col("n").alias("nb")).join(centre, "bucket").where("a <> b")
 
 
-def _apart(rows: DataFrame, links: DataFrame) -> DataFrame:
-    """Rows of buckets whose nodes are still in several components, with the bucket's size."""
-    found = components(links)
-    placed = rows.join(found, "node", "left").withColumn("part", F.coalesce("component", "node")).drop("component")
-    mixed_buckets = placed.groupBy("bucket").agg(
-        F.min("part").alias("low"), F.max("part").alias("high"), F.count(F.lit(1)).alias("size")).where("low <> high")
-    return placed.join(mixed_buckets.select("bucket", "size"), "bucket")
-
-
-def similar_links(signatures: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links (``a``, ``b``) between nodes that join all similar sets into components.
+def _star(rows: DataFrame, turn: int) -> DataFrame:
+    """A member of each bucket, another in each turn, paired with all rows of other parts."""
+    order = F.xxhash64("node", "bucket", F.lit(turn))
+    centre = rows.groupBy("bucket").agg(F.min(F.struct(order, "node", "n", "part")).alias("c")).select(
+        "bucket", F.col("c.node").alias("a"), F.col("c.n").alias("na"), F.col("c.part").alias("pa"))
+    others = rows.select("bucket", F.col("node").alias("b"), F.col("n").alias("nb"), F.col("part").alias("pb"))
+    return others.join(centre, (others.bucket == centre.bucket) & (F.col("pa") != F.col("pb"))).select("a", "na", "b", "nb")
+
+
+def _bucket_links(table: pa.Table) -> pa.Table:
+    """Links between the parts of one bucket: each row outside the largest part against all."""
+    table = table.combine_chunks()
+    node, part = (table.column(c).to_numpy() for c in ("node", "part"))
+    _, place, counts = np.unique(part, return_inverse=True, return_counts=True)
+    main = int(np.argmax(counts))
+    sets = table.column("shingles").chunk(0)
+    bounds = np.asarray(sets.offsets)
+    _, ids = np.unique(np.asarray(sets.values)[bounds[0]:bounds[-1]], return_inverse=True)
+    heads = (bounds - bounds[0])[:-1]
+    sizes = np.diff(bounds)
+    held = np.zeros(len(ids) + 1, dtype=bool)
+    found_a, found_b = [], []
+    for i in np.flatnonzero(place != main):
+        own = ids[heads[i]:heads[i] + sizes[i]]
+        held[own] = True
+        shared = np.add.reduceat(held[ids], heads, dtype=np.int64)
+        held[own] = False
+        similar = (100 * shared >= MIN_PERCENT * (sizes + sizes[i] - shared)) & (place != place[i])
+        found_b.append(node[similar])
+        found_a.append(np.full(len(found_b[-1]), node[i]))
+    empty = np.zeros(0, dtype=np.int64)
+    return pa.table({"a": np.concatenate([empty, *found_a]), "b": np.concatenate([empty, *found_b])})
+
+
+def _apart(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """Rows of buckets whose nodes are in several components (``part``), with their size."""
+    placed = rows.join(found, "node", "left").withColumn(
+        "part", F.coalesce("component", "node")).drop("component")
+    buckets = placed.groupBy("bucket").agg(
+        F.min("part").alias("low"), F.max("part").alias("high"), F.count(F.lit(1)).alias("size"))
+    return placed.join(buckets.where("low <> high").select("bucket", "size"), "bucket")
+
+
+def similar_sets(signatures: DataFrame, texts: DataFrame) -> DataFrame:
+    """(``node``, ``component``) of every node that is linked with another.
 
     ``signatures`` has ``node``, ``doc_key``, ``n_shingles`` and ``bands``; ``texts`` has
     ``doc_key`` and ``text``.
@@ -149,31 +185,28 @@ def similar_links(signatures: DataFrame, texts: DataFrame) -> DataFrame:
     banded = nodes.select("node", "n", "doc_key", F.posexplode("bands").alias("band", "bucket"))
     shared = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("bucket")
     rows = materialize(banded.join(shared, "bucket"), "near_buckets")
-    wanted = rows.groupBy("node").agg(F.min("doc_key").alias("doc_key"))
-    sets = materialize(texts.dropDuplicates(["doc_key"]).join(wanted, "doc_key").select("node", "text")
-                       .mapInArrow(_full_sets, "node long, shingles array<long>"), "near_sets")
+    wanted = rows.select("node", "doc_key").distinct()
+    sets = materialize(texts.dropDuplicates(["doc_key"]).join(wanted, "doc_key")
+                       .select("node", "text").mapInArrow(_full_sets, "node long, shingles array<long>"), "near_sets")
     rows = rows.drop("doc_key")
-    links = materialize(_confirmed(_comparable(_star(rows)), sets), "near_links")
-    parts = [links]
-    level = rows
+    links = materialize(_confirmed(_comparable(_first_star(rows)), sets), "near_links")
+    current, turn = rows, 0
     while True:
-        open_rows = materialize(_apart(level, reduce(DataFrame.unionByName, parts)), "near_open")
+        found = components(links)
+        open_rows = materialize(_apart(current, found), "near_open")
         if not open_rows.limit(1).count():
-            break
-        small, large = open_rows.where(F.col("size") <= SMALL_BUCKET), open_rows.where(F.col("size") > SMALL_BUCKET)
-        left = small.select("bucket", F.col("node").alias("a"), F.col("n").alias("na"), F.col("part").alias("pa"))
-        right = small.select("bucket", F.col("node").alias("b"), F.col("n").alias("nb"), F.col("part").alias("pb"))
-        pairs = left.join(right, "bucket").where("a < b and pa <> pb").select("a", "na", "b", "nb")
-        # A large bucket is split by each later band of its rows.
+            return found
+        small, large = open_rows.where(F.col("size") <= BUCKET_ROWS), open_rows.where(F.col("size") > BUCKET_ROWS)
+        inside = small.select("bucket", "node", "part").join(sets, "node").groupBy("bucket").applyInArrow(
+            _bucket_links, "a long, b long")
+        across = _confirmed(_comparable(_star(large, turn)), sets)
+        links = links.unionByName(materialize(inside.unionByName(across).distinct(), "near_links"))
         later = rows.select("node", F.col("band").alias("next"), F.col("bucket").alias("other"))
         split = large.join(later, "node").where("next > band").select(
             "node", "n", F.col("next").alias("band"), F.xxhash64("bucket", "other").alias("bucket"))
         again = split.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("bucket")
-        level = materialize(split.join(again, "bucket"), "near_buckets")
-        pairs = pairs.unionByName(_star(level).select("a", "na", "b", "nb"))
-        parts.append(materialize(_confirmed(_comparable(pairs), sets), "near_links"))
+        current, turn = materialize(split.join(again, "bucket"), "near_buckets"), turn + 1
         discard(open_rows)
-    return reduce(DataFrame.unionByName, parts)
 
 
 def grouped(docs: DataFrame) -> DataFrame:
@@ -188,7 +221,7 @@ def grouped(docs: DataFrame) -> DataFrame:
     texts = docs.select(row_key().alias("doc_key"), F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     signatures = materialize(texts.mapInArrow(
         _signatures, "doc_key string, doc_id long, n_shingles long, node long, bands array<long>"), "near_signatures")
-    found = components(similar_links(signatures, texts.select("doc_key", "text")))
+    found = similar_sets(signatures, texts.select("doc_key", "text"))
     placed = signatures.drop("bands").join(found, "node", "left").withColumn(
         "class", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")))
     smallest = placed.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("smallest"))
