@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from storelens.llm.rows import read_table
 from storelens.llm.text_arrays import prefix_hash, span_hashes, text_slices
-from storelens.session import materialize
+from storelens.session import discard, materialize
 
 LENGTH = 400
 ANCHOR = 64
@@ -159,7 +159,9 @@ def repeated_starts(texts: DataFrame) -> DataFrame:
     cells = texts.join(unsure, "key").dropDuplicates(["key"]).mapInArrow(
         _cells, "key long, hull long, first long, last long, known boolean, core long, sides binary")
     partly = cells.repartition("core").mapInArrow(_column_rounds, "key long, low long, high long")
-    return whole.unionByName(partly)
+    found = materialize(whole.unionByName(partly), "repeat_ranges")
+    discard(runs, spans)
+    return found
 
 
 def _cut(batches):
