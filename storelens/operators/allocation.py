@@ -197,7 +197,7 @@ def allocate_stock_with_code_limits(carts: DataFrame, products: DataFrame, disco
     outside its window at submission, below minimum) are rejected up front and take
     nothing. Returns (cart_id, arrival, code_id, accepted, reason)."""
     from storelens.operators.admin import code_redemptions
-    from storelens.functions.columns import normalise_code
+    from storelens.functions.columns import normalise_code, utc_date
     from storelens.operators.pricing import cart_rollup, discount_decision, unique_codes
 
     numbered, demand = stock_candidates(carts, products)
@@ -247,14 +247,14 @@ def checkout_batch(carts: DataFrame, products: DataFrame, discount_codes: DataFr
     """Turn submitted carts into orders, as checkout does one cart at a time.
 
     A submission already placed (its checkout key is an order's checkout token) or repeated
-    (same key) is taken once. Carts must pass the checkout quote (country, lines,
+    (same key) is taken once. Carts must name a reachable shopper, pass the checkout quote (country, lines,
     availability, discount, stock) and then win stock and code uses in arrival order.
     Each accepted cart yields an order (Processing, Paid), its lines with product snapshots,
     two history rows (placed, payment captured one microsecond later), one captured attempt
     for the total and a redemption when a code applied. New ids continue after the largest
     existing ones, in arrival order. Returns the new and rewritten tables by name.
     """
-    from storelens.functions.columns import normalise_code
+    from storelens.functions.columns import normalise_code, utc_date
     from storelens.operators.pricing import checkout_key, distinct_carts, price_carts, unique_codes
 
     submitted = distinct_carts(carts).where(F.col("checkout_token").isNotNull())
@@ -263,7 +263,14 @@ def checkout_batch(carts: DataFrame, products: DataFrame, discount_codes: DataFr
     placed = orders.select(F.col("checkout_token").alias("checkout_key"))
     fresh = keyed.join(placed, "checkout_key", "left_anti")
     quote = price_carts(fresh, products, discount_codes, orders).where(F.col("outcome") == "OK")
-    ready = fresh.join(quote.select("cart_id"), "cart_id", "left_semi")
+    # An order needs a contact and an address: guests and shoppers without them are turned
+    # away before they could take stock.
+    first_address = shoppers.select("shopper_id", "email", F.array_min(F.col("addresses")).alias("addr"))
+    filled = lambda c: F.coalesce(F.btrim(F.col(c)), F.lit("")) != ""
+    reachable = first_address.where(filled("email") & filled("addr.recipient_name") & filled("addr.line1")
+                                    & filled("addr.city") & filled("addr.region") & filled("addr.postal_code"))
+    ready = fresh.join(quote.select("cart_id"), "cart_id", "left_semi").join(
+        reachable.select("shopper_id"), "shopper_id", "left_semi")
     decisions = allocate_stock_with_code_limits(ready, products, discount_codes, orders)
     won = decisions.where(F.col("accepted")).select("cart_id", "arrival", "code_id")
     won = materialize(
@@ -271,17 +278,16 @@ def checkout_batch(carts: DataFrame, products: DataFrame, discount_codes: DataFr
         "checkout_batch",
     )
     base_order = orders.agg(F.coalesce(F.max("order_id"), F.lit(0))).scalar()
-    first_address = shoppers.select(
-        "shopper_id", "email", F.array_min(F.col("addresses")).alias("addr")
-    )
     code_text = unique_codes(discount_codes).select("code_id", F.col("code").alias("code_text"))
     new_id = (base_order + F.col("n")).cast("bigint")
-    scramble = F.lpad(F.hex((new_id * F.lit(2654435761)) % F.lit(4294967296)), 8, "0")
+    # id x 2654435761 modulo 2^32, in two halves so that no id overflows.
+    halves = [F.floor(new_id / 65536) % 65536 * 2654435761 % 65536 * 65536, new_id % 65536 * 2654435761]
+    scramble = F.lpad(F.hex((halves[0] + halves[1]) % F.lit(4294967296)), 8, "0")
     new_orders = (
         won.join(first_address, "shopper_id", "left").join(code_text, "code_id", "left")
         .select(
             new_id.alias("order_id"),
-            F.concat(F.lit("ORD-"), F.date_format(F.col("submitted_at"), "yyMMdd"), F.lit("-"), scramble)
+            F.concat(F.lit("ORD-"), F.date_format(utc_date(F.col("submitted_at")), "yyMMdd"), F.lit("-"), scramble)
             .alias("order_number"),
             F.col("checkout_key").alias("checkout_token"),
             F.substring(F.sha2(F.concat(F.col("checkout_key"), F.lit(":confirmation")), 256), 1, 48)

@@ -293,8 +293,13 @@ REQUIRED_NESTED = {
 }
 
 
+# Table that holds each kind of record; rules are named table.field.
+NESTED_TABLE = {"address": "shoppers", "card": "payment_methods", "wallet": "payment_methods", "bank": "payment_methods",
+                "refund": "payment_attempts", "return_line": "order_returns", "cart_line": "carts"}
+
+
 def not_null_rule_names() -> list[str]:
-    return [f"{kind}.{field}" for kind, fields in REQUIRED_NESTED.items() for field in fields]
+    return [f"{NESTED_TABLE[kind]}.{field}" for kind, fields in REQUIRED_NESTED.items() for field in fields]
 
 
 def dq_not_null(tables: dict[str, DataFrame]) -> DataFrame:
@@ -321,7 +326,7 @@ def dq_not_null(tables: dict[str, DataFrame]) -> DataFrame:
     frames = []
     for kind, fields in REQUIRED_NESTED.items():
         table, recs = sources[kind]
-        missing = F.array_compact(F.array(*[F.when(F.col(f"rec.{f}").isNull(), F.lit(f"{kind}.{f}")) for f in fields]))
+        missing = F.array_compact(F.array(*[F.when(F.col(f"rec.{f}").isNull(), F.lit(f"{table}.{f}")) for f in fields]))
         frames.append(
             recs.select("row_key", F.explode(missing).alias("rule")).select(
                 "rule", F.lit(table).alias("table_name"), "row_key"
@@ -684,5 +689,3 @@ SELECT shoppers, orders, paid_orders, failed_orders,
        declined_attempts > 0 AND returns > 0 AND refunds > 0 AS presence_ok
 FROM v
 """
-
-CHECK_REQUIRED_CHECKOUT_FIELDS_SQL_NOTE = "checked against a row-by-row Python rule in the tests"

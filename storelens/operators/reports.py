@@ -268,14 +268,14 @@ WHERE h.to_status_id BETWEEN 0 AND 4
 
 def order_story(timeline: DataFrame, orders: DataFrame, order_number: str) -> DataFrame:
     """Status timeline of the order(s) with this number (ignoring case and trailing spaces),
-    numbered oldest change first. One order's history is small, so a keyed window is fine."""
+    numbered oldest change first. One order's history is small, so one window numbers the result."""
     target = orders.where(
         F.lower(F.rtrim(F.col("order_number"))) == F.lower(F.rtrim(F.lit(order_number)))
     ).select("order_id")
     rows = timeline.join(target, "order_id", "left_semi")
     from pyspark.sql import Window
 
-    w = Window.partitionBy("order_id").orderBy(F.col("changed_at").asc(), F.col("history_id").asc())
+    w = Window.orderBy(F.col("changed_at").asc(), F.col("history_id").asc())
     return rows.select(
         F.row_number().over(w).cast("int").alias("seq"),
         "history_id", "order_id", "order_number", "changed_at", "from_status", "to_status",
@@ -296,7 +296,7 @@ def order_story_sql(order_number: str | None = None) -> str:
     if order_number is None:
         target = f"lower(rtrim(order_number)) = lower(rtrim(({BUSIEST_ORDER_NUMBER_SQL})))"
         return f"""
-SELECT CAST(ROW_NUMBER() OVER (PARTITION BY t.order_id ORDER BY t.changed_at, t.history_id) AS INTEGER) AS seq, t.*
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY t.changed_at, t.history_id) AS INTEGER) AS seq, t.*
 FROM ({ORDER_TIMELINE_SQL}) t
 WHERE t.order_id IN (SELECT order_id FROM shop_orders WHERE {target})
 """
@@ -306,7 +306,7 @@ WHERE t.order_id IN (SELECT order_id FROM shop_orders WHERE {target})
 def _order_story_sql(order_number: str) -> str:
     literal = order_number.replace("'", "''")
     return f"""
-SELECT CAST(ROW_NUMBER() OVER (PARTITION BY t.order_id ORDER BY t.changed_at, t.history_id) AS INTEGER) AS seq, t.*
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY t.changed_at, t.history_id) AS INTEGER) AS seq, t.*
 FROM ({ORDER_TIMELINE_SQL}) t
 WHERE t.order_id IN (SELECT order_id FROM shop_orders
                      WHERE lower(rtrim(order_number)) = lower(rtrim('{literal}')))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions.columns import utc_month
-from storelens.operators.quality import row_rules
+from storelens.operators.quality import refund_rows, row_rules
 from storelens.session import output_root, write_table
 from storelens.sources.tables import KEY_COLUMN, REPEATING_TABLES, STORE_TABLES, Store, schema_mismatches
 
@@ -31,12 +31,19 @@ class SchemaMismatch(ValueError):
 
 
 def flag_rows(df: DataFrame, table: str) -> DataFrame:
-    """Rows with ``rules``: names of the row rules they break (refund rules live in their
-    own records and are reported by the data-quality job), plus a missing key."""
+    """Rows with ``rules``: names of the row rules they break, plus a missing key. A payment
+    attempt also breaks the rules that one of its refunds breaks."""
     key = KEY_COLUMN[table]
     checks = [F.when(F.col(key).isNull(), F.lit("missing_key"))]
     checks += [F.when(~F.coalesce(r.ok, F.lit(True)), F.lit(r.name)) for r in row_rules() if r.table == table]
-    return df.withColumn("rules", F.array_compact(F.array(*checks)))
+    flagged = df.withColumn("rules", F.array_compact(F.array(*checks)))
+    if table != "payment_attempts":
+        return flagged
+    failing = [F.when(~F.coalesce(r.ok, F.lit(True)), F.lit(r.name)) for r in row_rules() if r.table == "refunds"]
+    broken = refund_rows(df).select("attempt_id", F.explode(F.array_compact(F.array(*failing))).alias("rule")).groupBy(
+        "attempt_id").agg(F.collect_set("rule").alias("refund_rules"))
+    return flagged.join(broken, "attempt_id", "left").withColumn(
+        "rules", F.concat("rules", F.coalesce("refund_rules", F.array().cast("array<string>")))).select(flagged.columns)
 
 
 def ingest_raw_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

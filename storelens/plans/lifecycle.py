@@ -39,21 +39,28 @@ def sync_order_status_from_history(spark: SparkSession, root: str, out: str | No
     return changes
 
 
-def apply_status_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def apply_status_changes(spark: SparkSession, root: str, out: str | None = None,
+                         processed: DataFrame | None = None) -> DataFrame:
     """Apply admin requests in arrival order and return one result row per request.
 
     Writes, below ``out``: shop_orders with each order's final status, status_history with
     one appended audit row per applied request, and processed_requests (request id and
     result). Results are a pure function of the inputs and every table is overwritten at a
-    fixed path, so a rerun after a stop rewrites identical tables and applies no request
-    twice.
+    fixed path, so a rerun after a stop rewrites identical tables. A run over orders that an
+    earlier run has written gets that run's ``processed`` requests, which are passed over, so
+    no request applies twice.
     """
     s = Store(spark, root)
+    requests = s.status_requests
+    if processed is not None:
+        requests = requests.join(processed.select("request_id").distinct(), "request_id", "left_anti")
     target = out or f"{output_root(spark)}/apply_status_changes"
-    results = materialize(L.apply_status_changes(s.shop_orders, s.status_requests), "status_changes")
-    final = results.groupBy("order_id").agg(F.max_by("status_after", "request_id").alias("final_status"))
+    results = materialize(L.apply_status_changes(s.shop_orders, requests), "status_changes")
+    timed = results.join(requests.select("request_id", "requested_at"), "request_id")
+    final = timed.groupBy("order_id").agg(
+        F.max_by("status_after", F.struct("requested_at", "request_id")).alias("final_status"))
     write_table(L.merge_status(s.shop_orders, final, "order_status_id", "final_status"), f"{target}/shop_orders")
-    write_table(L.append_history(s.status_history, L.applied_history_rows(s.status_requests, results)),
+    write_table(L.append_history(s.status_history, L.applied_history_rows(requests, results)),
                 f"{target}/status_history")
     write_table(results.select("request_id", "order_id", "result"), f"{target}/processed_requests")
     return results

@@ -4,14 +4,14 @@ The order summary is computed once and stored; the lifetime-value and daily repo
 the stored copy instead of recomputing it. Each report is written to its own version
 folder named by the run; a manifest row per report is appended last, and readers take each
 report's newest manifest entry, so a reader sees the old snapshot or the new one, never a
-half-written one. The run id derives from the inputs and the as-of date, so a rerun after a
-stop rewrites the same version folders with the same rows.
+half-written one. Every run has folders of its own, so it never touches what readers of an
+earlier snapshot are reading.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,14 +24,14 @@ REPORTS = ["order_summary", "failed_payments", "order_timeline", "returns_and_re
            "product_sales_performance", "daily_sales", "customer_payment_methods"]
 
 
-def run_id(root: str, as_of: dt.date) -> str:
-    return hashlib.sha1(f"{root}|{as_of.isoformat()}".encode()).hexdigest()[:16]
+def new_run_id(as_of: dt.date) -> str:
+    return f"{as_of.isoformat()}-{uuid.uuid4().hex[:16]}"
 
 
 def publish_reporting_snapshot(spark: SparkSession, root: str, as_of: dt.date = R.DEFAULT_AS_OF,
                                out: str | None = None) -> DataFrame:
     target = out or f"{output_root(spark)}/reporting"
-    run = run_id(root, as_of)
+    run = new_run_id(as_of)
     s = Store(spark, root)
 
     def path(report: str) -> str:

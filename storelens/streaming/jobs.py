@@ -50,7 +50,7 @@ def table_stream(spark: SparkSession, name: str, path: str, max_files_per_trigge
 # Version of each stream's logic and state layout. A checkpoint only resumes the same
 # logic, so a change to a stream's operators gets a new version and a fresh location.
 STREAM_VERSIONS = {
-    "dedupe_checkouts": 1, "daily_sales": 1, "decline_counts": 1, "status_changes": 1,
+    "dedupe_checkouts": 2, "daily_sales": 1, "decline_counts": 1, "status_changes": 1,
     "order_summary_upsert": 1,
 }
 
@@ -68,11 +68,12 @@ def run_available(writer) -> None:
 
 
 def latest_version(spark: SparkSession, path: str, below: int | None = None) -> DataFrame | None:
-    """Highest version of a versioned table (optionally below a batch id), or None."""
-    try:
-        all_versions = spark.read.parquet(path)
-    except Exception:
+    """Highest version of a versioned table (optionally below a batch id), or None where no
+    version has been written. Any other failure to read stops the caller."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
         return None
+    all_versions = spark.read.parquet(path)
     if below is not None:
         all_versions = all_versions.where(F.col("version") < below)
     top = all_versions.agg(F.max("version")).scalar()
@@ -96,13 +97,13 @@ def upsert_batch(batch: DataFrame, batch_id: int, path: str, keys: list[str]) ->
 # ---------------------------------------------------------------------------------------
 
 def dedupe_checkouts_stream(carts: DataFrame) -> DataFrame:
-    """Each checkout key once, at its first arrival; copies up to an hour apart in
-    submission time are caught (state for a key is dropped an hour after it)."""
+    """Each checkout key once, at its first arrival, however late it comes. A placed checkout
+    stays known for good, so the state holds every key (32 bytes each, in the state store)."""
     cart_hex, key = checkout_key(F.col("cart_id"), F.col("checkout_token"))
     keyed = carts.where(F.col("checkout_token").isNotNull()).select(
         key.alias("checkout_key"), "cart_id", "checkout_token", F.col("submitted_at").alias("first_submitted_at")
     )
-    return keyed.withWatermark("first_submitted_at", "1 hour").dropDuplicatesWithinWatermark(["checkout_key"])
+    return keyed.dropDuplicates(["checkout_key"])
 
 
 def stream_dedupe_checkouts(spark: SparkSession, root: str, path: str | None = None,

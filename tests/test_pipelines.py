@@ -50,7 +50,7 @@ def test_ingest_refuses_a_changed_schema(spark, tmp_path):
     root = tmp_path / "extract"
     root.mkdir()
     for name in STORE_TABLES:
-        shutil.copy(f"{src}/{name}.parquet", root / f"{name}.parquet")
+        shutil.copyfile(f"{src}/{name}.parquet", root / f"{name}.parquet")
     table = pq.read_table(root / "categories.parquet")
     changed = table.set_column(table.schema.get_field_index("display_order"), "display_order",
                                pa.array([str(v) for v in table["display_order"].to_pylist()]))
