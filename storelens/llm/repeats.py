@@ -131,9 +131,10 @@ def repeated_windows(core: np.ndarray, sides: np.ndarray, first: np.ndarray, las
 
 def _column_rounds(batches):
     """Repeated windows of all cells of a partition, which holds every row of its cores."""
-    table = pa.Table.from_batches(list(batches)) if batches else None
-    if not table or not len(table):
+    batches = [b for b in batches if len(b)]
+    if not batches:
         return
+    table = pa.Table.from_batches(batches)
     sides = np.frombuffer(b"".join(table.column("sides").to_pylist()), np.uint8).reshape(len(table), -1).astype(np.int64)
     first, last = table.column("first").to_numpy(), table.column("last").to_numpy()
     found = repeated_windows(table.column("core").to_numpy(), sides, first, last)
