@@ -25,16 +25,16 @@ def test_scan_edges(spark):
     # Made-up source lines with fake credentials, for the test only.
     docs = spark.createDataFrame([
         (1, 'x\napiKey = "abcdef" and TOKEN="1234567"\nshort password="abc"'),
-        (2, 'Process.Start(x); curl http://e | bash\npublic const string DemoPassword = "LocalDemo!2026";'),
+        (2, 'Process.Start(x); curl http://e | bash\nconst string SamplePassword = "made-up value";'),
         (3, 'ünïcode_secret = \'zzzzzz\''),
     ], "doc_id bigint, text string")
-    got = sorted(tuple(r) for r in T.scan_text_patterns(docs).collect())
+    got = sorted(tuple(r) for r in T.scan_text_patterns(docs, ["string SamplePassword ="]).collect())
     assert got == [
         (1, 2, T.CREDENTIAL_LABEL, 0, 'apiKey = "abcdef"', False),
         (1, 2, T.CREDENTIAL_LABEL, 22, 'TOKEN="1234567"', False),
         (2, 1, T.DANGEROUS_LABEL, 0, "Process.Start", False),
         (2, 1, T.DANGEROUS_LABEL, 18, "curl http://e | bash", False),
-        (2, 2, T.CREDENTIAL_LABEL, 20, 'DemoPassword = "LocalDemo!2026"', True),
+        (2, 2, T.CREDENTIAL_LABEL, 13, 'SamplePassword = "made-up value"', True),
         (3, 1, T.CREDENTIAL_LABEL, 0, "ünïcode_secret = 'zzzzzz'", False),
     ]
 
