@@ -16,6 +16,7 @@ import os
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -184,56 +185,69 @@ def _built(shared) -> dict:
     return value["automaton"]
 
 
+def _encoded(shared, batches):
+    """Batches of ``row`` (a struct with ``text``) with the token ``ids`` of the texts."""
+    for batch in batches:
+        for first, data, offsets in text_slices(batch.column("row").field("text")):
+            part = batch.slice(first, len(offsets) - 1)
+            ids, bounds = encode_batch(_built(shared), data, offsets)
+            yield pa.RecordBatch.from_arrays(
+                [part.column("row"), pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids))],
+                names=["row", "ids"])
+
+
+def _spelling(shared) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all tokens end to end, and where each token's begin and how many it has."""
+    value = shared.value
+    if "spelling" not in value:
+        spelling = [b""] * value["size"]
+        for i, piece in zip(value["ids"], value["pieces"]):
+            spelling[i] = piece
+        for byte, i in enumerate(value["bytes"]):
+            spelling[i] = bytes([byte])
+        lengths = np.array([len(p) for p in spelling])
+        value["spelling"] = np.frombuffer(b"".join(spelling), np.uint8), np.cumsum(lengths) - lengths, lengths
+    return value["spelling"]
+
+
+def _decoded(shared, batches):
+    """Batches with ``ids`` with the ``decoded`` texts."""
+    letters, begin, lengths = _spelling(shared)
+    for batch in batches:
+        for row in range(0, len(batch), 256):
+            part = batch.slice(row, 256)
+            column = part.column("ids")
+            bounds = np.asarray(column.offsets)
+            ids = np.asarray(column.values)[bounds[0]:bounds[-1]]
+            data = letters[_ragged(begin[ids], lengths[ids])]
+            ends = np.concatenate([[0], np.cumsum(lengths[ids])])[bounds - bounds[0]]
+            filled = np.diff(ends) > 0
+            data = np.delete(data, ends[:-1][filled])
+            ends = ends - np.concatenate([[0], np.cumsum(filled)])
+            text = pa.LargeStringArray.from_buffers(len(part), pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data.tobytes()))
+            yield pa.RecordBatch.from_arrays([*part.columns, text.cast(pa.string())], names=[*part.schema.names, "decoded"])
+
+
+def _with_rows(docs: DataFrame) -> DataFrame:
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+
+
 def encode(docs: DataFrame, model_path: str) -> DataFrame:
     """``row`` (the row of ``docs``) and ``ids``, the tokens of its ``text``: the cut into
     pieces with the highest total score. An empty text has none; a null text has null."""
     shared = docs.sparkSession.sparkContext.broadcast(load_vocabulary(model_path))
-
-    def run(batches):
-        for batch in batches:
-            for row, data, offsets in text_slices(batch.column("text")):
-                part = batch.slice(row, len(offsets) - 1)
-                ids, bounds = encode_batch(_built(shared), data, offsets)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("row"), pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids))],
-                    names=["row", "ids"])
-
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text")
-    schema = T.StructType([T.StructField("row", rows.schema["row"].dataType), T.StructField("ids", T.ArrayType(T.IntegerType()))])
-    return rows.mapInArrow(run, schema).select("row", F.when(F.col("row.text").isNotNull(), F.col("ids")).alias("ids"))
+    rows = _with_rows(docs)
+    schema = T.StructType([*rows.schema.fields, T.StructField("ids", T.ArrayType(T.IntegerType()))])
+    return rows.mapInArrow(lambda batches: _encoded(shared, batches), schema).select(
+        "row", F.when(F.col("row.text").isNotNull(), F.col("ids")).alias("ids"))
 
 
 def decode(encoded: DataFrame, model_path: str) -> DataFrame:
     """``encoded`` with the ``decoded`` text of its ``ids`` (null for null)."""
     shared = encoded.sparkSession.sparkContext.broadcast(load_vocabulary(model_path))
-
-    def run(batches):
-        value = shared.value
-        if "spelling" not in value:
-            spelling = [b""] * value["size"]
-            for i, piece in zip(value["ids"], value["pieces"]):
-                spelling[i] = piece
-            for byte, i in enumerate(value["bytes"]):
-                spelling[i] = bytes([byte])
-            lengths = np.array([len(p) for p in spelling])
-            value["spelling"] = np.frombuffer(b"".join(spelling), np.uint8), np.cumsum(lengths) - lengths, lengths
-        letters, begin, lengths = value["spelling"]
-        for batch in batches:
-            for row in range(0, len(batch), 256):
-                part = batch.slice(row, 256)
-                column = part.column("ids")
-                bounds = np.asarray(column.offsets)
-                ids = np.asarray(column.values)[bounds[0]:bounds[-1]]
-                data = letters[_ragged(begin[ids], lengths[ids])]
-                ends = np.concatenate([[0], np.cumsum(lengths[ids])])[bounds - bounds[0]]
-                filled = np.diff(ends) > 0
-                data = np.delete(data, ends[:-1][filled])
-                ends = ends - np.concatenate([[0], np.cumsum(filled)])
-                text = pa.LargeStringArray.from_buffers(len(part), pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data.tobytes()))
-                yield pa.RecordBatch.from_arrays([*part.columns, text.cast(pa.string())], names=[*part.schema.names, "decoded"])
-
     schema = T.StructType([*encoded.schema.fields, T.StructField("decoded", T.StringType())])
-    return encoded.mapInArrow(run, schema).withColumn("decoded", F.when(F.col("ids").isNotNull(), F.col("decoded")))
+    return encoded.mapInArrow(lambda batches: _decoded(shared, batches), schema).withColumn(
+        "decoded", F.when(F.col("ids").isNotNull(), F.col("decoded")))
 
 
 def default_model() -> str:
@@ -248,8 +262,22 @@ def encoded_documents(spark: SparkSession, root: str, model_path: str | None = N
 
 
 def encoded_rows(docs: DataFrame, model_path: str | None = None) -> DataFrame:
-    """(``doc_id``, ``n_tokens``, ``ids``, ``restored``) of every row of ``docs``."""
-    path = model_path or default_model()
-    return decode(encode(docs.select("doc_id", "text"), path), path).select(
-        "row.doc_id", F.coalesce(F.size("ids"), F.lit(0)).cast("bigint").alias("n_tokens"), "ids",
-        F.col("decoded").eqNullSafe(F.col("row.text")).alias("restored"))
+    """(``doc_id``, ``n_tokens``, ``ids``, ``restored``) of every row of ``docs``.
+
+    Texts are encoded and decoded again in one pass, so a task has one Python worker with one
+    vocabulary, and no decoded text leaves it. A null text has null ``ids`` and counts as
+    restored."""
+    shared = docs.sparkSession.sparkContext.broadcast(load_vocabulary(model_path or default_model()))
+
+    def run(batches):
+        for batch in _decoded(shared, _encoded(shared, batches)):
+            row = batch.column("row")
+            same = pc.equal(batch.column("decoded"), row.field("text").cast(pa.string()))
+            yield pa.RecordBatch.from_arrays([row.field("doc_id"), batch.column("ids"), same], names=["doc_id", "ids", "same"])
+
+    schema = T.StructType([docs.schema["doc_id"], T.StructField("ids", T.ArrayType(T.IntegerType())),
+                           T.StructField("same", T.BooleanType())])
+    ids = F.when(F.col("same").isNotNull(), F.col("ids"))
+    return _with_rows(docs.select("doc_id", "text")).mapInArrow(run, schema).select(
+        "doc_id", F.coalesce(F.size(ids), F.lit(0)).cast("bigint").alias("n_tokens"), ids.alias("ids"),
+        F.coalesce("same", F.lit(True)).alias("restored"))
