@@ -188,24 +188,28 @@ def similar_sets(signatures: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = rows.select("node", "doc_key").distinct()
     sets = materialize(texts.dropDuplicates(["doc_key"]).join(wanted, "doc_key")
                        .select("node", "text").mapInArrow(_full_sets, "node long, shingles array<long>"), "near_sets")
-    rows = rows.drop("doc_key")
     links = materialize(_confirmed(_comparable(_first_star(rows)), sets), "near_links")
+    stored = [rows, sets, links]
+    rows = rows.drop("doc_key")
     current, turn = rows, 0
     while True:
         found = components(links)
         open_rows = materialize(_apart(current, found), "near_open")
         if not open_rows.limit(1).count():
+            discard(open_rows, *stored)  # the components are stored on their own
             return found
         small, large = open_rows.where(F.col("size") <= BUCKET_ROWS), open_rows.where(F.col("size") > BUCKET_ROWS)
         inside = small.select("bucket", "node", "part").join(sets, "node").groupBy("bucket").applyInArrow(
             _bucket_links, "a long, b long")
         across = _confirmed(_comparable(_star(large, turn)), sets)
-        links = links.unionByName(materialize(inside.unionByName(across).distinct(), "near_links"))
+        more = materialize(inside.unionByName(across).distinct(), "near_links")
+        links = links.unionByName(more)
         later = rows.select("node", F.col("band").alias("next"), F.col("bucket").alias("other"))
         split = large.join(later, "node").where("next > band").select(
             "node", "n", F.col("next").alias("band"), F.xxhash64("bucket", "other").alias("bucket"))
         again = split.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("bucket")
         current, turn = materialize(split.join(again, "bucket"), "near_buckets"), turn + 1
+        stored += [more, current]
         discard(open_rows)
 
 
