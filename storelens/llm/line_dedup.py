@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.llm.rows import SPACE_CHARS, packed, read_table, row_key
-from storelens.session import materialize
+from storelens.session import discard, materialize
 
 WINDOW_LINES = 3
 
@@ -46,8 +46,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
                            .where("n > 1").select("hash", "first"), "line_repeats")
     later = windows.join(repeated, "hash").where(F.struct("d", "doc_key", "lines") > F.col("first"))
     gone = F.when(F.col("doc_key") == F.col("first.doc_key"), F.array_except("lines", "first.lines")).otherwise(F.col("lines"))
-    return later.select("doc_key", F.explode(gone).alias("line")).distinct().groupBy("doc_key").agg(
-        F.collect_list("line").alias("gone"))
+    found = materialize(later.select("doc_key", F.explode(gone).alias("line")).distinct().groupBy("doc_key").agg(
+        F.collect_list("line").alias("gone")), "lines_gone")
+    discard(windows, repeated)
+    return found
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -56,13 +58,13 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     Texts of fewer than three lines with a word are never cut. A null text stays null and has
     no lines. Rows that repeat both id and text count as one document; each gets the result.
     """
-    rows = packed(docs, row_key().alias("doc_key"), F.col("text").alias("whole"))
-    joined = rows.join(repeated_lines(docs), "doc_key", "left")
-    kept = F.array_join(F.filter(_lines(F.col("whole")), lambda x, i: ~F.array_contains("gone", i)), "\n")
+    joined = packed(docs, row_key().alias("doc_key")).join(repeated_lines(docs), "doc_key", "left")
+    whole = F.col("row.text")
+    kept = F.array_join(F.filter(_lines(whole), lambda x, i: ~F.array_contains("gone", i)), "\n")
     return joined.select(
-        "row", F.when(F.col("whole").isNull(), 0).otherwise(F.size(_lines(F.col("whole")))).alias("n_lines"),
+        "row", F.when(whole.isNull(), 0).otherwise(F.size(_lines(whole))).alias("n_lines"),
         F.coalesce(F.size("gone"), F.lit(0)).alias("n_removed"),
-        F.when(F.col("gone").isNull(), F.col("whole")).otherwise(kept).alias("kept_text"))
+        F.when(F.col("gone").isNull(), whole).otherwise(kept).alias("kept_text"))
 
 
 def cleaned_documents(docs: DataFrame) -> DataFrame:

@@ -101,15 +101,22 @@ def mixed(docs: DataFrame, seed: int = 0, columns: list[str] | None = None) -> D
     sized = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns or docs.columns]).alias("row"),
                         F.col("source").cast("string").alias("source"), word_count(F.col("text")).alias("size"),
                         F.xxhash64(row_key(), F.lit(seed)).alias("place"))
-    sized = materialize(sized, "mix_sizes")
-    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    # Totals come from stored sizes. Texts are not stored again with them: rows that carry
+    # theirs are read from the input once more.
+    with_text = "text" in sized.schema["row"].dataType.names
+    sizes = materialize(sized.drop("row") if with_text else sized, "mix_sizes")
+    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     plan = sources.groupBy().applyInPandas(
         _source_plan, "source string, source_size long, target double, block long, source_blocks long")
     plan = materialize(plan.withColumn("n_shards", F.ceil(F.greatest("source_size", F.lit(1)) / SHARD_WORDS)), "mix_plan")
     facts = plan.select(F.col("source").alias("g_source"), "source_size", "target", "block", "source_blocks", "n_shards")
-    placed = sized.join(facts.select("g_source", "n_shards"), F.col("source").eqNullSafe(F.col("g_source"))).select(
-        "row", "source", "size", "place", F.pmod(F.xxhash64("place"), "n_shards").alias("shard"))
-    shards = placed.groupBy("source", "shard").agg(F.sum("size").alias("shard_size")).join(
+
+    def sharded(rows: DataFrame) -> DataFrame:
+        return rows.join(facts.select("g_source", "n_shards"), F.col("source").eqNullSafe(F.col("g_source"))).drop(
+            "g_source").withColumn("shard", F.pmod(F.xxhash64("place"), "n_shards")).drop("n_shards")
+
+    placed = sharded(sized if with_text else sizes)
+    shards = sharded(sizes).groupBy("source", "shard").agg(F.sum("size").alias("shard_size")).join(
         facts, F.col("source").eqNullSafe(F.col("g_source"))).withColumn("g_shard", F.col("shard"))
     quotas = shards.groupBy("g_source").applyInPandas(
         _shard_quotas, "g_source string, g_shard long, shard_size long, source_size long, target double, block long, quota long")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storelens.llm.rows import SPACE_CHARS, SPACE_CLASS, read_table
+from storelens.llm.rows import SPACE_CHARS, SPACE_CLASS, packed, read_table, row_key, unpacked
 from storelens.session import materialize
 
 SYMBOLS = "#*$%&|<>"
@@ -145,8 +145,15 @@ def judged(docs: DataFrame, columns: list[str] | None = None) -> DataFrame:
 
 
 def good_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that pass, with their columns."""
-    return judged(docs).where("kept").select("row.*")
+    """The rows of ``docs`` that pass, with their columns.
+
+    A verdict follows from text, language and source. Only the keys of the rejected ones are
+    stored, so the job leaves no second copy of the texts.
+    """
+    key = row_key(F.to_json(F.struct("lang", "source")))
+    verdicts = judged(docs.select("text", "lang", "source", key.alias("key")), ["key"])
+    rejected = materialize(verdicts.where("not kept").select("row.key").distinct(), "quality_rejected")
+    return unpacked(packed(docs, key.alias("key")).join(rejected, "key", "left_anti"))
 
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
