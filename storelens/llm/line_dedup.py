@@ -34,11 +34,12 @@ def _windows(text: Column) -> Column:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """(``doc_key``, ``gone``): for each document that repeats a passage, its lines to remove.
 
-    Occurrences are ordered by ``doc_id`` (null last), then text, then line. A later
+    Occurrences are ordered by ``doc_id`` (null last), then text, then line; rows that repeat
+    both id and text have the same places, so none is later than another. A later
     occurrence that overlaps the first one in the same text leaves the first one's lines.
     """
     windows = docs.select(row_key().alias("doc_key"), F.coalesce(F.col("doc_id").cast("bigint"), F.lit(2 ** 63 - 1)).alias("d"),
-                          F.col("text")).dropDuplicates(["doc_key"]).select(
+                          F.col("text")).select(
         "doc_key", "d", F.explode(_windows(F.col("text"))).alias("w")).select("doc_key", "d", "w.lines", "w.hash")
     windows = materialize(windows, "line_windows")
     place = F.struct("d", "doc_key", "lines")
@@ -58,7 +59,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     Texts of fewer than three lines with a word are never cut. A null text stays null and has
     no lines. Rows that repeat both id and text count as one document; each gets the result.
     """
-    joined = packed(docs, row_key().alias("doc_key")).join(repeated_lines(docs), "doc_key", "left")
+    # The lines to remove grow with the corpus, so they are never broadcast.
+    joined = packed(docs, row_key().alias("doc_key")).join(repeated_lines(docs).hint("merge"), "doc_key", "left")
     whole = F.col("row.text")
     kept = F.array_join(F.filter(_lines(whole), lambda x, i: ~F.array_contains("gone", i)), "\n")
     return joined.select(
