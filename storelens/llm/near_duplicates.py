@@ -216,11 +216,13 @@ def similar_sets(signatures: DataFrame, texts: DataFrame) -> DataFrame:
 def grouped(docs: DataFrame) -> DataFrame:
     """The similarity class of every document of ``docs`` (columns ``doc_id``, ``text``).
 
-    Returns ``doc_key`` (:func:`storelens.llm.rows.row_key`), ``doc_id``, ``n_shingles`` and
+    Returns ``doc_key`` (:func:`storelens.llm.rows.row_key`), ``doc_id``, ``n_shingles``,
     ``component_id``, the smallest ``doc_id`` reachable over links of 0.75 or more, itself
-    included. Documents without words are linked with nothing. Repeated rows count as one
-    document and each gets the result. A null ``doc_id`` never names a component that has
-    another.
+    included, and ``kept``, true for the one document that stands for its class: the smallest
+    ``doc_id``, and of several texts with that id the first by key. Ids need not be unique or
+    present: texts that are not similar are in different classes whatever their ids. Documents
+    without words are linked with nothing. Repeated rows count as one document and each gets
+    the result. A null ``doc_id`` never names a component that has another.
     """
     texts = docs.select(row_key().alias("doc_key"), F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     signatures = materialize(texts.mapInArrow(
@@ -228,19 +230,17 @@ def grouped(docs: DataFrame) -> DataFrame:
     found = similar_sets(signatures, texts.select("doc_key", "text"))
     placed = signatures.drop("bands").join(found, "node", "left").withColumn(
         "class", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")))
-    smallest = placed.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("smallest"))
-    return placed.join(smallest, "class", "left").select(
-        "doc_key", "doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"))
+    first = placed.where("class is not null").groupBy("class").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "doc_key")).alias("first"))
+    return placed.join(first, "class", "left").select(
+        "doc_key", "doc_id", "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id"),
+        F.coalesce(F.col("doc_key") == F.col("first.doc_key"), F.lit(True)).alias("kept"))
 
 
 def one_per_group(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each similarity class: its smallest ``doc_id``, and of
-    several texts or rows with that id the first by text. Documents without words stay."""
-    verdicts = grouped(docs)
-    chosen = verdicts.where("n_shingles > 0").groupBy("component_id").agg(
-        F.min(F.struct(F.coalesce("doc_id", F.lit(2 ** 63 - 1)).alias("d"), "doc_key")).alias("c"))
-    keep = chosen.select(F.col("c.doc_key").alias("doc_key")).unionByName(
-        verdicts.where("n_shingles = 0").select("doc_key")).distinct()
+    """``docs`` with the document that stands for each similarity class (see :func:`grouped`).
+    Documents without words stay."""
+    keep = grouped(docs).where("kept").select("doc_key").distinct()
     rows = packed(docs, row_key().alias("doc_key"))
     return rows.join(keep, "doc_key", "left_semi").dropDuplicates(["doc_key"]).select("row.*")
 
@@ -249,5 +249,4 @@ def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """Similarity class of every document of the ``documents`` table; ``kept`` marks the one
     that stands for its class."""
     return grouped(read_table(spark, root, "documents")).select(
-        "doc_id", "n_shingles", "component_id",
-        F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)).alias("kept"))
+        "doc_id", "n_shingles", "component_id", "kept")

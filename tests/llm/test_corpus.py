@@ -59,6 +59,14 @@ def test_near_duplicates(docs, none):
     assert near_duplicates.grouped(none).count() == 0
 
 
+def test_one_document_stays_of_each_class_whatever_the_ids(spark):
+    rows = [(None, prose(50, 1)), (None, prose(50, 2)), (None, prose(50, 2) + " more"), (3, prose(50, 3)), (3, prose(50, 4)), (4, prose(50, 4))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r.doc_id, r.text.removesuffix(" more")) for r in near_duplicates.one_per_group(docs).collect()]
+    assert sorted(kept, key=str) == sorted([rows[0], rows[1], rows[3], rows[4]], key=str)
+    assert near_duplicates.grouped(docs).where("kept").count() == 4
+
+
 def test_repeated_passages(docs, none):
     texts = [(r[1] or "").encode() for r in ROWS]
     count = Counter(t[i:i + 400] for t in texts for i in range(len(t) - 399))
