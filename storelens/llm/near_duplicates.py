@@ -10,7 +10,9 @@ Large groups stay cheap: equal sets are one node from the start, and a bucket is
 compared with one of its members, which joins most of a group of copies at once. In buckets
 of bounded size, the rows that remain apart are then compared with all others. Larger buckets
 (many texts that share a common passage) are split by a second band, a third, and so on,
-until they are of that size too.
+until they are of that size too. A pair may share too few bands for that, so rows of large
+buckets that are still apart in the end are joined on their rarest shingles, which finds every
+similar pair among them.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.graph import components
@@ -35,6 +37,8 @@ ORDERS = 64
 BAND_ROWS = 4
 # Buckets up to this many rows are compared row by row in one task; larger ones are split.
 BUCKET_ROWS = 4096
+# Steps of set size, by the logarithm, in which rare shingles are joined: nine down to 0.75.
+SIZE_STEPS = 32
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -174,6 +178,39 @@ def _apart(rows: DataFrame, found: DataFrame) -> DataFrame:
     return placed.join(buckets.where("low <> high").select("bucket", "size"), "bucket")
 
 
+def _rare_pairs(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """Every pair of ``rows`` (``node``, ``n``, ``part``) of different parts that can be similar.
+
+    With shingles ordered from rare to common, take the first one that two sets share: all
+    they share is in what is left of each set from there on. Where that is less than the
+    limit asks of their sizes, the pair is ruled out. So a set needs only its rarest shingles
+    here, and a long common passage does not bring together texts that differ elsewhere.
+    """
+    words = rows.join(sets, "node").select("node", "n", "part", F.explode("shingles").alias("shingle"))
+    held = words.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    back = Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("shingle"))
+    rare = words.join(held, "shingle").withColumn("rest", F.row_number().over(back).cast("long"))
+    step = lambda size: F.floor(F.log(size) * SIZE_STEPS)
+    both = 100 + MIN_PERCENT
+    # Of sizes na <= nb, at least MIN_PERCENT * (na + nb) / both shingles must be shared.
+    smaller = rare.where(both * F.col("rest") >= 2 * MIN_PERCENT * F.col("n")).select(
+        "shingle", step(F.col("n")).alias("step"), F.col("node").alias("a"), F.col("n").alias("na"),
+        F.col("part").alias("pa"), F.col("rest").alias("ra"))
+    least = F.ceil(F.col("n") * MIN_PERCENT / 100)
+    most = F.least(F.col("n"), F.floor(both * F.col("rest") / MIN_PERCENT) - F.col("n"))
+    larger = rare.withColumn("least", least).withColumn("most", most).where("most >= least").select(
+        "shingle", F.explode(F.sequence(step(F.col("least")), step(F.col("most")))).alias("step"),
+        F.col("node").alias("b"), F.col("n").alias("nb"), F.col("part").alias("pb"), F.col("rest").alias("rb"))
+    # Groups of a single part hold nothing to find.
+    spread = smaller.select("shingle", "step", F.col("pa").alias("part")).unionByName(
+        larger.select("shingle", "step", F.col("pb").alias("part"))).groupBy("shingle", "step").agg(
+        F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high").select("shingle", "step")
+    return (smaller.join(spread, ["shingle", "step"]).join(larger, ["shingle", "step"])
+            .where((F.col("pa") != F.col("pb")) & (F.col("na") <= F.col("nb"))
+                   & (both * F.least("ra", "rb") >= MIN_PERCENT * (F.col("na") + F.col("nb"))))
+            .select("a", "na", "b", "nb"))
+
+
 def similar_sets(signatures: DataFrame, texts: DataFrame) -> DataFrame:
     """(``node``, ``component``) of every node that is linked with another.
 
@@ -191,14 +228,14 @@ def similar_sets(signatures: DataFrame, texts: DataFrame) -> DataFrame:
     links = materialize(_confirmed(_comparable(_first_star(rows)), sets), "near_links")
     stored = [rows, sets, links]
     rows = rows.drop("doc_key")
-    current, turn = rows, 0
+    current, turn, crowded = rows, 0, False
     while True:
         found = components(links)
         open_rows = materialize(_apart(current, found), "near_open")
         if not open_rows.limit(1).count():
-            discard(open_rows, *stored)  # the components are stored on their own
-            return found
+            break
         small, large = open_rows.where(F.col("size") <= BUCKET_ROWS), open_rows.where(F.col("size") > BUCKET_ROWS)
+        crowded = crowded or large.limit(1).count() > 0
         inside = small.select("bucket", "node", "part").join(sets, "node").groupBy("bucket").applyInArrow(
             _bucket_links, "a long, b long")
         across = _confirmed(_comparable(_star(large, turn)), sets)
@@ -211,6 +248,15 @@ def similar_sets(signatures: DataFrame, texts: DataFrame) -> DataFrame:
         current, turn = materialize(split.join(again, "bucket"), "near_buckets"), turn + 1
         stored += [more, current]
         discard(open_rows)
+    if crowded:
+        apart = materialize(_apart(rows, found).where(F.col("size") > BUCKET_ROWS)
+                            .select("node", "n", "part").distinct(), "near_apart")
+        more = materialize(_confirmed(_comparable(_rare_pairs(apart, sets)), sets), "near_links")
+        stored += [apart, more]
+        if more.limit(1).count():
+            found = components(links.unionByName(more))
+    discard(open_rows, *stored)  # the components are stored on their own
+    return found
 
 
 def grouped(docs: DataFrame) -> DataFrame:

@@ -7,10 +7,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from storelens.llm import (fixity, language_id, line_dedup, mixing, near_duplicates, pieces, quality_rules, repeats,
                            similarity_search, word_classes)
+from storelens.session import materialize
 
 SCHEMA = "doc_id long, text string, lang string, source string, size int, row string, key string"
 RNG = np.random.default_rng(5)
@@ -59,6 +61,30 @@ def test_near_duplicates(docs, none):
     assert near_duplicates.grouped(none).count() == 0
 
 
+def test_similar_pairs_are_found_in_a_crowd_with_a_common_passage(spark, monkeypatch):
+    # Made-up texts: all share a passage, and two by two also most of the rest; the
+    # last ones have ever more besides the passage. All bands agree, so none splits the bucket.
+    monkeypatch.setattr(near_duplicates, "BUCKET_ROWS", 4)
+    common = prose(80, 60)
+    texts = [f"{common} {prose(20, 100 + k // 2)} {prose(6, 200 + k)}" for k in range(40)]
+    texts += [f"{common} {prose(8 + k, 300 + k)}" for k in range(20)]
+    docs = spark.createDataFrame([(str(k), k, t) for k, t in enumerate(texts)], "doc_key string, doc_id long, text string")
+    signatures = materialize(docs.mapInArrow(
+        near_duplicates._signatures, "doc_key string, doc_id long, n_shingles long, node long, bands array<long>")
+        .withColumn("bands", F.array(F.lit(1).cast("long"))), "test_signatures")
+    found = {r.node: r.component for r in near_duplicates.similar_sets(signatures, docs.select("doc_key", "text")).collect()}
+    node = {r.doc_id: r.node for r in signatures.collect()}
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(words, texts)]
+    parts = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                parts = [parts[a] if p == parts[b] else p for p in parts]
+    assert 5 < len(set(parts)) < 55
+    label = [found.get(node[k], node[k]) for k in range(len(sets))]
+    assert all((label[a] == label[b]) == (parts[a] == parts[b]) for a in range(len(sets)) for b in range(a))
+
+
 def test_one_document_stays_of_each_class_whatever_the_ids(spark):
     rows = [(None, prose(50, 1)), (None, prose(50, 2)), (None, prose(50, 2) + " more"), (3, prose(50, 3)), (3, prose(50, 4)), (4, prose(50, 4))]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
