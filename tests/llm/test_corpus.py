@@ -197,6 +197,30 @@ def test_word_scores(docs, none):
     assert all(r.n_known == 0 and np.isfinite(r.score) for r in word_classes.score_texts(docs, model, counts).collect())
 
 
+def test_rare_words_get_classes_and_all_are_scored(spark, monkeypatch):
+    # Made-up texts in which kinds of words alternate; only a few words are at hand or start classes.
+    monkeypatch.setattr(word_classes, "FIRST_WORDS", 6)
+    monkeypatch.setattr(word_classes, "LOCAL_WORDS", 12)
+    rng = np.random.default_rng(8)
+    pick = lambda kind: f"{kind}{int(rng.zipf(1.3)) % 60}"
+    texts = [" ".join(pick("xyz"[i % 3]) for i in range(30)) for _ in range(150)]
+    docs = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id long, text string")
+    model, counts = word_classes.train(docs)
+    seen = {w for t in texts for w in t.split()}
+    rows = counts.collect()
+    assert len(rows) == len(seen) + 1 and all(r.place != word_classes.UNSEEN for r in rows)
+    mixed_up = [(k, " ".join(sorted(t.split()))) for k, t in enumerate(texts)]
+    score = lambda frame: {r.row.doc_id: r for r in word_classes.score_texts(frame, model, counts).collect()}
+    right, wrong = score(docs), score(spark.createDataFrame(mixed_up, docs.schema))
+    assert all(r.n_known == r.n_tokens == 31 for r in right.values())
+    assert np.mean([right[k].score - wrong[k].score for k in right]) > 5
+    whole = dict(model, keys=np.sort(np.array([r.word for r in rows], np.int64).view(np.uint64)))
+    at = np.argsort(np.array([r.word for r in rows], np.int64).view(np.uint64))
+    whole |= {"sizes": np.array([r.n for r in rows])[at], "place": np.array([r.place for r in rows])[at]}
+    for r in word_classes.score_texts(docs, whole, counts).collect():
+        assert r.score == pytest.approx(right[r.row.doc_id].score)
+
+
 def test_search_equals_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.integers(-9, 9, (300, 20))
