@@ -42,13 +42,14 @@ def _count_grams(table: pa.Table) -> pa.Table:
 
 
 def train(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> dict:
-    """Frozen statistics from at most ``sample_texts`` texts of each non-null ``lang`` of
+    """Frozen statistics from at most ``sample_texts`` different texts of each non-null ``lang`` of
     ``labelled``, chosen by a hash of the text. Sizes of the result follow the sample."""
     rows = labelled.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("h"))
-    share = rows.groupBy("lang").agg((F.lit(3.0 * sample_texts) / F.count(F.lit(1))).alias("share"))
+    share = rows.groupBy("lang").agg((F.lit(3.0 * sample_texts) / F.approx_count_distinct("h")).alias("share"))
     # One small row per language: sent to the texts, so that these are not shuffled by language.
     near = rows.join(F.broadcast(share), "lang").where((F.pmod("h", F.lit(1_000_000)) / 1e6) < F.col("share"))
-    first = near.withColumn("k", F.row_number().over(Window.partitionBy("lang").orderBy("h"))).where(F.col("k") <= sample_texts)
+    different = near.groupBy("lang", "h").agg(F.first("text").alias("text"))
+    first = different.withColumn("k", F.row_number().over(Window.partitionBy("lang").orderBy("h"))).where(F.col("k") <= sample_texts)
     counts = first.select("lang", "text").groupBy("lang").applyInArrow(_count_grams, "lang string, gram long, n long").toPandas()
     return context_trees({lang: (g["gram"].to_numpy(np.int64), g["n"].to_numpy(np.float64)) for lang, g in counts.groupby("lang")})
 

@@ -183,6 +183,12 @@ def test_languages_on_held_out_texts(spark, none):
     assert {r.lang_pred for r in language_id.identify(texts.where("text is null or text in ('', '12 !')"), model).collect()} == {"und"}
 
 
+def test_copies_do_not_fill_the_language_sample(spark):
+    rows = [("en", prose(20, k)) for k in range(8)]
+    once, copied = (language_id.train(spark.createDataFrame(x, "lang string, text string"), 8) for x in (rows, rows + rows[:4] * 50))
+    assert all(np.array_equal(once[k], copied[k]) for k in once)
+
+
 def test_word_scores(docs, none):
     model, counts = word_classes.train(docs)
     count = Counter(w for r in ROWS for w in [*words(r[1]), None])
