@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storelens.llm.rows import read_table
-from storelens.llm.text_arrays import prefix_hash, span_hashes, text_slices
+from storelens.llm.text_arrays import prefix_hash, ragged, span_hashes, text_slices
 
 SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
@@ -88,13 +88,6 @@ def _automaton(vocabulary: dict) -> dict:
             "bytes": np.array(vocabulary["bytes"], dtype=np.int32), "unknown": min(vocabulary["scores"]) - UNKNOWN_PENALTY}
 
 
-def _ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Indices start, start + 1, ... of every run, end to end."""
-    total = int(lengths.sum())
-    shift = np.repeat(starts - np.concatenate([[0], np.cumsum(lengths)[:-1]]), lengths) if total else np.zeros(0, np.int64)
-    return np.arange(total) + shift.astype(np.int64)
-
-
 def _best_cuts(a: dict, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of each span, end to end, and how many each has."""
     order = np.argsort(-lengths, kind="stable")
@@ -146,7 +139,7 @@ def _best_cuts(a: dict, data: np.ndarray, starts: np.ndarray, lengths: np.ndarra
         known = piece >= 0
         owners.append(rows[known]), places.append(place[known] - 1), tokens.append(a["id"][piece[known]])
         plain = np.flatnonzero(~known)
-        spread = _ragged((place - length)[plain], length[plain])
+        spread = ragged((place - length)[plain], length[plain])
         owner = np.repeat(rows[plain], length[plain])
         owners.append(owner), places.append(spread), tokens.append(a["bytes"][data[starts[owner] + spread]])
         place = place - length
@@ -173,7 +166,7 @@ def encode_batch(a: dict, data: np.ndarray, offsets: np.ndarray) -> tuple[np.nda
     _, first, place = np.unique(span_hashes(prefix_hash(data), starts, starts + lengths), return_index=True, return_inverse=True)
     tokens, counts = _best_cuts(a, data, starts[first], lengths[first])
     begin = np.concatenate([[0], np.cumsum(counts)])[:-1]
-    ids = tokens[_ragged(begin[place], counts[place])] if len(starts) else tokens
+    ids = tokens[ragged(begin[place], counts[place])] if len(starts) else tokens
     total = np.concatenate([[0], np.cumsum(counts[place])]) if len(starts) else np.zeros(1, np.int64)
     return ids, total[np.searchsorted(starts, offsets)]
 
@@ -219,7 +212,7 @@ def _decoded(shared, batches):
             column = part.column("ids")
             bounds = np.asarray(column.offsets)
             ids = np.asarray(column.values)[bounds[0]:bounds[-1]]
-            data = letters[_ragged(begin[ids], lengths[ids])]
+            data = letters[ragged(begin[ids], lengths[ids])]
             ends = np.concatenate([[0], np.cumsum(lengths[ids])])[bounds - bounds[0]]
             filled = np.diff(ends) > 0
             data = np.delete(data, ends[:-1][filled])

@@ -93,3 +93,10 @@ def span_hashes(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     """64-bit hashes of the byte spans; equal bytes have equal hashes wherever they stand."""
     inverse = pow(_BASE, -1, 1 << 64)
     return mixed((prefix[ends] - prefix[starts]) * _powers("down", inverse, len(prefix))[starts])
+
+
+def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Indices start, start + 1, ... of every run, end to end."""
+    total = int(lengths.sum())
+    shift = np.repeat(starts - np.concatenate([[0], np.cumsum(lengths)[:-1]]), lengths) if total else np.zeros(0, np.int64)
+    return np.arange(total) + shift.astype(np.int64)
