@@ -32,19 +32,6 @@ def _range_partitioned(df: DataFrame, sort: list[Column], partitions: int | None
     return df.repartitionByRange(*sort)
 
 
-def _partition_offsets(runs: DataFrame) -> DataFrame:
-    """(__part, __first, __before, __total) from per-partition (__part, __first, __rows).
-
-    The input has one row per partition, so ordering it in a single window is bounded by
-    the partition count (a few thousand rows even on a large cluster)."""
-    ordered = Window.orderBy(_PART)
-    return runs.select(
-        _PART, "__first",
-        F.coalesce(F.sum("__rows").over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__before"),
-        F.sum("__rows").over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("__total"),
-    )
-
-
 def ranked_top(df: DataFrame, order: list[str], descending: list[bool], k: int, name: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` with ``name`` = 1..k. Spark keeps only k rows per
     partition (distributed top-k); those k rows are then numbered in one small array."""
@@ -57,30 +44,14 @@ def ranked_top(df: DataFrame, order: list[str], descending: list[bool], k: int,
     )
 
 
-# Groups up to this many rows are numbered with a plain window (one task per group).
-SMALL_GROUP = 500_000
-
-
 def number_rows(df: DataFrame, order: list[Column], name: str = "seq", keys: list[str] | None = None,
-                partitions: int | None = None, total: str | None = None, small_group: int = SMALL_GROUP) -> DataFrame:
-    """Add ``name`` = 1, 2, ... in ``order`` (which must end in a unique key), per ``keys`` group.
+                partitions: int | None = None, total: str | None = None) -> DataFrame:
+    """Add ``name`` = 1, 2, ... (bigint) in ``order`` (which must end in a unique key), per ``keys`` group.
 
-    With ``keys`` empty, numbers run over the whole frame; ``total`` (optional) then receives
-    the number of rows of the frame on every row. One aggregate first finds the largest
-    group: when it has at most ``small_group`` rows, a plain window numbers each group in
-    one task (bounded); otherwise the distributed numbering below is used.
+    Without ``keys``, numbers run over the whole frame. ``total`` (optional) receives the number
+    of rows of the group. Keys may be null; nulls are one group.
     """
     keys = list(keys or [])
-    if keys:
-        largest = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0
-    else:
-        largest = df.count()
-    if largest <= small_group:
-        window = Window.partitionBy(*keys).orderBy(*order) if keys else Window.orderBy(*order)
-        out = df.withColumn(name, F.row_number().over(window).cast("int"))
-        if total is not None and not keys:
-            out = out.withColumn(total, F.lit(largest).cast("bigint"))
-        return out
     sort = [F.col(k).asc_nulls_first() for k in keys] + list(order)
     ranged = (
         _range_partitioned(df, sort, partitions)
@@ -91,29 +62,19 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "seq", keys: lis
     # Range bounds come from a sample, and the partition index and position are generated
     # values, so the offsets and the rows must read one stored copy of this step.
     ranged = materialize(ranged, "numbering")
-    runs = ranged.groupBy(_PART, *keys).agg(
-        F.min(_IDX).alias("__first"), F.count(F.lit(1)).alias("__rows")
+    runs = ranged.groupBy(_PART, *keys).agg(F.min(_IDX).alias("__first"), F.count(F.lit(1)).alias("__rows"))
+    # A group has at most one run in each partition, so no window here grows with its rows.
+    group = Window.partitionBy(*keys)
+    earlier = group.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = runs.select(
+        F.col(_PART).alias("__opart"), *[F.col(k).alias(f"__key{i}") for i, k in enumerate(keys)],
+        (F.coalesce(F.sum("__rows").over(earlier), F.lit(0)) - F.col("__first") + 1).alias("__shift"),
+        F.sum("__rows").over(group).alias("__total"),
     )
-    if keys:
-        before = Window.partitionBy(*keys).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-        offsets = runs.withColumn("__before", F.coalesce(F.sum("__rows").over(before), F.lit(0)))
-        # Group keys may be null: match them null-safely under private names.
-        renamed = offsets.select(
-            F.col(_PART).alias("__opart"), *[F.col(k).alias(f"__key{i}") for i, k in enumerate(keys)],
-            "__first", "__before",
-        )
-        cond = [F.col(_PART) == F.col("__opart")] + [
-            F.col(k).eqNullSafe(F.col(f"__key{i}")) for i, k in enumerate(keys)
-        ]
-        joined = ranged.join(renamed, cond, "inner").drop("__opart", *[f"__key{i}" for i in range(len(keys))])
-    else:
-        # One row per partition: gathered into one array (bounded by the partition count),
-        # prefix-summed there, and broadcast back.
-        joined = ranged.join(F.broadcast(_partition_offsets(runs)), [_PART])
-    out = joined.withColumn(name, (F.col(_IDX) - F.col("__first") + F.col("__before") + 1).cast("int"))
-    if total is not None and not keys:
-        out = out.withColumn(total, F.col("__total"))
-    return out.drop(_PART, _IDX, "__first", "__rows", "__before", "__total")
+    same_run = [F.col(_PART) == F.col("__opart")] + [F.col(k).eqNullSafe(F.col(f"__key{i}")) for i, k in enumerate(keys)]
+    numbered = ranged.join(offsets, same_run)
+    added = [(F.col(_IDX) + F.col("__shift")).alias(name)] + ([F.col("__total").alias(total)] if total else [])
+    return numbered.select(*[F.col(f"`{c}`") for c in df.columns], *added)
 
 
 def piece_layout(df: DataFrame, keys: list[str], order: list[Column], partitions: int | None = None,

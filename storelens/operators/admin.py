@@ -166,7 +166,7 @@ def customer_order_history(orders: DataFrame, lines: DataFrame) -> DataFrame:
         signed, [F.col("created_at").desc(), F.col("order_id").desc()], name="seq", keys=["customer_id"]
     )
     return numbered.select(
-        "customer_id", "seq", "order_id", "order_number", "created_at",
+        "customer_id", F.col("seq").cast("int").alias("seq"), "order_id", "order_number", "created_at",
         codes.order_status_name(F.col("order_status_id")).alias("order_status"), "total",
         F.coalesce(F.col("units"), F.lit(0)).cast("bigint").alias("item_count"),
     )
@@ -232,7 +232,7 @@ def order_search(orders: DataFrame, lines: DataFrame, search: str | None = None,
     rows = rows.join(units_by_order(lines), "order_id", "left")
     numbered = number_rows(rows, [F.col("created_at").desc(), F.col("order_id").desc()], name="seq")
     return numbered.select(
-        "seq", "order_id", "order_number", "contact_email", "created_at",
+        F.col("seq").cast("int").alias("seq"), "order_id", "order_number", "contact_email", "created_at",
         codes.order_status_name(F.col("order_status_id")).alias("order_status"), "total",
         F.coalesce(F.col("units"), F.lit(0)).cast("bigint").alias("unit_count"),
     )
@@ -263,7 +263,7 @@ def product_admin_search(products: DataFrame, categories: DataFrame, search: str
     rows = rows.join(categories.select("category_id", F.col("name").alias("category")), "category_id", "left")
     numbered = number_rows(rows, [F.lower(F.col("name")).asc(), F.col("product_id").asc()], name="seq")
     return numbered.select(
-        "seq", "product_id", "name", "sku", "category", "price", "stock_quantity", "is_active", "is_featured",
+        F.col("seq").cast("int").alias("seq"), "product_id", "name", "sku", "category", "price", "stock_quantity", "is_active", "is_featured",
         (F.col("stock_quantity") <= codes.LOW_STOCK_LIMIT).alias("low_stock"),
     )
 

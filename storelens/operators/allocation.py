@@ -11,12 +11,12 @@ each demand line, ``floor`` is what earlier accepted carts took of that resource
 ``ceiling`` what earlier accepted or undecided carts would take. An undecided cart whose
 every line fits under capacity - ceiling is accepted whatever happens before it; one with
 a line that does not fit under capacity - floor is rejected whatever happens. The earliest
-undecided cart has no undecided predecessor, so each round decides at least one cart, and
-the outcome equals the sequential one. Once few carts remain undecided, one task decides
-them with the sequential rule (their decided predecessors' use is already known). Resources
-whose total demand fits are never contended and are left out of the rounds. Per-resource prefix sums are skew-safe (a
-best-selling product spreads over partitions), and each round's decisions are stored so
-lineage stays short.
+undecided cart has no undecided predecessor, so the outcome equals the sequential one. To
+keep the rounds few, each also settles a slice of fixed size, the earliest undecided carts,
+one by one (what their decided predecessors took is known). Resources whose total demand
+fits are never contended and are left out of the rounds. Per-resource prefix sums are
+skew-safe (a best-selling product spreads over partitions), and each round's decisions are
+stored so lineage stays short.
 """
 
 from __future__ import annotations
@@ -25,21 +25,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions.numbering import number_rows, piece_layout, prefix_sums_in_layout
-from storelens.session import materialize
+from storelens.session import discard, materialize
 
 UNDECIDED, ACCEPTED, REJECTED = 0, 1, 2
 
 
-# Undecided carts handed to the final exact pass in one task, at most.
-FINISH_LIMIT = 20_000
+# Undecided carts that a round settles one by one.
+SLICE = 20_000
 
 
-def _finish_sequentially(scored: DataFrame) -> DataFrame:
-    """Decide the remaining undecided carts with the sequential rule in one task.
+def _settled_in_order(scored: DataFrame) -> DataFrame:
+    """Decide the earliest undecided carts with the sequential rule.
 
-    ``scored`` holds only undecided carts' lines with ``floor_before`` (what decided,
-    accepted carts before each line already took); the carts are few (bounded by
-    FINISH_LIMIT), so one grouped pandas task runs the loop over them.
+    ``scored`` holds their lines with ``floor_before`` (what accepted carts before each line
+    already took); they are at most ``SLICE`` carts, so one task runs the loop over them.
     """
     import pandas as pd
 
@@ -61,36 +60,21 @@ def _finish_sequentially(scored: DataFrame) -> DataFrame:
     return rows.groupBy(F.lit(0).alias("g")).applyInPandas(run, "cart_id string, final_state int")
 
 
-def allocate(demands: DataFrame, capacity: DataFrame, carts: DataFrame, finish_limit: int = FINISH_LIMIT) -> DataFrame:
+def allocate(demands: DataFrame, capacity: DataFrame, carts: DataFrame, slice_size: int = SLICE) -> DataFrame:
     """Decide carts against resource capacities.
 
     demands: (cart_id, arrival, resource, qty) with one row per cart and resource, qty > 0.
     capacity: (resource, capacity); a resource without a row is unlimited.
     carts: (cart_id, arrival) for every candidate cart (carts without demands are accepted).
-    Returns (cart_id, arrival, accepted).
-
-    Rounds run while more than ``finish_limit`` carts are undecided; the rest are decided
-    by one exact sequential pass over just those carts.
+    Returns (cart_id, arrival, accepted). ``slice_size`` changes the number of rounds only.
     """
     totals = demands.groupBy("resource").agg(F.sum("qty").alias("demand"))
     contended = totals.join(capacity, "resource", "inner").where(F.col("demand") > F.col("capacity")).select(
         "resource", "capacity"
     )
-    contended_lines = demands.join(contended, "resource", "inner")
-    involved = materialize(contended_lines.select("cart_id").distinct(), "allocation_involved")
-    if involved.count() <= finish_limit:
-        # Few carts compete at all: nothing is decided yet, so nothing has been taken
-        # before any line, and one exact sequential pass decides them.
-        final = _finish_sequentially(contended_lines.withColumn("floor_before", F.lit(0).cast("bigint")))
-        decided = materialize(
-            carts.join(final, "cart_id", "left").select(
-                "cart_id", "arrival", F.coalesce(F.col("final_state"), F.lit(ACCEPTED)).alias("state")
-            ),
-            "allocation_status",
-        )
-        return decided.select("cart_id", "arrival", (F.col("state") == ACCEPTED).alias("accepted"))
-    lines = piece_layout(contended_lines, ["resource"], [F.col("arrival").asc()], purpose="allocation_lines")
-    involved = involved.withColumn("involved", F.lit(True))
+    lines = piece_layout(demands.join(contended, "resource", "inner"), ["resource"], [F.col("arrival").asc()],
+                         purpose="allocation_lines")
+    involved = lines.select("cart_id", F.lit(True).alias("involved")).distinct()
     status = materialize(
         carts.join(involved, "cart_id", "left").select(
             "cart_id", "arrival",
@@ -99,41 +83,30 @@ def allocate(demands: DataFrame, capacity: DataFrame, carts: DataFrame, finish_l
         "allocation_status",
     )
     while True:
-        undecided = status.where(F.col("state") == UNDECIDED).count()
-        if undecided == 0:
-            break
-        scored = prefix_sums_in_layout(
+        earliest = status.where(F.col("state") == UNDECIDED).select("arrival").orderBy("arrival").limit(slice_size)
+        last = earliest.agg(F.max("arrival")).first()[0]
+        if last is None:
+            return status.select("cart_id", "arrival", (F.col("state") == ACCEPTED).alias("accepted"))
+        scored = materialize(prefix_sums_in_layout(
             lines.join(status.select("cart_id", "state"), "cart_id"),
             keys=["resource"], order=[F.col("arrival").asc()],
             values={
                 "floor": F.when(F.col("state") == ACCEPTED, F.col("qty")).otherwise(F.lit(0)),
                 "ceiling": F.when(F.col("state") != REJECTED, F.col("qty")).otherwise(F.lit(0)),
             },
-        ).where(F.col("state") == UNDECIDED)
-        if undecided <= finish_limit:
-            final = _finish_sequentially(scored)
-            status = materialize(
-                status.join(final, "cart_id", "left").select(
-                    "cart_id", "arrival", F.coalesce(F.col("final_state"), F.col("state")).alias("state")
-                ),
-                "allocation_status",
-            )
-            break
-        decided = scored.groupBy("cart_id").agg(
-            F.min((F.col("qty") <= F.col("capacity") - F.col("ceiling_before")).cast("int")).alias("sure_fit"),
-            F.max((F.col("qty") > F.col("capacity") - F.col("floor_before")).cast("int")).alias("sure_fail"),
-        )
-        status = materialize(
-            status.join(decided, "cart_id", "left").select(
-                "cart_id", "arrival",
-                F.when(F.col("state") != UNDECIDED, F.col("state"))
-                .when(F.col("sure_fit") == 1, F.lit(ACCEPTED))
-                .when(F.col("sure_fail") == 1, F.lit(REJECTED))
-                .otherwise(F.lit(UNDECIDED)).alias("state"),
-            ),
+        ).where(F.col("state") == UNDECIDED), "allocation_scores")
+        settled = _settled_in_order(scored.where(F.col("arrival") <= last))
+        fits = F.col("qty") <= F.col("capacity") - F.col("ceiling_before")
+        fails = F.col("qty") > F.col("capacity") - F.col("floor_before")
+        judged = scored.where(F.col("arrival") > last).groupBy("cart_id").agg(
+            F.when(F.every(fits), ACCEPTED).when(F.some(fails), REJECTED).otherwise(UNDECIDED).alias("final_state"))
+        following = materialize(
+            status.join(settled.unionByName(judged), "cart_id", "left").select(
+                "cart_id", "arrival", F.coalesce("final_state", "state").alias("state")),
             "allocation_status",
         )
-    return status.select("cart_id", "arrival", (F.col("state") == ACCEPTED).alias("accepted"))
+        discard(scored, status)
+        status = following
 
 
 def stock_candidates(carts: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -2,17 +2,15 @@
 admin screens' catalog text clean-up.
 
 Products and categories are dimension-sized; joins between them are left to Spark's
-size-checked broadcast choice. Paging numbers the matching rows with a distributed
-numbering, so a deep page never funnels the whole candidate set through one task.
+size-checked broadcast choice. A page is a distributed top-k of the matching rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.columns import blank_to_null, contains_ignoring_case, equals_ignoring_case, trim_space, trim_sql
-from storelens.functions.numbering import number_rows
 
 DEFAULT_PAGE_SIZE = 12
 MAX_PAGE_SIZE = 48
@@ -64,14 +62,16 @@ def catalog_search(products: DataFrame, categories: DataFrame, search: str | Non
     if in_stock_only:
         rows = rows.where(F.col("stock_quantity") > 0)
     size = min(max(int(page_size), 1), MAX_PAGE_SIZE)
-    numbered = number_rows(rows, catalog_order(sort), name="position", total="total")
-    pages = F.greatest(F.lit(1), F.ceil(F.col("total") / F.lit(size))).cast("int")
-    clamped = F.least(F.greatest(F.lit(int(page)), F.lit(1)), pages)
-    first = (clamped - 1) * size + 1
-    return numbered.where(F.col("position").between(first, clamped * size)).select(
+    total = rows.count()
+    pages = max(1, -(-total // size))
+    page = min(max(int(page), 1), pages)
+    # Spark keeps only the rows up to the page's end; the window numbers no more than those.
+    shown = rows.orderBy(*catalog_order(sort)).limit(page * size)
+    numbered = shown.withColumn("position", F.row_number().over(Window.orderBy(*catalog_order(sort))))
+    return numbered.where(F.col("position") > (page - 1) * size).select(
         "position", "product_id", "name", "slug", "category", "price", "stock_quantity", "image_path",
-        "short_description", "is_featured", F.col("total").cast("bigint").alias("total"),
-        clamped.cast("int").alias("page"), pages.alias("pages"),
+        "short_description", "is_featured", F.lit(total).cast("bigint").alias("total"),
+        F.lit(page).alias("page"), F.lit(pages).alias("pages"),
     )
 
 

@@ -270,7 +270,7 @@ def enforce_usage_limits(orders: DataFrame, discount_codes: DataFrame) -> DataFr
     )
     numbered = number_rows(red, [F.col("created_at").asc(), F.col("order_id").asc()], name="use_number", keys=["code_id"])
     return numbered.select(
-        "order_id", "code_id", "created_at", "use_number", "usage_limit",
+        "order_id", "code_id", "created_at", F.col("use_number").cast("int").alias("use_number"), "usage_limit",
         (F.col("usage_limit").isNull() | (F.col("use_number") <= F.col("usage_limit"))).alias("within_limit"),
     )
 

@@ -101,6 +101,6 @@ def test_rounds_and_direct_pass_agree(spark, root):
     demands = demand.select("cart_id", "arrival", A._product_resource(A.F.col("product_id")).alias("resource"), "qty")
     capacity = products.select(A._product_resource(A.F.col("product_id")).alias("resource"),
                                A.F.col("stock_quantity").cast("bigint").alias("capacity"))
-    rounds = {r.cart_id: r.accepted for r in A.allocate(demands, capacity, numbered, finish_limit=1).collect()}
+    rounds = {r.cart_id: r.accepted for r in A.allocate(demands, capacity, numbered, slice_size=1).collect()}
     direct = {r.cart_id: r.accepted for r in A.allocate(demands, capacity, numbered).collect()}
     assert rounds == direct

@@ -16,7 +16,7 @@ def _skewed(spark, n=3000):
 def test_keyed_numbering_spans_partitions(spark):
     df = _skewed(spark)
     order = [F.col("t").asc(), F.col("id").asc()]
-    got = number_rows(df, order, name="seq", keys=["k"], partitions=8, small_group=0)
+    got = number_rows(df, order, name="seq", keys=["k"], partitions=8)
     w = Window.partitionBy("k").orderBy("t", "id")
     expected = df.withColumn("seq", F.row_number().over(w))
     assert sorted(got.select("id", "seq").collect()) == sorted(expected.select("id", "seq").collect())
@@ -24,8 +24,7 @@ def test_keyed_numbering_spans_partitions(spark):
 
 def test_global_numbering_and_total(spark):
     df = _skewed(spark)
-    got = number_rows(df, [F.col("v").desc(), F.col("id").asc()], name="pos", partitions=8, total="total",
-                      small_group=0)
+    got = number_rows(df, [F.col("v").desc(), F.col("id").asc()], name="pos", partitions=8, total="total")
     rows = got.orderBy("pos").collect()
     assert [r.pos for r in rows] == list(range(1, len(rows) + 1))
     assert {r.total for r in rows} == {len(rows)}
@@ -48,12 +47,9 @@ def test_ranked_top(spark):
     assert [(r["rank"], r.id) for r in got] == [(i + 1, r.id) for i, r in enumerate(ordered)]
 
 
-def test_small_groups_take_the_window_path(spark):
+def test_group_totals_and_large_numbers(spark):
     df = _skewed(spark, 500)
-    order = [F.col("t").asc(), F.col("id").asc()]
-    a = number_rows(df, order, name="seq", keys=["k"])
-    b = number_rows(df, order, name="seq", keys=["k"], small_group=0)
-    assert sorted(a.select("id", "seq").collect()) == sorted(b.select("id", "seq").collect())
-    c = number_rows(df, order, name="pos", total="total")
-    d = number_rows(df, order, name="pos", total="total", small_group=0)
-    assert sorted(c.select("id", "pos", "total").collect()) == sorted(d.select("id", "pos", "total").collect())
+    got = number_rows(df, [F.col("t").asc(), F.col("id").asc()], name="seq", keys=["k"], total="size")
+    assert dict(got.dtypes)["seq"] == "bigint"
+    sizes = {r.k: r["count"] for r in df.groupBy("k").count().collect()}
+    assert all(r["size"] == sizes[r.k] for r in got.collect())
