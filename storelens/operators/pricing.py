@@ -288,19 +288,24 @@ FROM r
 """
 
 
-def discount_amounts_seed_rule(orders: DataFrame, discount_codes: DataFrame) -> DataFrame:
-    """The set-based discount rule per redemption: percentage rounded half away from zero,
-    then capped by the maximum; fixed amounts capped by the subtotal only."""
-    red = redemptions(
-        orders.select("order_id", "subtotal", "discount_total", "discount_code"),
-        discount_codes.select("code_id", "normalized_code", "discount_kind_id", "value", "maximum_discount"),
-    )
+def rule_discount() -> Column:
+    """The set-based discount of ``subtotal`` under a code's columns: a percentage rounded half
+    away from zero, then capped by the maximum; a fixed amount capped by the subtotal only."""
     pct = round_half_up(F.col("subtotal") * F.col("value") / 100, 2)
     pct = F.when(F.col("maximum_discount").isNotNull() & (F.col("maximum_discount") < pct),
                  F.col("maximum_discount")).otherwise(pct)
     fixed = F.when(F.col("value") > F.col("subtotal"), F.col("subtotal")).otherwise(F.col("value"))
-    rule = money(F.when(F.col("discount_kind_id") == codes.DISCOUNT_PERCENTAGE, pct)
+    return money(F.when(F.col("discount_kind_id") == codes.DISCOUNT_PERCENTAGE, pct)
                  .when(F.col("discount_kind_id") == codes.DISCOUNT_FIXED, fixed))
+
+
+def discount_amounts_seed_rule(orders: DataFrame, discount_codes: DataFrame) -> DataFrame:
+    """The set-based discount rule per redemption, compared with the stored discount."""
+    red = redemptions(
+        orders.select("order_id", "subtotal", "discount_total", "discount_code"),
+        discount_codes.select("code_id", "normalized_code", "discount_kind_id", "value", "maximum_discount"),
+    )
+    rule = rule_discount()
     return red.select(
         "order_id", "code_id", "subtotal", "discount_total", rule.alias("rule_discount"),
         F.coalesce(rule == F.col("discount_total"), F.lit(False)).alias("matches"),

@@ -592,19 +592,8 @@ def _text(col: Column) -> Column:
     return F.coalesce(col.cast("string"), F.lit(""))
 
 
-def customer_payment_methods(methods: DataFrame, shoppers: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Stored methods as shoppers see them: masked display line, expiry against ``as_of``,
-    active flag and billing city/region (address looked up by id among all addresses)."""
-    owners = shoppers.select(F.col("shopper_id"), "email")
-    known = methods.where(F.col("method_type_id").between(1, 5)).join(owners, "shopper_id", "inner")
-    addresses = (
-        shoppers.select("shopper_id", F.explode("addresses").alias("a"))
-        .select(F.col("a.address_id").alias("billing_address_id"), "shopper_id",
-                F.col("a.city").alias("city"), F.col("a.region").alias("region"))
-        .groupBy("billing_address_id")
-        .agg(F.min_by(F.struct("city", "region"), "shopper_id").alias("addr"))
-    )
-    joined = left_join_skipping_nulls(known, addresses, "billing_address_id")
+def method_display_name() -> Column:
+    """A stored payment method as one masked line; null for an unknown method type."""
     t = F.col("method_type_id")
     type_name = codes.name_of(codes.METHOD_TYPE, t)
     brand = codes.name_of(codes.CARD_BRAND, F.col("card.card_brand_id"))
@@ -618,12 +607,27 @@ def customer_payment_methods(methods: DataFrame, shoppers: DataFrame, as_of: dt.
         _text(F.col("bank.bank_name")), F.lit(" "), _text(F.lower(F.col("bank.account_type"))),
         F.lit(" •••• "), _text(F.col("bank.account_last4")),
     )
-    display = F.when(t.isin(*codes.CARD_METHOD_TYPES), card_line).when(t == 2, wallet_line).when(t == 5, bank_line)
+    return F.when(t.isin(*codes.CARD_METHOD_TYPES), card_line).when(t == 2, wallet_line).when(t == 5, bank_line)
+
+
+def customer_payment_methods(methods: DataFrame, shoppers: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Stored methods as shoppers see them: masked display line, expiry against ``as_of``,
+    active flag and billing city/region (address looked up by id among all addresses)."""
+    owners = shoppers.select(F.col("shopper_id"), "email")
+    known = methods.where(F.col("method_type_id").between(1, 5)).join(owners, "shopper_id", "inner")
+    addresses = (
+        shoppers.select("shopper_id", F.explode("addresses").alias("a"))
+        .select(F.col("a.address_id").alias("billing_address_id"), "shopper_id",
+                F.col("a.city").alias("city"), F.col("a.region").alias("region"))
+        .groupBy("billing_address_id")
+        .agg(F.min_by(F.struct("city", "region"), "shopper_id").alias("addr"))
+    )
+    joined = left_join_skipping_nulls(known, addresses, "billing_address_id")
     as_of_month = F.lit(as_of.year * 12 + as_of.month - 1)
     card_month = F.col("card.exp_year").cast("int") * 12 + F.col("card.exp_month").cast("int") - 1
     expired = F.coalesce(F.col("card").isNotNull() & (card_month < as_of_month), F.lit(False))
     return joined.select(
-        "method_id", "shopper_id", "email", "method_type_id", display.alias("display_name"), "is_default",
+        "method_id", "shopper_id", "email", "method_type_id", method_display_name().alias("display_name"), "is_default",
         expired.alias("is_expired"), F.col("removed_at").isNull().alias("is_active"),
         F.col("addr.city").alias("billing_city"), F.col("addr.region").alias("billing_region"),
         "created_at", "removed_at",
