@@ -8,9 +8,12 @@ checked with semi/anti joins, never by collecting ids.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storelens.functions.columns import trim_space
+from storelens.functions.numbering import number_rows
 from storelens.operators.admin import code_redemptions
 from storelens.operators.pricing import cart_lines, distinct_carts
 
@@ -76,31 +79,64 @@ def apply_category_actions(categories: DataFrame, actions: DataFrame) -> DataFra
 EDIT_FIELDS = ["name", "price", "stock_quantity", "is_active", "is_featured"]
 
 
-def versioned_product_update(products: DataFrame, edits: DataFrame) -> DataFrame:
+# Edits of one product that are folded in one go.
+EDIT_PIECE = 256
+
+
+def _next_version(version: Column, edit: Column) -> Column:
+    """The version after an edit: one higher if the edit has read it."""
+    return F.when(edit["read_version"] == version, version + 1).otherwise(version)
+
+
+def _piece_starts(batches):
+    """The product's version before each piece, from the pieces' tables in order."""
+    product, version = object(), None
+    for batch in batches:
+        starts = []
+        for key, current, reads, ends in zip(*[batch.column(c).to_pylist() for c in ("product_id", "current", "reads", "ends")]):
+            if key != product:
+                product, version = key, current
+            starts.append(version)
+            version = dict(zip(reads, ends)).get(version, version)
+        yield pa.RecordBatch.from_arrays([batch.column("product_id"), batch.column("piece"), pa.array(starts, pa.int64())],
+                                         names=["product_id", "piece", "start"])
+
+
+def versioned_product_update(products: DataFrame, edits: DataFrame, piece_size: int = EDIT_PIECE) -> DataFrame:
     """Optimistic edits: (edit_id, product_id, read_version, name, price, stock_quantity,
     is_active, is_featured, edited_at). Edits of one product are taken by (edited_at,
     edit_id); an edit applies only if its read_version equals the product's version at that
     moment, which then goes up by one; otherwise it is a CONFLICT and the current version is
-    reported. Unknown products give NOT_FOUND."""
-    current = products.select("product_id", F.col("stock_version").alias("v0"))
-    grouped = edits.groupBy("product_id").agg(
-        F.array_sort(F.collect_list(F.struct("edited_at", "edit_id", "read_version"))).alias("es")
-    ).join(current, "product_id", "left")
+    reported. Unknown products give NOT_FOUND.
+
+    A product's edits are cut into pieces. A piece can only change a version that one of its
+    edits has read, so a small table of those versions and where each ends says all that it
+    does. The tables are read in order to find the version before each piece; then the pieces
+    are folded on their own, so the edits of a busy product are spread over many tasks."""
+    order = [F.col("edited_at").asc(), F.col("edit_id").asc()]
+    slim = edits.select(F.col("product_id").cast("bigint"), F.col("edit_id").cast("bigint"), F.col("read_version").cast("bigint"), "edited_at")
+    numbered = number_rows(slim, order, "at", keys=["product_id"])
+    pieces = numbered.groupBy("product_id", F.floor((F.col("at") - 1) / piece_size).alias("piece")).agg(
+        F.array_sort(F.collect_list(F.struct("at", "edit_id", "read_version"))).alias("edits"))
+    reads = F.array_compact(F.array_distinct("edits.read_version"))
+    tables = pieces.select("product_id", "piece", "edits", reads.alias("reads")).select(
+        "product_id", "piece", "reads", F.transform("reads", lambda v: F.aggregate("edits", v, _next_version)).alias("ends"))
+    current = products.select("product_id", F.col("stock_version").cast("bigint").alias("current"))
+    starts = (tables.join(current, "product_id", "left").repartition("product_id").sortWithinPartitions("product_id", "piece")
+              .mapInArrow(_piece_starts, "product_id bigint, piece bigint, start bigint"))
+    known = pieces.join(starts, ["product_id", "piece"])
     out_type = "array<struct<edit_id:bigint,outcome:string,version_after:bigint>>"
-    init = F.struct(F.col("v0").cast("bigint").alias("v"), F.array().cast(out_type).alias("out"))
+    begin = F.struct(F.col("start").alias("v"), F.array().cast(out_type).alias("out"))
 
     def step(acc, e):
         outcome = (F.when(acc["v"].isNull(), F.lit("NOT_FOUND"))
                    .when(e["read_version"] == acc["v"], F.lit("APPLIED")).otherwise(F.lit("CONFLICT")))
-        v = F.when(outcome == "APPLIED", acc["v"] + 1).otherwise(acc["v"])
-        row = F.struct(e["edit_id"].cast("bigint").alias("edit_id"), outcome.alias("outcome"), v.alias("version_after"))
-        return F.struct(v.alias("v"), F.array_append(acc["out"], row).alias("out"))
-
-    folded = grouped.select("product_id", F.aggregate("es", init, step)["out"].alias("out"))
-    return folded.select("product_id", F.explode("out").alias("o")).select(
-        F.col("o.edit_id").alias("edit_id"), "product_id", F.col("o.outcome").alias("outcome"),
-        F.col("o.version_after").alias("version_after"),
-    )
+        after = _next_version(acc["v"], e)
+        row = F.struct(e["edit_id"].alias("edit_id"), outcome.alias("outcome"), after.alias("version_after"))
+        return F.struct(after.alias("v"), F.array_append(acc["out"], row).alias("out"))
+
+    folded = known.select("product_id", F.explode(F.aggregate("edits", begin, step)["out"]).alias("o"))
+    return folded.select("o.edit_id", "product_id", "o.outcome", "o.version_after")
 
 
 def apply_product_edits(products: DataFrame, edits: DataFrame, results: DataFrame) -> DataFrame:
@@ -111,6 +147,8 @@ def apply_product_edits(products: DataFrame, edits: DataFrame, results: DataFram
     )
     joined = products.join(last, "product_id", "left")
     def pick(c):
+        if c == "name":
+            return F.coalesce(trim_space(F.col("e.name")), F.col(c)).alias(c)
         if c in EDIT_FIELDS:
             return F.when(F.col("e").isNotNull(), F.col(f"e.{c}")).otherwise(F.col(c)).cast(products.schema[c].dataType).alias(c)
         if c == "stock_version":

@@ -10,6 +10,7 @@ stacked with ``unionByName`` so each family is a single job.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -62,6 +63,15 @@ class RowRule:
 _SLUG = r"^[a-z0-9-]*$"
 
 
+def refund_rules(field: Callable[[str], Column]) -> dict[str, Column]:
+    """Rules of a refund, whose fields ``field`` gives."""
+    of_return = field("order_return_id").isNotNull()
+    return {
+        "refund_amount": field("amount") > 0,
+        "refund_reason": ((field("reason_id") == 2) & of_return) | ((field("reason_id") != 2) & ~of_return),
+    }
+
+
 def row_rules() -> list[RowRule]:
     """Declared per-row rules: (name, table, predicate that holds, key column)."""
     c = F.col
@@ -98,10 +108,7 @@ def row_rules() -> list[RowRule]:
         RowRule("attempt_decline", "payment_attempts",
                 (c("status_id").isin(2, 3) & c("decline_reason_id").isNotNull())
                 | (c("status_id").isin(1, 4) & c("decline_reason_id").isNull()), "attempt_id"),
-        RowRule("refund_amount", "refunds", c("amount") > 0, "refund_id"),
-        RowRule("refund_reason", "refunds",
-                ((c("reason_id") == 2) & c("order_return_id").isNotNull())
-                | ((c("reason_id") != 2) & c("order_return_id").isNull()), "refund_id"),
+        *[RowRule(name, "refunds", ok, "refund_id") for name, ok in refund_rules(c).items()],
         RowRule("method_default_active", "payment_methods", ~c("is_default") | c("removed_at").isNull(), "method_id"),
         RowRule("cart_owner", "carts",
                 (c("shopper_id").isNull() & c("session_key").isNotNull())
@@ -136,6 +143,60 @@ def dq_row_checks(tables: dict[str, DataFrame]) -> DataFrame:
     return _stack(frames).distinct()
 
 
+# ---------------------------------------------------------------------------------------
+# Payment details and admin forms
+# ---------------------------------------------------------------------------------------
+
+def _broken(rows: DataFrame, table: str, key: Column, rules: dict[str, Column]) -> DataFrame:
+    """One row per rule and row of ``rows`` that breaks it, from one scan; a null passes."""
+    names = F.array_compact(F.array(*[F.when(~F.coalesce(ok, F.lit(True)), F.lit(name)) for name, ok in rules.items()]))
+    return rows.select(F.explode(names).alias("rule"), F.lit(table).alias("table_name"), key.cast("string").alias("row_key"))
+
+
+def dq_payment_details(methods: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Payment methods and refunds that break the declared rules for details, refunds and removals."""
+    c = F.col
+    method_rules = {
+        "card_type": c("card").isNull() | c("method_type_id").isin(*codes.CARD_METHOD_TYPES),
+        "wallet_type": c("wallet").isNull() | (c("method_type_id") == 2),
+        "bank_type": c("bank").isNull() | (c("method_type_id") == 5),
+        "card_last4": c("card.last4").rlike(r"^[0-9]{4}\z"),
+        "bank_last4": c("bank.account_last4").rlike(r"^[0-9]{4}\z"),
+        "card_exp_month": c("card.exp_month").between(1, 12),
+        "card_exp_year": c("card.exp_year").between(2000, 2100),
+        "wallet_masked": c("wallet.account_email_masked").rlike(r"(?s)\*.*@"),
+        "bank_account_type": F.upper("bank.account_type").isin("CHECKING", "SAVINGS"),
+        "method_removed": c("removed_at") >= c("created_at"),
+    }
+    refunds = attempts.select("attempt_id", "status_id", F.posexplode("refunds").alias("at", "r"))
+    refund_rules = {
+        "refund_captured": c("status_id") == codes.ATTEMPT_CAPTURED,
+        "refund_completed": c("r.completed_at") >= c("r.requested_at"),
+    }
+    return _broken(methods, "payment_methods", c("method_id"), method_rules).unionByName(
+        _broken(refunds, "payment_attempts", _key_text("attempt_id", c("at") + 1), refund_rules)).distinct()
+
+
+_FORM_SLUG = r"^[a-z0-9]+(-[a-z0-9]+)*\z"
+
+
+def dq_admin_forms(products: DataFrame, categories: DataFrame, discount_codes: DataFrame) -> DataFrame:
+    """Catalog and discount rows that the admin forms would refuse to save again unchanged."""
+    c = F.col
+    amount = lambda name, least: c(name).between(F.lit(least).cast("decimal(18,2)"), F.lit("999999.99").cast("decimal(18,2)"))
+    return _stack([
+        _broken(products, "products", c("product_id"), {
+            "product_slug_form": c("slug").rlike(_FORM_SLUG), "product_name_blank": c("name").isNull() | ~is_blank(c("name")),
+            "product_sku_blank": c("sku").isNull() | ~is_blank(c("sku"))}),
+        _broken(categories, "categories", c("category_id"), {
+            "category_slug_form": c("slug").rlike(_FORM_SLUG), "category_name_blank": c("name").isNull() | ~is_blank(c("name"))}),
+        _broken(discount_codes, "discount_codes", c("code_id"), {
+            "code_characters": c("code").rlike(r"^[A-Za-z0-9_-]+\z"), "code_length": F.length("code") <= 64,
+            "code_value_range": amount("value", "0.01"), "code_maximum_range": amount("maximum_discount", "0.01"),
+            "code_minimum_range": amount("minimum_subtotal", "0"), "code_usage_limit": c("usage_limit") >= 1}),
+    ]).distinct()
+
+
 # ---------------------------------------------------------------------------------------
 # Unique keys
 # ---------------------------------------------------------------------------------------
@@ -183,23 +244,26 @@ def dq_unique_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Values of unique keys found on more than one distinct row, with their count.
 
     Each table is scanned once, emitting one (rule, value) pair per key that applies to the
-    row; one aggregation counts all pairs, partially per partition first, so a value
-    repeated on a third of the rows is still counted where it lies."""
+    row, with a hash of the whole row: exact repeats count once, while two different rows
+    under one id are both counted. Pairs are reduced before each shuffle, so a value repeated
+    on a third of the rows is still counted where it lies."""
     by_table: dict[str, list[UniqueKey]] = {}
     for key in unique_keys():
         by_table.setdefault(key.table, []).append(key)
     frames = []
     for table, keys in by_table.items():
+        rows = tables["payment_attempts" if table == "refunds" else table]
+        rows = rows.withColumn("__row", F.xxhash64(*rows.columns))
+        if table == "refunds":
+            rows = rows.select("__row", F.posexplode("refunds").alias("at", "r")).select(F.xxhash64("__row", "at").alias("__row"), "r.*")
         pairs = []
         for key in keys:
             parts = [F.col(p) if isinstance(p, str) else p for p in key.parts]
             pair = F.struct(F.lit(key.name).alias("rule"), _key_text(*parts).alias("key_value"))
             pairs.append(pair if key.where is None else F.when(F.coalesce(key.where, F.lit(False)), pair))
-        frames.append(
-            _rule_source(tables, table).select(F.explode(F.array_compact(F.array(*pairs))).alias("k")).select("k.*")
-        )
+        frames.append(rows.select("__row", F.explode(F.array_compact(F.array(*pairs))).alias("k")).select("k.*", "__row"))
     return (
-        _stack(frames).groupBy("rule", "key_value").agg(F.count(F.lit(1)).alias("occurrences"))
+        _stack(frames).groupBy("rule", "key_value").agg(F.count_distinct("__row").alias("occurrences"))
         .where(F.col("occurrences") > 1)
     )
 

@@ -94,9 +94,14 @@ def order_summary(orders: DataFrame, lines: DataFrame, attempts: DataFrame, shop
         .join(pay, "order_id", "left")
         .join(shopper_names_by_order(known, shoppers), "order_id", "left")
     )
+    return joined.select(*summary_columns())
+
+
+def summary_columns() -> list:
+    """The summary of an order from its row, its name, and its line and payment figures."""
     captured = money(F.coalesce(F.col("captured"), F.lit(0)))
     refunded = money(F.coalesce(F.col("refunded"), F.lit(0)))
-    return joined.select(
+    return [
         "order_id", "order_number", "created_at", "customer_id", "customer_name", "contact_email",
         F.col("customer_id").isNull().alias("is_guest"),
         codes.order_status_name(F.col("order_status_id")).alias("order_status"),
@@ -110,7 +115,7 @@ def order_summary(orders: DataFrame, lines: DataFrame, attempts: DataFrame, shop
         refunded.alias("refunded_amount"),
         money(captured - refunded).alias("net_revenue"),
         "ship_city", "ship_region", "ship_country_code",
-    )
+    ]
 
 
 ORDER_SUMMARY_SQL = """

@@ -1,7 +1,7 @@
 """Load the raw store extracts into clean tables.
 
 Each table is read with its declared schema (a file whose schema differs fails the job),
-exact repeats are dropped (copies share the key column), rows breaking a declared row rule
+exact repeats are dropped, rows breaking a declared row rule
 or missing their key are written with the rule names to a quarantine table, and the rest
 are written as the clean table. Fact tables are partitioned by the UTC month of their main
 time so later jobs prune by date; order lines take the month of their order. Every output
@@ -11,13 +11,13 @@ is overwritten at a fixed path, so a rerun after a stop writes the same tables.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions.columns import utc_month
-from storelens.operators.quality import refund_rows, row_rules
+from storelens.operators.quality import refund_rules, row_rules
 from storelens.session import output_root, write_table
-from storelens.sources.tables import KEY_COLUMN, REPEATING_TABLES, STORE_TABLES, Store, schema_mismatches
+from storelens.sources.tables import KEY_COLUMN, STORE_TABLES, Store, schema_mismatches
 
 # Main time column of each fact table (partitioned by its UTC month).
 MAIN_TIME = {
@@ -36,14 +36,12 @@ def flag_rows(df: DataFrame, table: str) -> DataFrame:
     key = KEY_COLUMN[table]
     checks = [F.when(F.col(key).isNull(), F.lit("missing_key"))]
     checks += [F.when(~F.coalesce(r.ok, F.lit(True)), F.lit(r.name)) for r in row_rules() if r.table == table]
-    flagged = df.withColumn("rules", F.array_compact(F.array(*checks)))
-    if table != "payment_attempts":
-        return flagged
-    failing = [F.when(~F.coalesce(r.ok, F.lit(True)), F.lit(r.name)) for r in row_rules() if r.table == "refunds"]
-    broken = refund_rows(df).select("attempt_id", F.explode(F.array_compact(F.array(*failing))).alias("rule")).groupBy(
-        "attempt_id").agg(F.collect_set("rule").alias("refund_rules"))
-    return flagged.join(broken, "attempt_id", "left").withColumn(
-        "rules", F.concat("rules", F.coalesce("refund_rules", F.array().cast("array<string>")))).select(flagged.columns)
+    if table == "payment_attempts":
+        def broken_by_a_refund(rule: str) -> Column:
+            return F.exists("refunds", lambda r: ~F.coalesce(refund_rules(r.getField)[rule], F.lit(True)))
+
+        checks += [F.when(broken_by_a_refund(rule), F.lit(rule)) for rule in refund_rules(F.col)]
+    return df.withColumn("rules", F.array_compact(F.array(*checks)))
 
 
 def ingest_raw_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -56,8 +54,7 @@ def ingest_raw_tables(spark: SparkSession, root: str, out: str | None = None) ->
     stats = []
     for name in STORE_TABLES:
         raw = store.table(name)
-        distinct = raw.dropDuplicates([KEY_COLUMN[name]]) if name in REPEATING_TABLES else raw
-        flagged = flag_rows(distinct, name)
+        flagged = flag_rows(raw.distinct(), name)
         if name in MAIN_TIME:
             flagged = flagged.withColumn("month", utc_month(F.col(MAIN_TIME[name])))
         elif name == "order_lines":

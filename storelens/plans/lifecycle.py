@@ -47,8 +47,8 @@ def apply_status_changes(spark: SparkSession, root: str, out: str | None = None,
     one appended audit row per applied request, and processed_requests (request id and
     result). Results are a pure function of the inputs and every table is overwritten at a
     fixed path, so a rerun after a stop rewrites identical tables. A run over orders that an
-    earlier run has written gets that run's ``processed`` requests, which are passed over, so
-    no request applies twice.
+    earlier run has written gets that run's ``processed`` requests (kept elsewhere than ``out``),
+    which are passed over and written on, so no request applies twice, however many runs follow.
     """
     s = Store(spark, root)
     requests = s.status_requests
@@ -62,5 +62,8 @@ def apply_status_changes(spark: SparkSession, root: str, out: str | None = None,
     write_table(L.merge_status(s.shop_orders, final, "order_status_id", "final_status"), f"{target}/shop_orders")
     write_table(L.append_history(s.status_history, L.applied_history_rows(requests, results)),
                 f"{target}/status_history")
-    write_table(results.select("request_id", "order_id", "result"), f"{target}/processed_requests")
+    done = results.select("request_id", "order_id", "result")
+    if processed is not None:
+        done = processed.select(*done.columns).unionByName(done)
+    write_table(done, f"{target}/processed_requests")
     return results

@@ -91,3 +91,13 @@ def volume_and_ratio_checks(spark: SparkSession, root: str) -> DataFrame:
 
 def check_required_checkout_fields(spark: SparkSession, root: str) -> DataFrame:
     return Q.check_required_checkout_fields(Store(spark, root).shop_orders)
+
+
+def dq_payment_details(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    return Q.dq_payment_details(s.payment_methods, s.payment_attempts)
+
+
+def dq_admin_forms(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    return Q.dq_admin_forms(s.products, s.categories, s.discount_codes)

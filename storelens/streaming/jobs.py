@@ -8,8 +8,7 @@ so a rerun over the same source resumes instead of starting over.
 
 Sinks: append-only results use the file sink (exactly-once through its commit log).
 Results that change (running counts, per-order figures) are upserted with ``foreachBatch``
-into a versioned table: batch ``b`` writes the merged table as version ``b``, replacing
-that version if the batch is replayed, and readers take the highest version.
+into a bucketed table, which rewrites only the buckets that a batch touches.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from __future__ import annotations
 import hashlib
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -25,9 +24,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from storelens.functions import codes
 from storelens.functions.columns import money, utc_date
 from storelens.operators.pricing import checkout_key
-from storelens.operators.reports import succeeded_refund_total
-from storelens.session import output_root
-from storelens.sources.tables import DDL
+from storelens.operators.reports import succeeded_refund_total, summary_columns
+from storelens.session import output_root, write_table
+from storelens.sources.bucketed import BucketedTable
+from storelens.sources.tables import DDL, Store
 
 
 # ---------------------------------------------------------------------------------------
@@ -50,8 +50,8 @@ def table_stream(spark: SparkSession, name: str, path: str, max_files_per_trigge
 # Version of each stream's logic and state layout. A checkpoint only resumes the same
 # logic, so a change to a stream's operators gets a new version and a fresh location.
 STREAM_VERSIONS = {
-    "dedupe_checkouts": 2, "daily_sales": 1, "decline_counts": 1, "status_changes": 1,
-    "order_summary_upsert": 1,
+    "dedupe_checkouts": 2, "daily_sales": 2, "decline_counts": 2, "status_changes": 1,
+    "order_summary_upsert": 2, "abandoned_carts": 1,
 }
 
 
@@ -67,29 +67,13 @@ def run_available(writer) -> None:
     query.awaitTermination()
 
 
-def latest_version(spark: SparkSession, path: str, below: int | None = None) -> DataFrame | None:
-    """Highest version of a versioned table (optionally below a batch id), or None where no
-    version has been written. Any other failure to read stops the caller."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
-        return None
-    all_versions = spark.read.parquet(path)
-    if below is not None:
-        all_versions = all_versions.where(F.col("version") < below)
-    top = all_versions.agg(F.max("version")).scalar()
-    return all_versions.where(F.col("version") == top).drop("version")
-
-
-def upsert_batch(batch: DataFrame, batch_id: int, path: str, keys: list[str]) -> None:
-    """Merge a micro-batch of changed rows into the versioned table at ``path`` by ``keys``
-    (null-safe), writing the result as version ``batch_id``."""
-    spark = batch.sparkSession
-    previous = latest_version(spark, path, below=batch_id)
-    merged = batch
-    if previous is not None:
-        cond = [previous[k].eqNullSafe(batch[k]) for k in keys]
-        merged = previous.join(batch, cond, "left_anti").unionByName(batch.select(*previous.columns))
-    merged.write.mode("overwrite").parquet(f"{path}/version={batch_id}")
+def upserted(stream: DataFrame, where: str, keys: list[str], buckets: int) -> DataFrame:
+    """Merge what a stream changes into a table at ``where``, batch by batch, and return the table.
+    A batch that is replayed after a stop is applied once."""
+    table = BucketedTable(stream.sparkSession, f"{where}/sink", stream.schema, keys, buckets)
+    run_available(stream.writeStream.outputMode("update").option("checkpointLocation", f"{where}/checkpoint")
+                  .foreachBatch(table.upsert))
+    return table.read()
 
 
 # ---------------------------------------------------------------------------------------
@@ -145,9 +129,7 @@ def stream_daily_sales(spark: SparkSession, root: str, path: str | None = None,
     src = path or source_path(root, "shop_orders")
     where = job_location(spark, "daily_sales", src)
     out = daily_sales_stream(table_stream(spark, "shop_orders", src, max_files_per_trigger))
-    run_available(out.writeStream.outputMode("update").option("checkpointLocation", f"{where}/checkpoint")
-                  .foreachBatch(lambda df, b: upsert_batch(df, b, f"{where}/sink", ["sales_date"])))
-    return latest_version(spark, f"{where}/sink")
+    return upserted(out, where, ["sales_date"], buckets=4)
 
 
 DAILY_SALES_BATCH_SQL = """
@@ -180,9 +162,7 @@ def stream_decline_counts(spark: SparkSession, root: str, path: str | None = Non
     src = path or source_path(root, "payment_attempts")
     where = job_location(spark, "decline_counts", src)
     out = decline_counts_stream(table_stream(spark, "payment_attempts", src, max_files_per_trigger))
-    run_available(out.writeStream.outputMode("update").option("checkpointLocation", f"{where}/checkpoint")
-                  .foreachBatch(lambda df, b: upsert_batch(df, b, f"{where}/sink", ["decline_reason_id"])))
-    return latest_version(spark, f"{where}/sink")
+    return upserted(out, where, ["decline_reason_id"], buckets=1)
 
 
 DECLINE_COUNTS_BATCH_SQL = """
@@ -278,60 +258,77 @@ def stream_status_changes(spark: SparkSession, root: str, path: str | None = Non
 # Order summary kept current
 # ---------------------------------------------------------------------------------------
 
-_CHANGE_SCHEMA = ["order_id", "order_seen", "order_known", "line_n", "qty", "attempt_n", "captured", "failed_n",
-                  "refunded"]
-
-
 def order_summary_changes(orders: DataFrame, lines: DataFrame, attempts: DataFrame) -> DataFrame:
-    """Per order, running figures from the three streams: whether the order row arrived (and
-    has known statuses), line and unit counts, captured, attempts, failed, refunded."""
-    none_l = F.lit(None).cast("bigint")
-    none_m = F.lit(None).cast("decimal(18,2)")
-    o = orders.select(
-        "order_id", F.lit(1).alias("order_seen"),
-        (F.col("order_status_id").between(0, 4) & F.col("payment_status_id").between(0, 4)).cast("int").alias("order_known"),
-        none_l.alias("line_n"), none_l.alias("qty"), none_l.alias("attempt_n"), none_m.alias("captured"),
-        none_l.alias("failed_n"), none_m.alias("refunded"),
-    )
-    li = lines.select(
-        "order_id", F.lit(0).alias("order_seen"), F.lit(0).alias("order_known"), F.lit(1).cast("bigint").alias("line_n"),
-        F.col("quantity").cast("bigint").alias("qty"), none_l.alias("attempt_n"), none_m.alias("captured"),
-        none_l.alias("failed_n"), none_m.alias("refunded"),
-    )
-    at = attempts.dropDuplicates(["attempt_id"]).select(
-        "order_id", F.lit(0).alias("order_seen"), F.lit(0).alias("order_known"), none_l.alias("line_n"),
-        none_l.alias("qty"), F.lit(1).cast("bigint").alias("attempt_n"),
-        F.when(F.col("status_id") == codes.ATTEMPT_CAPTURED, F.col("amount")).alias("captured"),
-        F.col("status_id").isin(*codes.ATTEMPT_FAILURES).cast("bigint").alias("failed_n"),
-        succeeded_refund_total(F.col("refunds")).alias("refunded"),
-    )
-    return o.unionByName(li).unionByName(at).groupBy("order_id").agg(
-        F.max("order_seen").alias("order_seen"), F.max("order_known").alias("order_known"),
-        F.sum("line_n").alias("line_n"), F.sum("qty").alias("qty"), F.sum("attempt_n").alias("attempt_n"),
-        F.sum("captured").alias("captured"), F.sum("failed_n").alias("failed_n"), F.sum("refunded").alias("refunded"),
-    )
-
-
-def summary_from_changes(changes: DataFrame) -> DataFrame:
-    """The order-summary money columns from running figures, for orders that arrived."""
-    captured = money(F.coalesce(F.col("captured"), F.lit(0)))
-    refunded = money(F.coalesce(F.col("refunded"), F.lit(0)))
-    return changes.where((F.col("order_seen") == 1) & (F.col("order_known") == 1)).select(
-        "order_id", F.coalesce(F.col("line_n"), F.lit(0)).cast("bigint").alias("line_count"),
-        F.col("qty").cast("bigint").alias("unit_count"), captured.alias("captured_amount"),
-        F.coalesce(F.col("attempt_n"), F.lit(0)).cast("bigint").alias("payment_attempts"),
-        F.coalesce(F.col("failed_n"), F.lit(0)).cast("bigint").alias("failed_payment_attempts"),
-        refunded.alias("refunded_amount"), money(captured - refunded).alias("net_revenue"),
-    )
+    """Per order, what the three streams have brought so far: the order row (null before it
+    arrives), line and unit counts, and captured, attempted, failed and refunded payments."""
+    figures = {"line_count": "bigint", "unit_count": "bigint", "attempt_count": "bigint", "captured": "decimal(18,2)",
+               "failed_count": "bigint", "refunded": "decimal(18,2)"}
+    order_row = F.struct(*[F.col(c) for c in orders.columns])
+
+    def brought(rows: DataFrame, row: Column | None = None, **values: Column) -> DataFrame:
+        filled = [values.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in figures.items()]
+        row = F.lit(None).cast(T.StructType(orders.schema.fields)) if row is None else row
+        return rows.select("order_id", row.alias("row"), *filled)
+
+    arrived = brought(orders, order_row).unionByName(
+        brought(lines, line_count=F.lit(1), unit_count=F.col("quantity"))).unionByName(
+        brought(attempts.dropDuplicates(["attempt_id"]), attempt_count=F.lit(1),
+                captured=F.when(F.col("status_id") == codes.ATTEMPT_CAPTURED, F.col("amount")),
+                failed_count=F.col("status_id").isin(*codes.ATTEMPT_FAILURES).cast("int"),
+                refunded=succeeded_refund_total(F.col("refunds"))))
+    return arrived.groupBy("order_id").agg(F.max("row").alias("row"), *[F.sum(name).cast(kind).alias(name) for name, kind in figures.items()])
 
 
 def stream_order_summary_upsert(spark: SparkSession, root: str, paths: dict[str, str] | None = None,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Merge changed orders into the summary table by order id per micro-batch."""
+    """Keep the order summary as a table: each micro-batch rewrites the summaries of the orders it
+    changes. An order enters once its own row has arrived, with all that came before it."""
     paths = paths or {n: source_path(root, n) for n in ("shop_orders", "order_lines", "payment_attempts")}
-    where = job_location(spark, "order_summary_upsert", *[paths[k] for k in sorted(paths)])
+    where = job_location(spark, "order_summary_upsert", root, *[paths[k] for k in sorted(paths)])
     streams = {n: table_stream(spark, n, p, max_files_per_trigger) for n, p in paths.items()}
     changes = order_summary_changes(streams["shop_orders"], streams["order_lines"], streams["payment_attempts"])
-    run_available(changes.writeStream.outputMode("update").option("checkpointLocation", f"{where}/checkpoint")
-                  .foreachBatch(lambda df, b: upsert_batch(df, b, f"{where}/state", ["order_id"])))
-    return summary_from_changes(latest_version(spark, f"{where}/state"))
+    shoppers = Store(spark, root).shoppers
+    known = changes.where("row.order_status_id BETWEEN 0 AND 4 AND row.payment_status_id BETWEEN 0 AND 4")
+    ready = known.select("row.*", *[c for c in changes.columns if c not in ("order_id", "row")])
+    names = shoppers.select(F.col("shopper_id").alias("customer_id"), F.col("display_name").alias("customer_name"))
+    return upserted(ready.join(names, "customer_id", "left").select(*summary_columns()), where, ["order_id"], buckets=16)
+
+
+# ---------------------------------------------------------------------------------------
+# Abandoned carts
+# ---------------------------------------------------------------------------------------
+
+def cart_touches(carts: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per cart, its last touch by either stream and, once its row has arrived, its state."""
+    seen = carts.select("cart_id", F.col("updated_at").alias("touched_at"), F.lit(True).alias("known"),
+                        F.col("checkout_token").isNotNull().alias("submitted"), F.col("shopper_id").isNotNull().alias("owned"))
+    asked = updates.select("cart_id", F.col("requested_at").alias("touched_at"), *[F.lit(False).alias(c) for c in ("known", "submitted", "owned")])
+    return seen.unionByName(asked).groupBy("cart_id").agg(
+        F.max("touched_at").alias("last_touched_at"), *[F.max(c).alias(c) for c in ("known", "submitted", "owned")])
+
+
+def stream_abandoned_carts(spark: SparkSession, root: str, days: int = 30, paths: dict[str, str] | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Carts never submitted and not touched in the last ``days`` days, from carts and quantity
+    updates that arrive in any order.
+
+    The newest time seen in either stream is the clock. Each cart's last touch is kept for good, so
+    neither late rows nor an update that comes before its cart are lost. When the arrived rows are
+    worked off, the reported carts are written anew: the clock may have left behind carts that no
+    new row names, and a cart touched again drops out."""
+    paths = paths or {n: source_path(root, n) for n in ("carts", "cart_updates")}
+    where = job_location(spark, "abandoned_carts", *[paths[k] for k in sorted(paths)])
+    streams = {n: table_stream(spark, n, p, max_files_per_trigger) for n, p in paths.items()}
+    touches = upserted(cart_touches(streams["carts"], streams["cart_updates"]), where, ["cart_id"], buckets=16)
+    clock = touches.agg(F.max("last_touched_at")).scalar()
+    late = touches.where(F.col("known") & ~F.col("submitted") & (F.col("last_touched_at") < clock - F.make_dt_interval(F.lit(days))))
+    reported = late.select("cart_id", F.when(F.col("owned"), "OWNED").otherwise("GUEST").alias("owner_kind"), "last_touched_at")
+    return spark.read.schema(reported.schema).parquet(write_table(reported, f"{where}/reported-{days}-days"))
+
+
+ABANDONED_CARTS_SQL = """
+WITH t AS (SELECT cart_id, updated_at AS touched FROM carts UNION ALL SELECT cart_id, requested_at FROM cart_updates)
+SELECT c.cart_id, CASE WHEN c.shopper_id IS NOT NULL THEN 'OWNED' ELSE 'GUEST' END AS owner_kind, MAX(t.touched) AS last_touched_at
+FROM (SELECT DISTINCT ON (cart_id) * FROM carts) c JOIN t ON t.cart_id = c.cart_id WHERE c.checkout_token IS NULL
+GROUP BY ALL HAVING MAX(t.touched) < (SELECT MAX(touched) FROM t) - INTERVAL 30 DAY
+"""

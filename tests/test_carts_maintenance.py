@@ -2,6 +2,7 @@
 jobs on small made-up tables and whole-table requests."""
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -143,8 +144,8 @@ def test_set_cart_lines_rules(spark):
     carts = spark.createDataFrame([("c", "u", None, None, None, T0, None, None, None, [(1, 2), (2, 1), (3, 1)])],
                                   DDL["carts"])
     updates = spark.createDataFrame(
-        [("c", 1, 1, 0), ("c", 2, 1, 3), ("c", 3, 2, 5), ("c", 4, 3, 9), ("c", 5, 9, 1)],
-        "cart_id string, request_id bigint, product_id bigint, quantity int")
+        [("c", 1, 1, 0, T0), ("c", 2, 1, 3, T0), ("c", 3, 2, 5, T0), ("c", 4, 3, 9, T0), ("c", 5, 9, 1, T0)],
+        "cart_id string, request_id bigint, product_id bigint, quantity int, requested_at timestamp")
     got = {r.request_id: (r.outcome, r.quantity_after) for r in C.set_cart_lines(carts, products, updates).collect()}
     assert got == {1: ("REMOVED", None), 2: ("REJECTED_MISSING_LINE", None), 3: ("REJECTED_UNAVAILABLE", 1),
                    4: ("SET", 4), 5: ("REJECTED_MISSING_LINE", None)}
@@ -183,6 +184,55 @@ def test_versioned_update_first_edit_wins(spark):
     assert final == {1: ("z", 9), 2: ("n2", 3)}
 
 
+def test_cart_updates_equal_a_loop(spark, root):
+    stock = {r.product_id: r for r in spark.read.parquet(f"{root}/products.parquet").collect()}
+    held, expected = {}, {}
+    for cart in {r.cart_id: r for r in spark.read.parquet(f"{root}/carts.parquet").collect()}.values():
+        for line in cart.lines:
+            held[cart.cart_id, line.product_id] = held.get((cart.cart_id, line.product_id), 0) + line.quantity
+    updates = spark.read.parquet(f"{root}/cart_updates.parquet").collect()
+    for r in sorted(updates, key=lambda r: (r.requested_at, r.request_id)):
+        line, product = (r.cart_id, r.product_id), stock.get(r.product_id)
+        if r.quantity <= 0:
+            held.pop(line, None)
+            expected[r.request_id] = ("REMOVED", None)
+        elif line not in held:
+            expected[r.request_id] = ("REJECTED_MISSING_LINE", None)
+        elif product is None or not product.is_active or product.stock_quantity < 1:
+            expected[r.request_id] = ("REJECTED_UNAVAILABLE", held[line])
+        else:
+            held[line] = min(r.quantity, product.stock_quantity)
+            expected[r.request_id] = ("SET", held[line])
+    assert {r.request_id: (r.outcome, r.quantity_after) for r in jobs.set_cart_lines(spark, root).collect()} == expected
+
+
+def test_edits_of_a_busy_product_equal_a_loop(spark):
+    """100,000 made-up edits of one product, most of which have read an old or a future version."""
+    rng, version, expected, rows = random.Random(6), 7, {}, []
+    for i in range(100_000):
+        read = version + rng.choice([-1, 0, 0, 1, 2])
+        rows.append((i, 1, read, T0 + dt.timedelta(seconds=i // 3)))
+        version += read == version
+        expected[i] = version
+    rng.shuffle(rows)
+    edits = spark.createDataFrame(rows + [(-1, 5, 1, T0)], "edit_id bigint, product_id bigint, read_version bigint, edited_at timestamp")
+    got = M.versioned_product_update(spark.createDataFrame([_product(1, version=7)], DDL["products"]), edits).collect()
+    assert {r.edit_id: r.version_after for r in got} == expected | {-1: None}
+    applied = {r.edit_id for r in got if r.outcome == "APPLIED"}
+    assert applied == {i for i in expected if expected[i] != expected.get(i - 1, 7)}
+
+
+def test_retired_codes(spark, root, tmp_path):
+    used = spark.createDataFrame([(1, "A"), (2, "B")], "code_id long, normalized_code string").withColumn("is_active", F.lit(True))
+    orders = spark.createDataFrame([(" a ",), (None,)], "discount_code string")
+    actions = M.retire_discounts(used, orders, spark.createDataFrame([(1,), (2,), (2,), (9,)], "code_id long"))
+    assert {tuple(r) for r in actions.collect()} == {(1, "DEACTIVATE"), (2, "DELETE")}
+    assert [tuple(r) for r in M.apply_code_actions(used, actions).collect()] == [(1, "A", False)]
+    asked = spark.read.parquet(f"{root}/removal_requests.parquet").where("code_id IS NOT NULL").select("code_id").distinct()
+    known = spark.read.parquet(f"{root}/discount_codes.parquet").join(asked, "code_id", "left_semi").count()
+    assert jobs.retire_discounts(spark, root, out=str(tmp_path)).count() == known
+
+
 def test_shopper_erasure(spark, root, tmp_path):
     shoppers = spark.read.parquet(f"{root}/shoppers.parquet")
     decisions = jobs.delete_shoppers_cascade(spark, root, shoppers.select("shopper_id"), str(tmp_path))

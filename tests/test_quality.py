@@ -106,3 +106,68 @@ def test_required_checkout_fields_rule(spark):
     assert got == {(2, "contact_email", "REQUIRED"), (3, "contact_email", "EMAIL_SHAPE"),
                    (4, "contact_email", "EMAIL_SHAPE"), (5, "ship_country_code", "COUNTRY_SHAPE"),
                    (6, "ship_country_code", "COUNTRY_SHAPE")}
+
+
+def test_two_different_rows_under_one_id(spark):
+    def attempt(i, amount):
+        return (i, 1, i, None, M(amount), "USD", 1, None, f"g{i}{amount}", T0, [])
+
+    tables = _tables(spark, payment_attempts=[attempt(5, "1.00"), attempt(5, "2.00"), attempt(6, "1.00"), attempt(6, "1.00")])
+    found = {(r.rule, r.key_value): r.occurrences for r in Q.dq_unique_keys(tables).collect()}
+    assert found["payment_attempts.attempt_id", "5"] == 2
+    assert ("payment_attempts.attempt_id", "6") not in found
+
+
+def test_payment_details_planted(spark):
+    """One sound method of each kind, and one broken row per rule (details made up for the test)."""
+    card, wallet, bank = (1, "1234", 5, 2030, "N"), ("a***@b",), ("Bank", "checking", "9876")
+
+    def method(i, kind, removed=None, **details):
+        return (i, "u", kind, None, "t", False, T0, removed, details.get("card"), details.get("wallet"), details.get("bank"))
+
+    day = dt.timedelta(days=1)
+    methods = [
+        method(1, 3, T0, card=card), method(2, 2, wallet=wallet), method(3, 5, bank=bank),
+        method(10, 2, card=card), method(11, 1, wallet=wallet), method(12, 1, bank=bank),
+        method(13, 1, card=(1, "12345", 5, 2030, "N")), method(14, 5, bank=("B", "SAVINGS", "12a4")), method(15, 1, card=(1, "1234", 13, 2030, "N")),
+        method(16, 1, card=(1, "1234", 5, 1999, "N")), method(17, 2, wallet=("a@b*",)), method(18, 5, bank=("B", "gold", "1234")),
+        method(19, 1, T0 - day, card=card), method(20, 1, card=(1, "1234\n", None, None, "N")),
+    ]
+
+    def refund(i, done):
+        return (i, None, 1, 2, M("1.00"), f"r{i}", T0, done)
+
+    attempts = [(1, 1, 1, None, M("5.00"), "USD", 1, None, "g", T0, [refund(1, None), refund(2, T0 - day)]),
+                (2, 1, 2, None, M("5.00"), "USD", 2, 1, "h", T0, [refund(3, T0)])] * 2
+    got = Q.dq_payment_details(spark.createDataFrame(methods, DDL["payment_methods"]), spark.createDataFrame(attempts, DDL["payment_attempts"]))
+    assert sorted((r.row_key, r.rule) for r in got.collect()) == sorted([
+        ("10", "card_type"), ("11", "wallet_type"), ("12", "bank_type"), ("13", "card_last4"), ("14", "bank_last4"), ("15", "card_exp_month"),
+        ("16", "card_exp_year"), ("17", "wallet_masked"), ("18", "bank_account_type"), ("19", "method_removed"), ("20", "card_last4"),
+        ("1|2", "refund_completed"), ("2|1", "refund_captured")])
+
+
+def test_admin_forms_planted(spark):
+    products = spark.createDataFrame([(1, "a-1", "N", "S"), (2, "a--b", " ", "S"), (3, "é", "N", "\t"), (4, None, None, None)],
+                                     "product_id long, slug string, name string, sku string")
+    categories = spark.createDataFrame([(1, "ok", "N"), (2, "-a", "")], "category_id long, slug string, name string")
+    schema = ("code_id long, code string, value decimal(18,2), maximum_discount decimal(18,2), minimum_subtotal decimal(18,2), usage_limit int")
+    codes = spark.createDataFrame([(1, "A_b-9", M("0.01"), None, M("0"), None), (2, " A", M("0"), M("0"), M("-1"), 0),
+                                   (3, "x" * 65, M("1000000"), M("999999.99"), M("1000000"), 1)], schema)
+    got = {(r.table_name, r.row_key, r.rule) for r in Q.dq_admin_forms(products, categories, codes).collect()}
+    assert got == {
+        ("products", "2", "product_slug_form"), ("products", "2", "product_name_blank"), ("products", "3", "product_slug_form"),
+        ("products", "3", "product_sku_blank"), ("categories", "2", "category_slug_form"), ("categories", "2", "category_name_blank"),
+        ("discount_codes", "2", "code_characters"), ("discount_codes", "2", "code_value_range"), ("discount_codes", "2", "code_maximum_range"),
+        ("discount_codes", "2", "code_minimum_range"), ("discount_codes", "2", "code_usage_limit"), ("discount_codes", "3", "code_length"),
+        ("discount_codes", "3", "code_value_range"), ("discount_codes", "3", "code_minimum_range")}
+
+
+def test_required_fields_and_lengths_planted(spark):
+    address = (1, "Home", None, "L1", None, "C", "R", "1", "US", T0)
+    tables = _tables(spark, shoppers=[("u1", "A" * 101, "x@y", T0, None, True, [address])],
+                     categories=[(1, "n" * 80, "s", "d" * 501, "", 1, True)],
+                     carts=[("c1", "u1", None, None, None, T0, None, None, None, [(1, 1), (None, 2)])] * 2)
+    assert {tuple(r) for r in Q.dq_not_null(tables).collect()} == {
+        ("shoppers.recipient_name", "shoppers", "u1|1"), ("carts.product_id", "carts", "c1|2")}
+    assert {tuple(r) for r in Q.dq_lengths(tables).collect()} == {
+        ("shoppers.display_name", "shoppers", "u1", 101), ("categories.description", "categories", "1", 501)}

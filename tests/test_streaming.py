@@ -7,6 +7,7 @@ import pytest
 from storelens.operators import pricing as P
 from storelens.plans import lifecycle as ljobs
 from storelens.plans import reports as rjobs
+from storelens.sources.bucketed import BucketedTable
 from storelens.streaming import jobs as S
 from tests.oracle import assert_same, rows_of_spark
 
@@ -39,10 +40,10 @@ def test_status_changes_stream_equals_batch(spark, root, out_dir):
 
 
 def test_order_summary_upsert_equals_batch(spark, root, out_dir):
-    cols = ["order_id", "line_count", "unit_count", "captured_amount", "payment_attempts", "failed_payment_attempts",
-            "refunded_amount", "net_revenue"]
-    streamed = rows_of_spark(S.stream_order_summary_upsert(spark, root).select(*cols))
-    assert streamed == rows_of_spark(rjobs.order_summary(spark, root).select(*cols))
+    streamed = S.stream_order_summary_upsert(spark, root)
+    batch = rjobs.order_summary(spark, root)
+    assert streamed.columns == batch.columns
+    assert rows_of_spark(streamed) == rows_of_spark(batch)
 
 
 def _split(src, dst_dir, parts, sort_by):
@@ -96,3 +97,46 @@ def test_checkout_dedupe_resumes_without_repeating_keys(spark, root, con, out_di
     df = S.stream_dedupe_checkouts(spark, root, path=str(folder))
     sql = f"SELECT checkout_key, cart_id, checkout_token, first_submitted_at FROM ({P.DEDUPE_CHECKOUTS_SQL})"
     assert_same(df, con, sql, "resumed stream_dedupe_checkouts")
+
+
+def test_abandoned_carts_whatever_the_order(spark, root, con, out_dir, tmp_path):
+    """The job runs on half of each table, newest rows first, and again when the rest has come."""
+    assert_same(S.stream_abandoned_carts(spark, root), con, S.ABANDONED_CARTS_SQL, "stream_abandoned_carts")
+    folders, later = {}, []
+    for name, by in (("carts", "updated_at"), ("cart_updates", "requested_at")):
+        files = _split(f"{root}/{name}.parquet", tmp_path / name, 4, [(by, "descending")])
+        folders[name] = str(tmp_path / name)
+        for path, piece in files[:2]:
+            pq.write_table(piece, path)
+        later += files[2:]
+    S.stream_abandoned_carts(spark, root, paths=folders, max_files_per_trigger=1)
+    for path, piece in later:
+        pq.write_table(piece, path)
+    assert_same(S.stream_abandoned_carts(spark, root, paths=folders), con, S.ABANDONED_CARTS_SQL, "resumed stream_abandoned_carts")
+
+
+def test_stop_in_the_first_write_is_survived(spark, root, con, out_dir, monkeypatch):
+    """The write of the first batch stops half-way: data is there, but nothing was published."""
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(BucketedTable, "_publish", stop)
+        with pytest.raises(Exception):
+            S.stream_decline_counts(spark, root)
+    assert_same(S.stream_decline_counts(spark, root), con, S.DECLINE_COUNTS_BATCH_SQL, "restarted stream_decline_counts")
+
+
+def test_upsert_rewrites_only_touched_buckets(spark, tmp_path):
+    table = BucketedTable(spark, str(tmp_path / "t"), "k bigint, v string", ["k"], buckets=8)
+    assert table.read().count() == 0
+    rows = {k: "old" for k in range(50)} | {None: "old"}
+    table.upsert(spark.createDataFrame(list(rows.items()), "k bigint, v string"), 0)
+    before = table.manifest()["folders"]
+    change = {3: "new", 99: "new", None: "new"}
+    table.upsert(spark.createDataFrame(list(change.items()), "k bigint, v string"), 1)
+    table.upsert(spark.createDataFrame([(5, "replayed")], "k bigint, v string"), 1)
+    after = table.manifest()["folders"]
+    assert dict(map(tuple, table.read().collect())) == rows | change
+    assert 1 <= sum(before.get(b) != after[b] for b in after) <= 3
+    assert table.writes() == [0, 1]

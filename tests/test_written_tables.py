@@ -7,7 +7,8 @@ import pytest
 
 from storelens.operators import quality as Q
 from storelens.plans import ingest, lifecycle
-from storelens.sources.tables import Store
+from storelens.sources.bucketed import BucketedTable
+from storelens.sources.tables import STORE_TABLES, Store
 from storelens.streaming import jobs as S
 from tests.conftest import data_root
 
@@ -57,12 +58,34 @@ def test_late_first_submission_is_emitted(spark, tmp_path):
 
 
 def test_a_failing_read_is_not_an_empty_table(spark, tmp_path):
-    assert S.latest_version(spark, str(tmp_path / "none")) is None
-    broken = tmp_path / "broken" / "version=1"
-    broken.mkdir(parents=True)
-    (broken / "part-0.parquet").write_bytes(b"no parquet file")
+    table = BucketedTable(spark, str(tmp_path / "t"), "k bigint", ["k"], buckets=1)
+    assert table.read().count() == 0
+    table.upsert(spark.range(3).withColumnRenamed("id", "k"), 0)
+    for part in (tmp_path / "t" / "data").rglob("*.parquet"):
+        part.write_bytes(b"no parquet file")
     with pytest.raises(Exception):
-        S.latest_version(spark, str(tmp_path / "broken"))
+        table.read().collect()
+
+
+def test_requests_are_remembered_over_three_runs(spark, tmp_path):
+    root, processed, seen = data_root("sf0.001"), None, []
+    for run in range(3):
+        out = str(tmp_path / f"run{run}")
+        seen.append(lifecycle.apply_status_changes(spark, root, out, processed=processed).count())
+        processed = spark.read.parquet(f"{out}/processed_requests")
+    assert seen[0] > 0 and seen[1:] == [0, 0]
+    assert processed.count() == seen[0]
+
+
+def test_only_exact_repeats_are_dropped_on_ingest(spark, tmp_path):
+    """Two different attempts without an id, two with the same id, and one exact copy."""
+    root = _extract(tmp_path, STORE_TABLES)
+    table = pq.read_table(root / "payment_attempts.parquet")
+    base = next(r for r in table.to_pylist() if r["status_id"] == 1 and not r["refunds"])
+    rows = [dict(base, attempt_id=i, amount=a) for i, a in [(None, 1), (None, 2), (7, 1), (7, 2), (7, 2)]]
+    pq.write_table(type(table).from_pylist(rows, table.schema), root / "payment_attempts.parquet")
+    got = {r.table_name: tuple(r)[1:] for r in ingest.ingest_raw_tables(spark, str(root), str(tmp_path / "out")).collect()}
+    assert got["payment_attempts"] == (5, 1, 2, 2)
 
 
 def test_broken_refund_is_quarantined_and_required_fields_are_named_by_table(spark, root):
