@@ -213,16 +213,17 @@ def test_rare_words_get_classes_and_all_are_scored(spark, monkeypatch):
     docs = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id long, text string")
     model, counts = word_classes.train(docs)
     seen = {w for t in texts for w in t.split()}
-    rows = counts.collect()
-    assert len(rows) == len(seen) + 1 and all(r.place != word_classes.UNSEEN for r in rows)
+    at_hand = zip(model["keys"].view(np.int64).tolist(), model["sizes"].tolist(), model["place"].tolist())
+    rows = sorted([*map(tuple, counts.collect()), *at_hand], key=lambda r: r[0] % 2 ** 64)
+    assert 1 < len(model["keys"]) <= 12 and len(rows) == len(seen) + 1 and all(r[2] != word_classes.UNSEEN for r in rows)
+    assert sum(r[1] for r in rows) == model["tokens"] == 150 * 31
     mixed_up = [(k, " ".join(sorted(t.split()))) for k, t in enumerate(texts)]
     score = lambda frame: {r.row.doc_id: r for r in word_classes.score_texts(frame, model, counts).collect()}
     right, wrong = score(docs), score(spark.createDataFrame(mixed_up, docs.schema))
     assert all(r.n_known == r.n_tokens == 31 for r in right.values())
     assert np.mean([right[k].score - wrong[k].score for k in right]) > 5
-    whole = dict(model, keys=np.sort(np.array([r.word for r in rows], np.int64).view(np.uint64)))
-    at = np.argsort(np.array([r.word for r in rows], np.int64).view(np.uint64))
-    whole |= {"sizes": np.array([r.n for r in rows])[at], "place": np.array([r.place for r in rows])[at]}
+    word, n, place = map(np.array, zip(*rows))
+    whole = dict(model, keys=word.view(np.uint64), sizes=n, place=place)
     for r in word_classes.score_texts(docs, whole, counts).collect():
         assert r.score == pytest.approx(right[r.row.doc_id].score)
 
