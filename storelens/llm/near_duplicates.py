@@ -292,7 +292,7 @@ def one_per_group(docs: DataFrame) -> DataFrame:
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
-    """Similarity class of every document of the ``documents`` table; ``kept`` marks the one
-    that stands for its class."""
+    """Similarity class of every document of the ``documents`` table; ``kept`` marks the id that
+    names its class, on every row that has it."""
     return grouped(read_table(spark, root, "documents")).select(
-        "doc_id", "n_shingles", "component_id", "kept")
+        "doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))

@@ -250,6 +250,24 @@ def test_audit_finds_exactly_the_damage(spark):
     assert [r.damage for r in fixity.damaged_records(records.limit(0), records.where("page_id = 3")).collect()] == ["added"]
 
 
+def test_damage_is_located_in_files_laid_out_anew(spark, monkeypatch):
+    """Records of several files are lost, changed, repeated and added; all others move."""
+    monkeypatch.setattr(fixity, "RANGE_BYTES", 2000)
+    rows = [(i, f"http://p/{i}", "x" * (i * 37 % 900)) for i in range(300)] + [(5, "http://p/5", "x" * 185), (None, None, None)]
+    records = materialize(fixity.archive_records(spark.createDataFrame(rows, "page_id long, url string, html string"))
+                          .withColumn("file", F.pmod(F.coalesce("page_id", F.lit(0)), F.lit(4)).cast("bigint")).drop("offset"), "test")
+    original = fixity.laid_out(records, "page_id", "record")
+    lost, changed, new = {7, 8, 120, 299}, {9, 44}, {1000, 1001}
+    text = F.when(F.col("page_id").isin(*changed), F.concat("record", F.lit("!"))).otherwise(F.col("record"))
+    added = records.where("page_id in (20, 21)").withColumn("record", F.replace("record", F.lit("urn:page:2"), F.lit("urn:page:100")))
+    replica = fixity.laid_out(records.where(~F.col("page_id").isin(*lost)).withColumn("record", text).unionByName(added), "page_id", "record")
+    found = sorted((r.damage, r.record_id) for r in fixity.damaged_records(original, replica).collect())
+    assert found == sorted([("missing", f"urn:page:{i}") for i in lost] + [("changed", f"urn:page:{i}") for i in changed]
+                           + [("added", f"urn:page:{i}") for i in new] + [("missing", "urn:page:")])
+    once = fixity.laid_out(records.dropDuplicates(["record"]), "page_id", "record")
+    assert [(r.damage, r.record_id) for r in fixity.damaged_records(original, once).collect()] == [("missing", "urn:page:5")]
+
+
 def test_pipeline_stages_keep_columns(spark, docs, none):
     for rows in (docs, none):
         for _, stage in corpus_pipeline.STAGES[:-1]:
