@@ -155,13 +155,15 @@ def units_by_order(lines: DataFrame) -> DataFrame:
     return lines.groupBy("order_id").agg(F.sum("quantity").cast("bigint").alias("units"))
 
 
-def customer_order_history(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Signed-in shoppers' orders, numbered newest first per shopper, with item counts.
+def customer_order_history(orders: DataFrame, lines: DataFrame, customer_id: str | None = None) -> DataFrame:
+    """Signed-in shoppers' orders, numbered newest first per shopper, with item counts; only those of
+    ``customer_id`` when given, which is then filtered in the scan.
 
     The per-shopper numbering is skew-safe: a wholesale account's orders are spread over
     several partitions instead of one window task.
     """
-    signed = orders.where(F.col("customer_id").isNotNull()).join(units_by_order(lines), "order_id", "left")
+    own = F.col("customer_id").isNotNull() if customer_id is None else F.col("customer_id") == customer_id
+    signed = orders.where(own).join(units_by_order(lines), "order_id", "left")
     numbered = number_rows(
         signed, [F.col("created_at").desc(), F.col("order_id").desc()], name="seq", keys=["customer_id"]
     )

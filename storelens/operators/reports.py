@@ -163,12 +163,13 @@ FROM o LEFT JOIN l ON l.order_id = o.order_id
 def failed_payments(attempts: DataFrame, orders: DataFrame, methods: DataFrame) -> DataFrame:
     """Every failed attempt with a documented reason, its method type and whether a later
     attempt with a higher attempt number captured the order."""
-    unique = distinct_attempts(attempts)
-    failed = unique.where(
+    # Copies are identical, so they can go after the filter: captured attempts, the most, and
+    # refund lists are never shuffled.
+    failed = distinct_attempts(attempts.where(
         F.col("status_id").isin(*codes.ATTEMPT_FAILURES) & F.col("decline_reason_id").between(1, 8)
-    )
+    ).drop("refunds"))
     last_capture = (
-        unique.where(F.col("status_id") == codes.ATTEMPT_CAPTURED)
+        attempts.where(F.col("status_id") == codes.ATTEMPT_CAPTURED)
         .groupBy("order_id").agg(F.max("attempt_number").alias("last_captured_number"))
     )
     order_cols = orders.select("order_id", "order_number", "customer_id", "contact_email", "order_status_id")

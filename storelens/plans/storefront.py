@@ -66,9 +66,9 @@ def category_cards(spark: SparkSession, root: str) -> DataFrame:
     return A.category_cards(s.categories, s.products)
 
 
-def customer_order_history(spark: SparkSession, root: str) -> DataFrame:
+def customer_order_history(spark: SparkSession, root: str, customer_id: str | None = None) -> DataFrame:
     s = Store(spark, root)
-    return A.customer_order_history(s.shop_orders, s.order_lines)
+    return A.customer_order_history(s.shop_orders, s.order_lines, customer_id)
 
 
 def order_detail_nested(spark: SparkSession, root: str) -> DataFrame:

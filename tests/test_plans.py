@@ -47,3 +47,10 @@ def test_refund_arrays_are_reduced_before_the_shuffle(no_broadcast, root):
     assert len(at) == 1
     below = lines[at[0] + 1]
     assert "Project" in below and "AS refunded" in below
+
+
+def test_failed_payments_filter_attempts_in_the_scan(no_broadcast, root):
+    plan = _plan(reports.failed_payments(no_broadcast, root))
+    attempts_scan = [line for line in plan.splitlines() if "payment_attempts.parquet" in line]
+    assert attempts_scan and all("status_id" in line.split("PushedFilters")[1] for line in attempts_scan)
+    assert all("refunds" not in line for line in attempts_scan)

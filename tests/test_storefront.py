@@ -64,3 +64,11 @@ def test_order_search_filters(spark, root, con):
 def test_product_admin_search_text(spark, root, con):
     df = jobs.product_admin_search(spark, root, search="a")
     assert_same(df, con, A.product_admin_search_sql("a"), "product_admin_search text")
+
+
+def test_orders_of_one_customer(spark, root):
+    every = jobs.customer_order_history(spark, root).collect()
+    busiest = max({r.customer_id for r in every}, key=lambda c: sum(r.customer_id == c for r in every))
+    own = jobs.customer_order_history(spark, root, busiest).collect()
+    assert sorted(own) == sorted(r for r in every if r.customer_id == busiest) and len(own) > 1
+    assert jobs.customer_order_history(spark, root, "nobody").count() == 0
