@@ -1,5 +1,4 @@
-"""All-or-nothing allocation of limited resources to carts in arrival order, and the
-checkout batch built on it.
+"""All-or-nothing allocation of limited resources to carts in arrival order.
 
 Definition (sequential): carts are taken in arrival order; a cart is accepted when each of
 its demands fits in what remains of that resource, and then takes all of them; a rejected
@@ -170,7 +169,7 @@ def allocate_stock_with_code_limits(carts: DataFrame, products: DataFrame, disco
     outside its window at submission, below minimum) are rejected up front and take
     nothing. Returns (cart_id, arrival, code_id, accepted, reason)."""
     from storelens.operators.admin import code_redemptions
-    from storelens.functions.columns import normalise_code, utc_date
+    from storelens.functions.columns import normalise_code
     from storelens.operators.pricing import cart_rollup, discount_decision, unique_codes
 
     numbered, demand = stock_candidates(carts, products)
@@ -213,117 +212,3 @@ def allocate_stock_with_code_limits(carts: DataFrame, products: DataFrame, disco
         F.when(F.col("code_reason") != "APPLIED", F.col("code_reason"))
         .when(F.col("accepted"), F.lit("ACCEPTED")).otherwise(F.lit("NO_STOCK_OR_CODE_USES")).alias("reason"),
     )
-
-
-def checkout_batch(carts: DataFrame, products: DataFrame, discount_codes: DataFrame, orders: DataFrame,
-                   shoppers: DataFrame, lines: DataFrame, history: DataFrame, attempts: DataFrame) -> dict[str, DataFrame]:
-    """Turn submitted carts into orders, as checkout does one cart at a time.
-
-    A submission already placed (its checkout key is an order's checkout token) or repeated
-    (same key) is taken once. Carts must name a reachable shopper, pass the checkout quote (country, lines,
-    availability, discount, stock) and then win stock and code uses in arrival order.
-    Each accepted cart yields an order (Processing, Paid), its lines with product snapshots,
-    two history rows (placed, payment captured one microsecond later), one captured attempt
-    for the total and a redemption when a code applied. New ids continue after the largest
-    existing ones, in arrival order. Returns the new and rewritten tables by name.
-    """
-    from storelens.functions.columns import normalise_code, utc_date
-    from storelens.operators.pricing import checkout_key, distinct_carts, price_carts, unique_codes
-
-    submitted = distinct_carts(carts).where(F.col("checkout_token").isNotNull())
-    cart_hex, key = checkout_key(F.col("cart_id"), F.col("checkout_token"))
-    keyed = submitted.withColumn("checkout_key", key)
-    placed = orders.select(F.col("checkout_token").alias("checkout_key"))
-    fresh = keyed.join(placed, "checkout_key", "left_anti")
-    quote = price_carts(fresh, products, discount_codes, orders).where(F.col("outcome") == "OK")
-    # An order needs a contact and an address: guests and shoppers without them are turned
-    # away before they could take stock.
-    first_address = shoppers.select("shopper_id", "email", F.array_min(F.col("addresses")).alias("addr"))
-    filled = lambda c: F.coalesce(F.btrim(F.col(c)), F.lit("")) != ""
-    reachable = first_address.where(filled("email") & filled("addr.recipient_name") & filled("addr.line1")
-                                    & filled("addr.city") & filled("addr.region") & filled("addr.postal_code"))
-    ready = fresh.join(quote.select("cart_id"), "cart_id", "left_semi").join(
-        reachable.select("shopper_id"), "shopper_id", "left_semi")
-    decisions = allocate_stock_with_code_limits(ready, products, discount_codes, orders)
-    won = decisions.where(F.col("accepted")).select("cart_id", "arrival", "code_id")
-    won = materialize(
-        number_rows(won, [F.col("arrival").asc()], name="n").join(quote, "cart_id").join(keyed, "cart_id"),
-        "checkout_batch",
-    )
-    base_order = orders.agg(F.coalesce(F.max("order_id"), F.lit(0))).scalar()
-    code_text = unique_codes(discount_codes).select("code_id", F.col("code").alias("code_text"))
-    new_id = (base_order + F.col("n")).cast("bigint")
-    # id x 2654435761 modulo 2^32, in two halves so that no id overflows.
-    halves = [F.floor(new_id / 65536) % 65536 * 2654435761 % 65536 * 65536, new_id % 65536 * 2654435761]
-    scramble = F.lpad(F.hex((halves[0] + halves[1]) % F.lit(4294967296)), 8, "0")
-    new_orders = (
-        won.join(first_address, "shopper_id", "left").join(code_text, "code_id", "left")
-        .select(
-            new_id.alias("order_id"),
-            F.concat(F.lit("ORD-"), F.date_format(utc_date(F.col("submitted_at")), "yyMMdd"), F.lit("-"), scramble)
-            .alias("order_number"),
-            F.col("checkout_key").alias("checkout_token"),
-            F.substring(F.sha2(F.concat(F.col("checkout_key"), F.lit(":confirmation")), 256), 1, 48)
-            .alias("confirmation_token"),
-            F.col("shopper_id").alias("customer_id"), F.coalesce(F.col("email"), F.lit("")).alias("contact_email"),
-            F.col("addr.recipient_name").alias("recipient_name"), F.col("addr.line1").alias("ship_line1"),
-            F.col("addr.line2").alias("ship_line2"), F.col("addr.city").alias("ship_city"),
-            F.col("addr.region").alias("ship_region"), F.col("addr.postal_code").alias("ship_postal_code"),
-            normalise_code(F.col("ship_country_code")).alias("ship_country_code"),
-            "subtotal", F.col("discount").alias("discount_total"), F.col("shipping").alias("shipping_total"), "total",
-            F.col("code_text").alias("discount_code"),
-            F.lit(1).cast("smallint").alias("order_status_id"), F.lit(1).cast("smallint").alias("payment_status_id"),
-            F.col("submitted_at").alias("created_at"),
-            "cart_id", "n", "code_id",
-        )
-    )
-    new_orders = materialize(new_orders, "checkout_batch_orders")
-    _, demand = stock_candidates(carts.join(won.select("cart_id"), "cart_id", "left_semi"), products)
-    base_line = lines.agg(F.coalesce(F.max("line_id"), F.lit(0))).scalar()
-    snap = products.select("product_id", "sku", F.col("name").alias("product_name"), F.col("price").alias("unit_price"))
-    order_of = new_orders.select("cart_id", "order_id")
-    new_lines = number_rows(
-        demand.join(order_of, "cart_id").join(snap, "product_id"),
-        [F.col("order_id").asc(), F.col("product_id").asc()], name="k",
-    ).select((base_line + F.col("k")).cast("bigint").alias("line_id"), "order_id", "product_id", "sku",
-             "product_name", "unit_price", F.col("qty").cast("int").alias("quantity"))
-    base_hist = history.agg(F.coalesce(F.max("history_id"), F.lit(0))).scalar()
-    placed_row = new_orders.select(
-        (base_hist + 2 * F.col("n") - 1).cast("bigint").alias("history_id"), "order_id",
-        F.lit(None).cast("smallint").alias("from_status_id"), F.lit(0).cast("smallint").alias("to_status_id"),
-        F.lit(1).cast("smallint").alias("reason_id"), F.col("customer_id").alias("changed_by"),
-        F.col("created_at").alias("changed_at"), F.lit(None).cast("string").alias("note"),
-    )
-    paid_row = new_orders.select(
-        (base_hist + 2 * F.col("n")).cast("bigint").alias("history_id"), "order_id",
-        F.lit(0).cast("smallint").alias("from_status_id"), F.lit(1).cast("smallint").alias("to_status_id"),
-        F.lit(2).cast("smallint").alias("reason_id"), F.lit(None).cast("string").alias("changed_by"),
-        (F.col("created_at") + F.expr("INTERVAL 0.000001 SECOND")).alias("changed_at"),
-        F.lit(None).cast("string").alias("note"),
-    )
-    base_attempt = attempts.agg(F.coalesce(F.max("attempt_id"), F.lit(0))).scalar()
-    refund_type = attempts.schema["refunds"].dataType.simpleString()
-    new_attempts = new_orders.select(
-        (base_attempt + F.col("n")).cast("bigint").alias("attempt_id"), "order_id",
-        F.lit(1).cast("smallint").alias("attempt_number"), F.lit(None).cast("bigint").alias("payment_method_id"),
-        F.col("total").alias("amount"), F.lit("USD").alias("currency_code"), F.lit(1).cast("smallint").alias("status_id"),
-        F.lit(None).cast("smallint").alias("decline_reason_id"),
-        F.concat(F.lit("sim_"), F.substring(F.sha2(F.concat(F.col("checkout_token"), F.lit(":capture")), 256), 1, 24))
-        .alias("gateway_reference"),
-        F.col("created_at").alias("attempted_at"), F.array().cast(refund_type).alias("refunds"),
-    )
-    redemptions = new_orders.where(F.col("code_id").isNotNull()).select(
-        "code_id", "order_id", F.col("created_at").alias("redeemed_at")
-    )
-    order_cols = orders.columns
-    return {
-        "new_orders": new_orders,
-        "shop_orders": orders.unionByName(new_orders.select(*order_cols)),
-        "order_lines": lines.unionByName(new_lines),
-        "status_history": history.unionByName(placed_row).unionByName(paid_row),
-        "payment_attempts": attempts.unionByName(new_attempts),
-        "discount_redemptions": redemptions,
-        "carts": carts.join(new_orders.select("cart_id"), "cart_id", "left_anti"),
-        "products": apply_allocation(products, decisions.where(F.col("accepted")).select("cart_id", "accepted"),
-                                     demand),
-    }

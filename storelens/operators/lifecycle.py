@@ -122,15 +122,20 @@ def applied_history_rows(requests: DataFrame, results: DataFrame) -> DataFrame:
     )
 
 
-def append_history(history: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """History with ``new_rows`` appended; new ids continue after the largest existing id,
-    numbered by (changed_at, request_id) with the distributed numbering."""
+def numbered_history(history: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """``new_rows`` in the layout of ``history``; ids continue after its largest, numbered by
+    (changed_at, request_id) with the distributed numbering."""
     from storelens.functions.numbering import number_rows
 
     base = history.agg(F.coalesce(F.max("history_id"), F.lit(0))).scalar()
     numbered = number_rows(new_rows, [F.col("changed_at").asc(), F.col("request_id").asc()], name="n")
-    ids = numbered.withColumn("history_id", base + F.col("n"))
-    return history.unionByName(ids.select(*history.columns))
+    return numbered.withColumn("history_id", base + F.col("n")).select(*history.columns)
+
+
+def final_statuses(requests: DataFrame, results: DataFrame) -> DataFrame:
+    """(order_id, final_status) after the last of each order's requests."""
+    timed = results.join(requests.select("request_id", "requested_at"), "request_id")
+    return timed.groupBy("order_id").agg(F.max_by("status_after", F.struct("requested_at", "request_id")).alias("final_status"))
 
 
 def latest_history(history: DataFrame) -> DataFrame:

@@ -582,9 +582,9 @@ def _email_shape_ok(col: Column) -> Column:
     return (at_count == 1) & ~col.startswith("@") & ~col.endswith("@")
 
 
-def check_required_checkout_fields(orders: DataFrame) -> DataFrame:
-    """Per order and field, the first failing checkout-form check: REQUIRED, TOO_LONG,
-    EMAIL_SHAPE (contact_email), COUNTRY_SHAPE (ship_country_code)."""
+def check_required_checkout_fields(orders: DataFrame, key: str = "order_id") -> DataFrame:
+    """Per order (or other row named by ``key``) and field, the first failing checkout-form check:
+    REQUIRED, TOO_LONG, EMAIL_SHAPE (contact_email), COUNTRY_SHAPE (ship_country_code)."""
     problems = []
     for field, required, limit in CHECKOUT_FIELDS:
         c = F.col(field)
@@ -602,9 +602,9 @@ def check_required_checkout_fields(orders: DataFrame) -> DataFrame:
         p = chain if chain is not None else p
         problems.append(F.struct(F.lit(field).alias("field"), p.alias("problem")))
     return (
-        orders.select("order_id", F.explode(F.array(*problems)).alias("p"))
+        orders.select(key, F.explode(F.array(*problems)).alias("p"))
         .where(F.col("p.problem").isNotNull())
-        .select("order_id", F.col("p.field").alias("field"), F.col("p.problem").alias("problem"))
+        .select(key, F.col("p.field").alias("field"), F.col("p.problem").alias("problem"))
     )
 
 

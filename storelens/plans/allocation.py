@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.operators import allocation as A
+from storelens.operators import placing as P
 from storelens.session import materialize, output_root, write_table
 from storelens.sources.tables import Store
 
@@ -28,16 +29,24 @@ def allocate_stock_with_code_limits(spark: SparkSession, root: str) -> DataFrame
 
 
 def checkout_batch(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Place every winning submitted cart as an order; writes the changed tables and
-    returns the new orders with the cart each came from."""
+    """Place every winning submitted cart as an order. Writes the changed tables and, as
+    ``outcomes``, what became of each submitted cart; returns the new orders with their carts."""
     s = Store(spark, root)
-    tables = A.checkout_batch(s.carts, s.products, s.discount_codes, s.shop_orders, s.shoppers, s.order_lines,
-                              s.status_history, s.payment_attempts)
     target = out or f"{output_root(spark)}/checkout_batch"
+    placed = materialize(P.place_orders(s.carts, s.checkout_forms, s.products, s.discount_codes, s.shop_orders), "placed_orders")
+    tables = {
+        "outcomes": placed.select("cart_id", "outcome", "order_id"),
+        "shop_orders": s.shop_orders.unionByName(P.new_orders(placed, s.shop_orders)),
+        "order_lines": s.order_lines.unionByName(P.new_lines(placed, s.carts, s.products, s.order_lines)),
+        "status_history": s.status_history.unionByName(P.new_history(placed, s.status_history)),
+        "payment_attempts": s.payment_attempts.unionByName(P.new_attempts(placed, s.payment_attempts)),
+        "discount_redemptions": P.redemptions(placed),
+        "carts": P.open_carts(placed, s.carts),
+        "products": P.stock_left(placed, s.carts, s.products),
+    }
     for name, df in tables.items():
-        if name != "new_orders":
-            write_table(df, f"{target}/{name}")
-    return tables["new_orders"].select(
+        write_table(df, f"{target}/{name}")
+    return placed.where("outcome = 'PLACED'").select(
         "order_id", "order_number", "cart_id", "customer_id", "checkout_token", "subtotal", "discount_total",
         "shipping_total", "total", "discount_code", "created_at",
     ).orderBy(F.col("order_id"))

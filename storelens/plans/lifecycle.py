@@ -4,7 +4,6 @@ new table below :func:`storelens.session.output_root`; rerunning rewrites the sa
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from storelens.operators import lifecycle as L
 from storelens.session import materialize, output_root, write_table
@@ -56,12 +55,10 @@ def apply_status_changes(spark: SparkSession, root: str, out: str | None = None,
         requests = requests.join(processed.select("request_id").distinct(), "request_id", "left_anti")
     target = out or f"{output_root(spark)}/apply_status_changes"
     results = materialize(L.apply_status_changes(s.shop_orders, requests), "status_changes")
-    timed = results.join(requests.select("request_id", "requested_at"), "request_id")
-    final = timed.groupBy("order_id").agg(
-        F.max_by("status_after", F.struct("requested_at", "request_id")).alias("final_status"))
-    write_table(L.merge_status(s.shop_orders, final, "order_status_id", "final_status"), f"{target}/shop_orders")
-    write_table(L.append_history(s.status_history, L.applied_history_rows(requests, results)),
-                f"{target}/status_history")
+    write_table(L.merge_status(s.shop_orders, L.final_statuses(requests, results), "order_status_id", "final_status"),
+                f"{target}/shop_orders")
+    added = L.numbered_history(s.status_history, L.applied_history_rows(requests, results))
+    write_table(s.status_history.unionByName(added), f"{target}/status_history")
     done = results.select("request_id", "order_id", "result")
     if processed is not None:
         done = processed.select(*done.columns).unionByName(done)

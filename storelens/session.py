@@ -131,3 +131,9 @@ def write_table(df, path: str, partition_by: list[str] | None = None) -> str:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
+
+
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to ``path`` to its end."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)

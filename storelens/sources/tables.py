@@ -107,18 +107,7 @@ KEY_COLUMN = {
     "shoppers": "shopper_id", "payment_methods": "method_id", "shop_orders": "order_id",
     "order_lines": "line_id", "payment_attempts": "attempt_id", "order_returns": "return_id",
     "status_history": "history_id", "carts": "cart_id", "status_requests": "request_id",
-    "product_edits": (
-        "edit_id bigint, product_id bigint, read_version bigint, name string, price decimal(18,2), stock_quantity int, "
-        "is_featured boolean, is_active boolean, edited_at timestamp"
-    ),
-    "cart_updates": "request_id bigint, cart_id string, product_id bigint, quantity int, requested_at timestamp",
-    "checkout_forms": (
-        "cart_id string, contact_email string, recipient_name string, ship_line1 string, ship_line2 string, "
-        "ship_city string, ship_region string, ship_postal_code string"
-    ),
-    "removal_requests": (
-        "request_id bigint, product_id bigint, code_id bigint, category_id bigint, shopper_id string, requested_at timestamp"
-    ),
+    "product_edits": "edit_id", "cart_updates": "request_id", "checkout_forms": "cart_id", "removal_requests": "request_id",
     "documents": "doc_id",
 }
 
@@ -167,6 +156,10 @@ class Store:
             self._frames[name] = read_table(self.spark, self.root, name)
         return self._frames[name]
 
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Let later readers of the table see ``rows``; the extract stays as it is."""
+        self._frames[name] = rows
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in DDL:
             return self.table(name)
