@@ -2,8 +2,9 @@
 
 An Aho-Corasick automaton over the pieces reads each text once; at every position it follows
 the output links, longest piece first, and relaxes the best score of a cut ending there. The
-steps run over all distinct words of a batch side by side. Characters outside the vocabulary
-become byte pieces, so decoding gives back every text exactly.
+steps run over all distinct words of a batch side by side; the few words that are far longer
+than the rest are read alone. Characters outside the vocabulary become byte pieces, so decoding
+gives back every text exactly.
 
 The vocabulary file is read where the job starts and sent to the executors (at most a few
 megabytes); the automaton is built once per worker process.
@@ -28,6 +29,9 @@ SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
 RANK_OFFSET = 10.0
 MODEL_FILE = "piece_bpe_32k.model"
+# Up to so many words of a slice are read alone if they are longer than all others, and than this.
+ALONE = 32
+LONG_WORD = 512
 
 
 def load_vocabulary(path: str) -> dict:
@@ -88,9 +92,58 @@ def _automaton(vocabulary: dict) -> dict:
             "bytes": np.array(vocabulary["bytes"], dtype=np.int32), "unknown": min(vocabulary["scores"]) - UNKNOWN_PENALTY}
 
 
+def _best_cut(a: dict, word: bytes) -> np.ndarray:
+    """Token ids of one span, by the same steps and ties as :func:`_cuts_side_by_side`."""
+    step, output, piece_at = (memoryview(a[k].reshape(-1)) for k in ("step", "output", "piece"))
+    size, score, unknown = memoryview(a["length"]), memoryview(a["score"]), a["unknown"]
+    best, taken, back = [0.0], [-1], [0]
+    state = char = 0
+    for at, byte in enumerate(word, 1):
+        state = step[state * 256 + byte]
+        char = char + 1 if byte & 0xC0 == 0x80 else 1
+        top, choice, length, covered = -math.inf, -1, 0, False
+        node = state if piece_at[state] >= 0 else output[state]
+        while node > 0:
+            piece = piece_at[node]
+            reach = size[piece]
+            total = best[at - reach] + score[piece]
+            if total > top:
+                top, choice, length = total, piece, reach
+            covered = covered or reach == char
+            node = output[node]
+        if not covered and (at == len(word) or word[at] & 0xC0 != 0x80) and best[at - char] + unknown > top:
+            top, choice, length = best[at - char] + unknown, -1, char
+        best.append(top), taken.append(choice), back.append(length)
+    tokens, at = [], len(word)
+    while at > 0:
+        begin = at - back[at]
+        tokens += [a["id"][taken[at]]] if taken[at] >= 0 else [a["bytes"][b] for b in reversed(word[begin:at])]
+        at = begin
+    return np.array(tokens[::-1], dtype=np.int32)
+
+
 def _best_cuts(a: dict, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of each span, end to end, and how many each has."""
     order = np.argsort(-lengths, kind="stable")
+    usual = max(LONG_WORD, int(lengths[order[ALONE]]) if len(order) > ALONE else 0)
+    alone = np.flatnonzero(lengths > usual)
+    if not len(alone):
+        return _cuts_side_by_side(a, data, starts, lengths)
+    rest = np.flatnonzero(lengths <= usual)
+    tokens, found = _cuts_side_by_side(a, data, starts[rest], lengths[rest])
+    cuts = [_best_cut(a, data[starts[i]:starts[i] + lengths[i]].tobytes()) for i in alone]
+    counts = np.zeros(len(lengths), dtype=np.int64)
+    counts[rest], counts[alone] = found, [len(c) for c in cuts]
+    begin = np.cumsum(counts) - counts
+    ids = np.empty(int(counts.sum()), dtype=np.int32)
+    ids[ragged(begin[rest], found)] = tokens
+    ids[ragged(begin[alone], counts[alone])] = np.concatenate(cuts)
+    return ids, counts
+
+
+def _cuts_side_by_side(a: dict, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`_best_cuts` with one step for the next byte of every span."""
+    order = np.argsort(-lengths, kind="stable")
     starts, sizes = starts[order], lengths[order]
     base = np.concatenate([[0], np.cumsum(sizes + 1)])[:-1]
     best = np.full(int((sizes + 1).sum()), -np.inf)

@@ -6,7 +6,8 @@ never above, what the statistics allow. Bounds on few long segments discard most
 bounds on more and shorter ones discard others, and only survivors are compared exactly.
 
 Queries and candidates meet in blocks of bounded size, every query block with every
-candidate block.
+candidate block. Blocks of many components have fewer rows, so a task's memory does not grow
+with the length of the vectors.
 """
 
 from __future__ import annotations
@@ -21,8 +22,12 @@ from storelens.session import materialize
 
 TOP = 5
 SEGMENTS = (4, 16)
-QUERY_BLOCK = 2048
-CANDIDATE_BLOCK = 16384
+# A block has at most this many rows, and at most this many components in all. Blocks of
+# queries and of candidates are equally large, which copies the fewest rows.
+BLOCK_ROWS = 8192
+BLOCK_COMPONENTS = 1 << 22
+# Pairs of a query and a candidate that are looked at together.
+PAIRS = 1 << 20
 SCALE = 256
 
 
@@ -32,14 +37,31 @@ def _matrix(table: pa.Table) -> np.ndarray:
     return np.asarray(column.flatten()).reshape(len(table), -1)
 
 
+def _products(left: np.ndarray, right: np.ndarray, q: np.ndarray, v: np.ndarray) -> np.ndarray:
+    """Inner products of the pairs of rows (q, v): one matrix product where most rows meet,
+    else pair by pair, in runs of bounded size."""
+    if 64 * len(q) > len(left) * len(right):
+        return (left @ right.T)[q, v]
+    run = max(1, PAIRS // left.shape[1])
+    out = np.empty(len(q), dtype=left.dtype)
+    for i in range(0, len(q), run):
+        out[i:i + run] = np.einsum("ij,ij->i", left[q[i:i + run]], right[v[i:i + run]])
+    return out
+
+
 def _statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
     """Per segment the mean and the deviation, scaled so that the product of two vectors'
     statistics is the highest inner product they allow."""
-    parts = np.array_split(vectors.astype(np.float64), min(segments, vectors.shape[1]), axis=1)
+    parts = np.array_split(vectors.astype(np.float64, copy=False), min(segments, vectors.shape[1]), axis=1)
     root = np.sqrt([p.shape[1] for p in parts])
     return np.concatenate([np.stack([p.mean(axis=1) for p in parts], 1) * root, np.stack([p.std(axis=1) for p in parts], 1) * root], 1)
 
 
+def _allows(bound: np.ndarray, limit: np.ndarray) -> np.ndarray:
+    """Whether a product may reach the limit, with room for rounding in the bound."""
+    return bound + 1e-6 + 3e-9 * np.abs(bound) >= limit
+
+
 def _best(query: np.ndarray, vec: np.ndarray, score: np.ndarray, top: int) -> np.ndarray:
     """Indices of each query's highest scores, ties to the smaller vector id."""
     order = np.lexsort((vec, -score, query))
@@ -52,18 +74,20 @@ def search_block(query_ids: np.ndarray, queries: np.ndarray, vec_ids: np.ndarray
     """(query row, vector id, score) of the ``top`` best vectors of this block per query."""
     rows, ids, scores = (np.zeros(0, np.int64) for _ in range(3))
     limit = np.full(len(queries), -np.inf)
+    # Sums of whole numbers below 2^53 are exact in floating point, which multiplies faster.
+    highest = [float(np.abs(m.astype(np.float64)).max()) for m in (queries, vectors)]
+    if highest[0] * highest[1] * queries.shape[1] < 2 ** 53:
+        queries, vectors = queries.astype(np.float64), vectors.astype(np.float64)
     levels = [(_statistics(queries, s), _statistics(vectors, s)) for s in SEGMENTS]
-    for start in range(0, len(vectors), 512):
-        part = slice(start, min(start + 512, len(vectors)))
-        q, v = np.nonzero(query_ids[:, None] != vec_ids[part][None, :])
-        for k, (own, other) in enumerate(levels):
-            if k == 0:
-                bound = (own @ other[part].T)[q, v]
-            else:
-                bound = np.einsum("ij,ij->i", own[q], other[part][v])
-            alive = bound * (1 + 1e-9) + 1e-6 + 2e-9 * np.abs(bound) >= limit[q]
+    width = max(1, PAIRS // len(queries))
+    for start in range(0, len(vectors), width):
+        part = slice(start, min(start + width, len(vectors)))
+        coarse = levels[0][0] @ levels[0][1][part].T
+        q, v = np.nonzero(_allows(coarse, limit[:, None]) & (query_ids[:, None] != vec_ids[part][None, :]))
+        for own, other in levels[1:]:
+            alive = _allows(_products(own, other[part], q, v), limit[q])
             q, v = q[alive], v[alive]
-        exact = np.einsum("ij,ij->i", queries[q], vectors[part][v])
+        exact = _products(queries, vectors[part], q, v).astype(np.int64)
         rows, ids, scores = (np.concatenate(x) for x in ((rows, q), (ids, vec_ids[part][v]), (scores, exact)))
         keep = _best(rows, ids, scores, top)
         rows, ids, scores = rows[keep], ids[keep], scores[keep]
@@ -92,8 +116,12 @@ def top_products(queries: DataFrame, candidates: DataFrame) -> DataFrame:
     """
     usable = lambda df: materialize(df.select("id", "v").where("id is not null and size(v) > 0").distinct(), "vectors")
     queries, candidates = usable(queries), usable(candidates)
-    query_blocks = max(1, -(-queries.count() // QUERY_BLOCK))
-    candidate_blocks = max(1, -(-candidates.count() // CANDIDATE_BLOCK))
+
+    def blocks(rows: DataFrame) -> int:
+        count, longest = rows.agg(F.count(F.lit(1)), F.max(F.size("v"))).first()
+        return max(1, -(-count // max(1, min(BLOCK_ROWS, BLOCK_COMPONENTS // (longest or 1)))))
+
+    query_blocks, candidate_blocks = blocks(queries), blocks(candidates)
     own = F.xxhash64("id")
     left = queries.select("id", "v", F.size("v").alias("d"), F.pmod(own, F.lit(query_blocks)).alias("qb"),
                           F.explode(F.sequence(F.lit(0), F.lit(candidate_blocks - 1))).alias("cb"))

@@ -172,6 +172,20 @@ def test_pieces_have_the_best_score():
         assert sum(vocabulary["scores"][i] for i in ids) == pytest.approx(best[-1])
 
 
+def test_long_words_are_cut_as_among_others():
+    """Long words made up for this test, with and without letters outside the vocabulary."""
+    vocabulary = {"pieces": [b"ab", b"b", b" ", b"a", b"aba", b"ba", "é".encode()], "ids": list(range(7)),
+                  "bytes": list(range(10, 266)), "scores": [-1.5, -3.0, -1.0, -2.5, -2.2, -1.1, -4.0]}
+    automaton = pieces._automaton(vocabulary)
+    rng = np.random.default_rng(5)
+    words = ["".join(rng.choice(list("abé日😀"), size)).encode() for size in (900, 700, 600, 5, 0)]
+    data, lengths = np.frombuffer(b"".join(words), np.uint8), np.array([len(w) for w in words])
+    starts = np.cumsum(lengths) - lengths
+    for got, expected in zip(pieces._best_cuts(automaton, data, starts, lengths),
+                             pieces._cuts_side_by_side(automaton, data, starts, lengths)):
+        assert got.tolist() == expected.tolist()
+
+
 def test_languages_on_held_out_texts(spark, none):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
     model = language_id.train(docs.where("doc_id % 3 <> 1"), 50)
@@ -228,7 +242,8 @@ def test_rare_words_get_classes_and_all_are_scored(spark, monkeypatch):
         assert r.score == pytest.approx(right[r.row.doc_id].score)
 
 
-def test_search_equals_brute_force(spark):
+def test_search_equals_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(similarity_search, "BLOCK_ROWS", 70)
     rng = np.random.default_rng(3)
     vectors = rng.integers(-9, 9, (300, 20))
     frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)] + [(300, []), (301, [1, 2])], "id long, v array<long>")
@@ -239,6 +254,21 @@ def test_search_equals_brute_force(spark):
     assert len(found) == 30
 
 
+@pytest.mark.parametrize("scale", [3, 2 ** 28])
+def test_pruned_search_of_a_block(monkeypatch, scale):
+    """Small values give ties; products of the large ones are beyond what floating point holds."""
+    monkeypatch.setattr(similarity_search, "PAIRS", 2000)
+    rng = np.random.default_rng(4)
+    vectors = rng.integers(-scale, scale, (400, 24))
+    ids = rng.permutation(400)
+    found = similarity_search.search_block(ids[:40], vectors[:40], ids, vectors, 5)
+    expected = []
+    for row in range(40):
+        others = sorted((-int(vectors[row] @ v), int(i)) for v, i in zip(vectors, ids) if i != ids[row])[:5]
+        expected += [(row, i, -score) for score, i in others]
+    assert sorted(zip(*[x.tolist() for x in found])) == sorted(expected)
+
+
 def test_audit_finds_exactly_the_damage(spark):
     pages = spark.createDataFrame([(i, f"http://x/{i}", "y" * (i * 37 % 900)) for i in range(400)] + [(None, None, None)],
                                   "page_id long, url string, html string")
