@@ -35,8 +35,10 @@ MIN_PERCENT = 75
 # with probability 5e-6.
 ORDERS = 64
 BAND_ROWS = 4
-# Buckets up to this many rows are compared row by row in one task; larger ones are split.
+# Buckets up to this many rows and shingles are compared row by row in one task; larger ones
+# are split.
 BUCKET_ROWS = 4096
+BUCKET_SHINGLES = 1 << 22
 # Steps of set size, by the logarithm, in which rare shingles are joined: nine down to 0.75.
 SIZE_STEPS = 32
 
@@ -170,12 +172,14 @@ def _bucket_links(table: pa.Table) -> pa.Table:
 
 
 def _apart(rows: DataFrame, found: DataFrame) -> DataFrame:
-    """Rows of buckets whose nodes are in several components (``part``), with their size."""
+    """Rows of buckets whose nodes are in several components (``part``), and whether their
+    bucket is too large for one task."""
     placed = rows.join(found, "node", "left").withColumn(
         "part", F.coalesce("component", "node")).drop("component")
     buckets = placed.groupBy("bucket").agg(
-        F.min("part").alias("low"), F.max("part").alias("high"), F.count(F.lit(1)).alias("size"))
-    return placed.join(buckets.where("low <> high").select("bucket", "size"), "bucket")
+        F.min("part").alias("low"), F.max("part").alias("high"),
+        ((F.count(F.lit(1)) > BUCKET_ROWS) | (F.sum("n") > BUCKET_SHINGLES)).alias("large"))
+    return placed.join(buckets.where("low <> high").select("bucket", "large"), "bucket")
 
 
 def _rare_pairs(rows: DataFrame, sets: DataFrame) -> DataFrame:
@@ -234,7 +238,7 @@ def similar_sets(signatures: DataFrame, texts: DataFrame) -> DataFrame:
         open_rows = materialize(_apart(current, found), "near_open")
         if not open_rows.limit(1).count():
             break
-        small, large = open_rows.where(F.col("size") <= BUCKET_ROWS), open_rows.where(F.col("size") > BUCKET_ROWS)
+        small, large = open_rows.where("not large"), open_rows.where("large")
         crowded = crowded or large.limit(1).count() > 0
         inside = small.select("bucket", "node", "part").join(sets, "node").groupBy("bucket").applyInArrow(
             _bucket_links, "a long, b long")
@@ -249,7 +253,7 @@ def similar_sets(signatures: DataFrame, texts: DataFrame) -> DataFrame:
         stored += [more, current]
         discard(open_rows)
     if crowded:
-        apart = materialize(_apart(rows, found).where(F.col("size") > BUCKET_ROWS)
+        apart = materialize(_apart(rows, found).where("large")
                             .select("node", "n", "part").distinct(), "near_apart")
         more = materialize(_confirmed(_comparable(_rare_pairs(apart, sets)), sets), "near_links")
         stored += [apart, more]

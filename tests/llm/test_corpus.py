@@ -61,10 +61,11 @@ def test_near_duplicates(docs, none):
     assert near_duplicates.grouped(none).count() == 0
 
 
-def test_similar_pairs_are_found_in_a_crowd_with_a_common_passage(spark, monkeypatch):
+@pytest.mark.parametrize("limit", ["BUCKET_ROWS", "BUCKET_SHINGLES"])
+def test_similar_pairs_are_found_in_a_crowd_with_a_common_passage(spark, monkeypatch, limit):
     # Made-up texts: all share a passage, and two by two also most of the rest; the
     # last ones have ever more besides the passage. All bands agree, so none splits the bucket.
-    monkeypatch.setattr(near_duplicates, "BUCKET_ROWS", 4)
+    monkeypatch.setattr(near_duplicates, limit, 4)
     common = prose(80, 60)
     texts = [f"{common} {prose(20, 100 + k // 2)} {prose(6, 200 + k)}" for k in range(40)]
     texts += [f"{common} {prose(8 + k, 300 + k)}" for k in range(20)]
