@@ -15,7 +15,7 @@ __all__ = ["sources", "functions", "operators", "plans", "streaming"]
 
 def _ship_functions_with_code() -> None:
     """Python functions that run on executors (the text matcher, the allocation's final
-    pass, the streaming state function) are sent with their code, so executors can run
+    pass) are sent with their code, so executors can run
     them even where this package is not installed."""
     try:
         from pyspark import cloudpickle

@@ -42,7 +42,8 @@ def _next_status(status, r):
     return F.when(applies, r["new_status_id"]).otherwise(status).cast("smallint")
 
 
-def apply_status_changes(orders: DataFrame, requests: DataFrame, piece_size: int = PIECE_SIZE) -> DataFrame:
+def apply_status_changes(orders: DataFrame, requests: DataFrame, piece_size: int = PIECE_SIZE,
+                         carried: tuple[str, ...] = ()) -> DataFrame:
     """Result code and status before/after of every request, folding each order's requests
     in (requested_at, request_id) order from the order's current status.
 
@@ -52,18 +53,18 @@ def apply_status_changes(orders: DataFrame, requests: DataFrame, piece_size: int
     (other statuses never change); composing the tables of an order's pieces in order gives
     every piece its starting status, and then each piece is folded on its own. So an order
     with a very large number of requests is spread over many tasks, and the result equals
-    one sequential fold.
+    one sequential fold. Columns of the requests named in ``carried`` follow in the results.
     """
     from storelens.functions.numbering import number_rows
 
     start = orders.select("order_id", F.col("order_status_id").cast("smallint").alias("start_status"),
                           F.lit(True).alias("exists"))
-    slim = requests.select("order_id", *REQUEST_FIELDS)
+    slim = requests.select("order_id", *REQUEST_FIELDS, *[F.col(c).alias(f"with_{c}") for c in carried])
     numbered = number_rows(
         slim, [F.col("requested_at").asc(), F.col("request_id").asc()], name="seq", keys=["order_id"],
     ).withColumn("piece", F.floor((F.col("seq") - 1) / piece_size).cast("int"))
     pieces = numbered.groupBy("order_id", "piece").agg(
-        F.array_sort(F.collect_list(F.struct("seq", *REQUEST_FIELDS))).alias("reqs")
+        F.array_sort(F.collect_list(F.struct("seq", *REQUEST_FIELDS, *[f"with_{c}" for c in carried]))).alias("reqs")
     )
     ends = {s: F.aggregate("reqs", F.lit(s).cast("smallint"), _next_status) for s in MOVABLE}
     tables = pieces.select("order_id", "piece", *[ends[s].alias(f"end{s}") for s in MOVABLE])
@@ -85,7 +86,8 @@ def apply_status_changes(orders: DataFrame, requests: DataFrame, piece_size: int
                     F.array().cast("array<struct<piece:int,piece_start:smallint>>").alias("starts"))
     starts = per_order.select("order_id", "exists", F.explode(F.aggregate("ts", init, through)["starts"]).alias("p"))         .select("order_id", "exists", "p.piece", "p.piece_start")
     joined = pieces.join(starts, ["order_id", "piece"], "inner")
-    result_type = "array<struct<request_id:bigint,result:int,status_before:smallint,status_after:smallint>>"
+    extra = "".join(f",with_{c}:{requests.schema[c].dataType.simpleString()}" for c in carried)
+    result_type = f"array<struct<request_id:bigint,result:int,status_before:smallint,status_after:smallint{extra}>>"
     exists = F.coalesce(F.col("exists"), F.lit(False))
 
     def step(acc, r):
@@ -99,7 +101,7 @@ def apply_status_changes(orders: DataFrame, requests: DataFrame, piece_size: int
         after = F.when(res == 0, r["new_status_id"]).otherwise(acc["status"]).cast("smallint")
         row = F.struct(
             r["request_id"].alias("request_id"), res.alias("result"),
-            acc["status"].alias("status_before"), after.alias("status_after"),
+            acc["status"].alias("status_before"), after.alias("status_after"), *[r[f"with_{c}"].alias(f"with_{c}") for c in carried],
         )
         return F.struct(after.alias("status"), F.array_append(acc["out"], row).alias("out"))
 
@@ -108,6 +110,7 @@ def apply_status_changes(orders: DataFrame, requests: DataFrame, piece_size: int
     return folded.select("order_id", F.explode("out").alias("o")).select(
         F.col("o.request_id").alias("request_id"), "order_id", F.col("o.result").alias("result"),
         F.col("o.status_before").alias("status_before"), F.col("o.status_after").alias("status_after"),
+        *[F.col(f"o.with_{c}").alias(c) for c in carried],
     )
 
 

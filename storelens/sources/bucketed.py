@@ -59,9 +59,11 @@ class BucketedTable:
         reader = self.spark.read.schema(self.schema)
         return reader.parquet(*[f"{self.path}/{f}" for f in folders]) if folders else self.spark.createDataFrame([], self.schema)
 
-    def read(self) -> DataFrame:
-        """The table after its last completed write; empty before the first."""
-        return self._rows(list(self.manifest()["folders"].values()))
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table after its last completed write, or the last one ``before`` a write id; empty
+        before the first."""
+        done = [w for w in self.writes() if before is None or w < before]
+        return self._rows(list(self.manifest(done[-1])["folders"].values()) if done else [])
 
     def _bucket(self, count: int) -> Column:
         return F.pmod(F.xxhash64(*self.keys), F.lit(count)).cast("int")

@@ -15,17 +15,16 @@ from __future__ import annotations
 
 import hashlib
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from storelens.functions import codes
 from storelens.functions.columns import money, utc_date
+from storelens.operators.lifecycle import apply_status_changes
 from storelens.operators.pricing import checkout_key
 from storelens.operators.reports import succeeded_refund_total, summary_columns
-from storelens.session import output_root, write_table
+from storelens.session import discard, materialize, output_root, write_table
 from storelens.sources.bucketed import BucketedTable
 from storelens.sources.tables import DDL, Store
 
@@ -50,7 +49,7 @@ def table_stream(spark: SparkSession, name: str, path: str, max_files_per_trigge
 # Version of each stream's logic and state layout. A checkpoint only resumes the same
 # logic, so a change to a stream's operators gets a new version and a fresh location.
 STREAM_VERSIONS = {
-    "dedupe_checkouts": 2, "daily_sales": 2, "decline_counts": 2, "status_changes": 1,
+    "dedupe_checkouts": 2, "daily_sales": 2, "decline_counts": 2, "status_changes": 2,
     "order_summary_upsert": 2, "abandoned_carts": 1,
 }
 
@@ -173,71 +172,57 @@ FROM (SELECT DISTINCT ON (attempt_id) * FROM payment_attempts) WHERE status_id I
 
 
 # ---------------------------------------------------------------------------------------
-# Status changes with per-order state
+# Status changes with each order's status as state
 # ---------------------------------------------------------------------------------------
 
-STATUS_RESULT = T.StructType([
-    T.StructField("request_id", T.LongType()), T.StructField("order_id", T.LongType()),
-    T.StructField("result", T.IntegerType()), T.StructField("status_before", T.ShortType()),
-    T.StructField("status_after", T.ShortType()), T.StructField("expected_status_id", T.ShortType()),
-    T.StructField("new_status_id", T.ShortType()), T.StructField("reason_id", T.ShortType()),
-    T.StructField("requested_by", T.StringType()), T.StructField("requested_at", T.TimestampType()),
-    T.StructField("note", T.StringType()),
-])
-STATUS_STATE = T.StructType([T.StructField("status", T.IntegerType()), T.StructField("exists", T.BooleanType())])
-
-
-def _fold_requests(key, batches, state: GroupState):
-    """Apply one order's requests of this micro-batch in (requested_at, request_id) order,
-    starting from the status kept in state (or the order's stored status)."""
-    allowed = set(codes.ALLOWED_MOVES)
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["requested_at", "request_id"])
-    if state.exists:
-        status, exists = state.get
-    else:
-        first = pdf.iloc[0]
-        exists = bool(first["order_exists"]) if pd.notna(first["order_exists"]) else False
-        status = int(first["start_status"]) if exists and pd.notna(first["start_status"]) else None
-    rows = []
-    for r in pdf.itertuples(index=False):
-        before = status
-        move = (int(r.expected_status_id), int(r.new_status_id))
-        if move not in allowed:
-            result = 3
-        elif not exists:
-            result = 1
-        elif status != r.expected_status_id:
-            result = 2
-        else:
-            result = 0
-            status = int(r.new_status_id)
-        rows.append((r.request_id, r.order_id, result, before, status if exists else None, r.expected_status_id,
-                     r.new_status_id, r.reason_id, r.requested_by, r.requested_at, r.note))
-    state.update((status, exists))
-    out = pd.DataFrame(rows, columns=[f.name for f in STATUS_RESULT.fields])
-    for col in ("status_before", "status_after"):
-        out[col] = out[col].astype("Int16")
-    yield out
+STATUS_STATE = "order_id bigint, status smallint, exists boolean"
+STATUS_DETAILS = ("requested_at", "expected_status_id", "new_status_id", "reason_id", "requested_by", "note")
 
 
 def status_changes_stream(requests: DataFrame, orders: DataFrame) -> DataFrame:
-    """Per order, requests folded against the order's current status kept as state."""
-    start = orders.select("order_id", F.col("order_status_id").cast("int").alias("start_status"),
+    """Requests with their order's stored status, which holds until the order has a state."""
+    start = orders.select("order_id", F.col("order_status_id").cast("smallint").alias("start_status"),
                           F.lit(True).alias("order_exists"))
-    enriched = requests.join(start, "order_id", "left")
-    return enriched.groupBy("order_id").applyInPandasWithState(
-        _fold_requests, STATUS_RESULT, STATUS_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    return requests.join(start, "order_id", "left")
+
+
+def fold_requests(arrived: DataFrame, state: DataFrame) -> DataFrame:
+    """Results of one micro-batch's requests, each order's applied in (requested_at, request_id)
+    order from the status in ``state``, or from its stored status at its first request."""
+    stored = arrived.groupBy("order_id").agg(F.first("start_status").alias("stored"), F.first("order_exists").alias("known"))
+    seen = F.col("exists").isNotNull()
+    current = stored.join(state, "order_id", "left").where(F.when(seen, F.col("exists")).otherwise(F.col("known"))).select(
+        "order_id", F.when(seen, F.col("status")).otherwise(F.col("stored")).alias("order_status_id"))
+    results = apply_status_changes(current, arrived.where("order_id IS NOT NULL"), carried=STATUS_DETAILS)
+    # A request that names no order finds none.
+    allowed = codes.is_allowed_move(F.col("expected_status_id"), F.col("new_status_id"))
+    nothing = F.lit(None).cast("smallint")
+    return results.unionByName(arrived.where("order_id IS NULL").select(
+        "request_id", "order_id", F.when(allowed, 1).otherwise(3).alias("result"), nothing.alias("status_before"),
+        nothing.alias("status_after"), *STATUS_DETAILS))
 
 
 def _write_status_batch(df: DataFrame, batch_id: int, where: str) -> None:
-    df.select("request_id", "order_id", "result", "status_before", "status_after").write.mode("overwrite") \
+    """Write a micro-batch's results and audit rows, then the statuses that the next one starts
+    from. A replayed batch starts from the same statuses as before."""
+    spark = df.sparkSession
+    table = BucketedTable(spark, f"{where}/state", STATUS_STATE, ["order_id"])
+    arrived = materialize(df, "arrived_requests")
+    results = materialize(fold_requests(arrived, table.read(before=batch_id)), "status_results")
+    results.select("request_id", "order_id", "result", "status_before", "status_after").write.mode("overwrite") \
         .parquet(f"{where}/results/batch={batch_id}")
-    df.where(F.col("result") == 0).select(
+    results.where(F.col("result") == 0).select(
         "request_id", "order_id", F.col("expected_status_id").alias("from_status_id"),
         F.col("new_status_id").alias("to_status_id"), "reason_id", F.col("requested_by").alias("changed_by"),
         F.col("requested_at").alias("changed_at"), "note",
     ).write.mode("overwrite").parquet(f"{where}/history/batch={batch_id}")
+    last = results.where("order_id IS NOT NULL").groupBy("order_id").agg(
+        F.max_by("status_after", F.struct("requested_at", "request_id")).alias("status"))
+    known = arrived.groupBy("order_id").agg(F.first("order_exists").alias("known"))
+    before = table.read(before=batch_id).select("order_id", "exists")
+    table.upsert(last.join(known, "order_id").join(before, "order_id", "left").select(
+        "order_id", "status", F.coalesce("exists", "known", F.lit(False)).alias("exists")), batch_id)
+    discard(arrived, results)
 
 
 def stream_status_changes(spark: SparkSession, root: str, path: str | None = None,

@@ -8,6 +8,7 @@ from storelens.operators import pricing as P
 from storelens.plans import lifecycle as ljobs
 from storelens.plans import reports as rjobs
 from storelens.sources.bucketed import BucketedTable
+from storelens.sources.tables import Store
 from storelens.streaming import jobs as S
 from tests.oracle import assert_same, rows_of_spark
 
@@ -39,6 +40,35 @@ def test_status_changes_stream_equals_batch(spark, root, out_dir):
     assert streamed == batch
 
 
+def test_status_changes_go_on_from_kept_statuses(spark, root, out_dir, tmp_path, monkeypatch):
+    """Requests arrive over three files and two runs; the first run stops before its second batch's
+    statuses are published, so that batch is replayed. Every order's requests are folded by Spark
+    expressions: a Python call per order takes milliseconds."""
+    folder = tmp_path / "requests_arriving"
+    files = _split(f"{root}/status_requests.parquet", folder, 3, [("requested_at", "ascending"), ("request_id", "ascending")])
+    for path, piece in files[:2]:
+        pq.write_table(piece, path)
+    publish = BucketedTable._publish
+
+    def stop(self, write_id, manifest):
+        if write_id:
+            raise RuntimeError("stopped")
+        publish(self, write_id, manifest)
+
+    with monkeypatch.context() as broken:
+        broken.setattr(BucketedTable, "_publish", stop)
+        with pytest.raises(Exception):
+            S.stream_status_changes(spark, root, path=str(folder), max_files_per_trigger=1)
+    pq.write_table(files[2][1], files[2][0])
+    streamed = S.stream_status_changes(spark, root, path=str(folder), max_files_per_trigger=1)
+    batch = ljobs.apply_status_changes(spark, root, out=out_dir + "/batch")
+    assert rows_of_spark(streamed) == rows_of_spark(batch)
+    store = Store(spark, root)
+    arrived = S.status_changes_stream(store.status_requests, store.shop_orders)
+    plan = S.fold_requests(arrived, spark.createDataFrame([], S.STATUS_STATE))._jdf.queryExecution().executedPlan().toString()
+    assert "Pandas" not in plan and "Python" not in plan
+
+
 def test_order_summary_upsert_equals_batch(spark, root, out_dir):
     streamed = S.stream_order_summary_upsert(spark, root)
     batch = rjobs.order_summary(spark, root)
