@@ -34,19 +34,25 @@ def sales_cube(orders: DataFrame, lines: DataFrame, products: DataFrame) -> Data
     """Orders, units and net revenue by month, category and country, with every subtotal.
 
     Lines are first summed by order and category, so each order enters the cube once per category
-    that it holds."""
+    that it holds, and one of its lines (``head``) counts it where categories are totalled. Only
+    the ids of orders that differ in month or country under one id are compared in the cube."""
     sold = orders.where(counts_as_sale()).select(
         "order_id", "discount_total", utc_month(F.col("created_at")).alias("month"), normalise_code(F.col("ship_country_code")).alias("country"))
     known = products.select("product_id", "category_id")
+    order, placed = Window.partitionBy("order_id"), F.struct("month", "country")
     shared = line_discounts(sold, lines).select(
-        "order_id", "month", "country", "product_id", "quantity", (F.col("gross") - F.col("share")).alias("net"))
+        "order_id", "month", "country", "product_id", "quantity", (F.col("gross") - F.col("share")).alias("net"),
+        (F.row_number().over(order.orderBy(F.col("rest").desc(), F.col("line_id").asc())) == 1).alias("head"),
+        (F.min(placed).over(order) == F.max(placed).over(order)).alias("alike"))
     by_order = shared.join(known, "product_id", "left").groupBy("order_id", *DIMENSIONS).agg(
-        F.sum("quantity").alias("units"), F.sum("net").alias("net"))
+        F.sum("quantity").alias("units"), F.sum("net").alias("net"), F.max("head").alias("head"), F.min("alike").alias("alike"))
     cube = by_order.cube(*DIMENSIONS).agg(
-        *[F.grouping(d).alias(f"over_{d}") for d in DIMENSIONS], F.count_distinct("order_id").alias("orders"),
+        *[F.grouping(d).alias(f"over_{d}") for d in DIMENSIONS], F.count_if("alike").alias("in_category"),
+        F.count_if(F.col("alike") & F.col("head")).alias("in_all"), F.count_distinct(F.when(~F.col("alike"), F.col("order_id"))).alias("unlike"),
         F.sum("units").cast("bigint").alias("units"), (F.sum("net") / 100).cast(MONEY).alias("net_revenue"))
     over = F.concat_ws(",", *[F.when(F.col(f"over_{d}") == 1, d) for d in DIMENSIONS])
-    return cube.where("orders > 0").select(*DIMENSIONS, over.alias("total_over"), "orders", "units", "net_revenue")
+    orders = F.when(F.col("over_category_id") == 1, F.col("in_all")).otherwise(F.col("in_category")) + F.col("unlike")
+    return cube.withColumn("orders", orders).where("orders > 0").select(*DIMENSIONS, over.alias("total_over"), "orders", "units", "net_revenue")
 
 
 SALES_CUBE_SQL = f"""

@@ -4,6 +4,7 @@ against plain loops on small rows made up for the test."""
 import datetime as dt
 import random
 from collections import Counter, defaultdict
+from decimal import Decimal
 from itertools import permutations
 
 import pytest
@@ -150,3 +151,21 @@ def test_export_holds_the_shoppers_own_rows(spark, root, con):
     assert_same(flat, con, customers.EXPORT_SHOPPER_DATA_SQL, "export_shopper_data")
     assert got.count() > 0 and "token" not in got.schema.simpleString()
     assert got.schema["payment_methods"].dataType.simpleString() == "array<struct<method_id:bigint,display_name:string>>"
+
+
+def test_cube_compares_only_ids_of_unlike_orders(spark, root):
+    """Order 1 stands in two countries; the others count without comparing their ids."""
+    utc, money = dt.datetime(2026, 1, 5, tzinfo=UTC), Decimal("0.00")
+    orders = spark.createDataFrame(
+        [(1, money, "US", 1, 1, utc), (1, money, "SG", 1, 1, utc), (2, money, "US", 1, 1, utc), (3, money, None, 1, 1, utc)],
+        "order_id long, discount_total decimal(18,2), ship_country_code string, payment_status_id short, order_status_id short, created_at timestamp")
+    lines = spark.createDataFrame([(i, o, p, Decimal("2.00"), 1) for i, (o, p) in enumerate([(1, 7), (1, 8), (2, 7), (2, 8), (3, 8)])],
+                                  "line_id long, order_id long, product_id long, unit_price decimal(18,2), quantity int")
+    products = spark.createDataFrame([(7, 70), (8, 80)], "product_id long, category_id long")
+    cube = accounts.sales_cube(orders, lines, products)
+    counts = {(r.category_id, r.country, r.total_over): r.orders for r in cube.collect() if "month" in r.total_over}
+    assert counts == {
+        (None, None, "month,category_id,country"): 3, (70, None, "month,country"): 2, (80, None, "month,country"): 3,
+        (None, "US", "month,category_id"): 2, (None, "SG", "month,category_id"): 1, (None, None, "month,category_id"): 1,
+        (70, "US", "month"): 2, (80, "US", "month"): 2, (70, "SG", "month"): 1, (80, "SG", "month"): 1, (80, None, "month"): 1}
+    assert "count(distinct order_id" not in cube._jdf.queryExecution().executedPlan().toString()
