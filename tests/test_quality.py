@@ -8,7 +8,7 @@ import pytest
 
 from storelens.operators import quality as Q
 from storelens.plans import quality as jobs
-from storelens.sources.tables import DDL, STORE_TABLES
+from storelens.sources.tables import DDL, STORE_TABLES, Store
 from tests.oracle import assert_same
 
 CASES = [
@@ -171,3 +171,13 @@ def test_required_fields_and_lengths_planted(spark):
         ("shoppers.recipient_name", "shoppers", "u1|1"), ("carts.product_id", "carts", "c1|2")}
     assert {tuple(r) for r in Q.dq_lengths(tables).collect()} == {
         ("shoppers.display_name", "shoppers", "u1", 101), ("categories.description", "categories", "1", 501)}
+
+
+def test_references_of_rows_that_share_an_id(spark, root):
+    """Two different history rows under one id both report, copies once, and no table is sorted by its id."""
+    tables = {name: Store(spark, root).table(name) for name in STORE_TABLES}
+    kept = tables["status_history"]
+    rows = [(1, -1, None, 0, 1, None, None, None), (1, 1, None, 0, 1, "nobody", None, None)]
+    found = Q.dq_foreign_keys(tables | {"status_history": spark.createDataFrame(rows + rows, kept.schema)})
+    assert sorted(r.rule for r in found.where("table_name = 'status_history'").collect()) == ["history_admin", "history_order"]
+    assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
