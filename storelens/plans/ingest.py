@@ -10,7 +10,6 @@ is overwritten at a fixed path, so a rerun after a stop writes the same tables.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,20 +53,18 @@ def ingest_raw_tables(spark: SparkSession, root: str, out: str | None = None) ->
     stats = []
     for name in STORE_TABLES:
         raw = store.table(name)
-        flagged = flag_rows(raw.distinct(), name)
+        flagged = flag_rows(raw, name)
         if name in MAIN_TIME:
             flagged = flagged.withColumn("month", utc_month(F.col(MAIN_TIME[name])))
-        elif name == "order_lines":
-            flagged = flagged.join(order_months, "order_id", "left")
-        parts = ["month"] if "month" in flagged.columns else None
-        # Both outputs read the same flagged rows: keep them for the two writes (a lost
-        # block recomputes to the same rows), then release them.
-        flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
-        quarantine = flagged.where(F.size("rules") > 0)
-        clean = flagged.where(F.size("rules") == 0).drop("rules")
-        write_table(quarantine, f"{target}/quarantine/{name}", parts)
-        write_table(clean, f"{target}/clean/{name}", parts)
-        flagged.unpersist()
+        # Copies of a row break the same rules, so each output drops its own; few rows break any.
+        quarantine = flagged.where(F.size("rules") > 0).distinct()
+        clean = flagged.where(F.size("rules") == 0).drop("rules").distinct()
+        if name == "order_lines":
+            quarantine, clean = (rows.join(order_months, "order_id", "left") for rows in (quarantine, clean))
+        parts = ["month"] if "month" in clean.columns else None
+        for kind, rows in (("quarantine", quarantine), ("clean", clean)):
+            # A month's rows meet in few tasks, by size, so that not every task writes a file for every month.
+            write_table(rows.hint("rebalance", "month") if parts else rows, f"{target}/{kind}/{name}", parts)
         rows_read = raw.count()
         kept = spark.read.schema(clean.schema).parquet(f"{target}/clean/{name}").count()
         quarantined = spark.read.schema(quarantine.schema).parquet(f"{target}/quarantine/{name}").count()

@@ -57,3 +57,10 @@ def test_ingest_refuses_a_changed_schema(spark, tmp_path):
     pq.write_table(changed, root / "categories.parquet")
     with pytest.raises(ingest.SchemaMismatch, match="categories.display_order"):
         ingest.ingest_raw_tables(spark, str(root), str(tmp_path / "out"))
+
+
+def test_ingest_writes_one_file_for_a_small_month(spark, root, tmp_path):
+    ingest.ingest_raw_tables(spark, root, str(tmp_path))
+    for name in ("shop_orders", "order_lines", "status_history"):
+        months = [m for m in (tmp_path / "clean" / name).iterdir() if m.is_dir()]
+        assert months and all(len(list(m.glob("*.parquet"))) == 1 for m in months)
