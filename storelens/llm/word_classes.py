@@ -8,8 +8,9 @@ and from how often a class emits the word, mixed with plain word frequencies, so
 impossible.
 
 The ``LOCAL_WORDS`` most frequent words are numbered, and the training texts are stored once as
-these numbers for the sweeps. A rarer word chooses its class last, from its numbered neighbours; as
-a neighbour it counts as one of a class of other words.
+these numbers for the sweeps; every worker holds their classes. The classes of all rarer words stay
+in a table, which each sweep joins to the places where these words stand. Both kinds choose in every
+sweep and count alike as neighbours.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ CLASSES = 32
 SWEEPS = 6
 # Two more classes: words never seen (or without a class yet), and the end token.
 UNSEEN, LAST, WIDTH = CLASSES, CLASSES + 1, CLASSES + 2
+# A neighbour whose class is not at hand.
+ABSENT = -1
 # Words whose counts and classes every worker holds (a few bytes each); those of all others are joined.
 LOCAL_WORDS = 2_000_000
 # Tokens whose neighbours are counted in memory before the sums are passed on.
@@ -57,12 +60,34 @@ def _word_counts(batches):
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts.astype(np.int64))], names=["word", "n"])
 
 
-def _class_ids(keys: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """Place of each token in the sorted ``keys``; ``len(keys)`` for others."""
+def _finder(keys: np.ndarray):
+    """A function that gives the place of each token in the sorted ``keys``; ``len(keys)`` for others.
+
+    Hashes are spread evenly, so their leading bits lead to within a few places of the key."""
     if not len(keys):
+        return lambda tokens: np.zeros(len(tokens), dtype=np.int64)
+    bits, last = len(keys).bit_length(), len(keys) - 1
+    shift = np.uint64(64 - bits)
+    ends = np.cumsum(np.bincount((keys >> shift).astype(np.int64), minlength=1 << bits))
+    starts = np.minimum(np.concatenate([[0], ends[:-1]]), last).astype(np.int32)
+
+    def find(tokens: np.ndarray) -> np.ndarray:
+        at = starts[tokens >> shift]
+        short = np.flatnonzero(keys[at] < tokens)
+        while len(short := short[at[short] < last]):
+            at[short] += 1
+            short = short[keys[at[short]] < tokens[short]]
+        return np.where(keys[at] == tokens, at, len(keys))
+
+    return find
+
+
+def _place_in(words: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """Place of each token in a few sorted ``words``; ``len(words)`` for others."""
+    if not len(words):
         return np.zeros(len(tokens), dtype=np.int64)
-    at = np.minimum(np.searchsorted(keys, tokens), len(keys) - 1)
-    return np.where(keys[at] == tokens, at, len(keys))
+    at = np.minimum(np.searchsorted(words, tokens), len(words) - 1)
+    return np.where(words[at] == tokens, at, len(words))
 
 
 def exchange_classes(pairs: np.ndarray, classes: int, fixed: int, sweeps: int = SWEEPS) -> np.ndarray:
@@ -104,14 +129,33 @@ def exchange_classes(pairs: np.ndarray, classes: int, fixed: int, sweeps: int =
     return place
 
 
+def _lists(values: list[np.ndarray], bounds: np.ndarray) -> list[pa.ListArray]:
+    return [pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(x)) for x in values]
+
+
 def _numbered(shared, batches):
     """Each text as the numbers of its words, from its end token before the text to the one
-    after it; ``len(keys)`` for words without a number."""
+    after it; ``len(keys)`` for words without a number, whose hashes follow in ``rare``."""
+    find, size = _finder(shared.value), len(shared.value)
     for batch in batches:
         for _, data, offsets in text_slices(batch.column("text")):
             tokens, bounds = _tokens(data, offsets)
-            codes = _class_ids(shared.value, tokens).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(codes))], names=["codes"])
+            codes = find(tokens).astype(np.int32)
+            rare = codes == size
+            rare_bounds = np.concatenate([[0], np.cumsum(rare)])[bounds]
+            yield pa.RecordBatch.from_arrays([*_lists([codes], bounds), *_lists([tokens[rare].view(np.int64)], rare_bounds)],
+                                             names=["codes", "rare"])
+
+
+def _rare_neighbours(size: int, batches):
+    """Every place of a word without a number, with the words before and after it: their
+    numbers or, without one, their hashes."""
+    for batch in batches:
+        words = batch.column("codes").flatten().to_numpy().astype(np.int64)
+        at = np.flatnonzero(words == size)
+        words[at] = batch.column("rare").flatten().to_numpy()
+        # Every text ends with the end token, which also stands before the first word.
+        yield pa.RecordBatch.from_arrays([pa.array(words[x]) for x in (at, at - 1, at + 1)], names=["word", "before", "after"])
 
 
 def _first_places(texts: DataFrame, first: np.ndarray, size: int, end: int) -> np.ndarray:
@@ -128,28 +172,49 @@ def _first_places(texts: DataFrame, first: np.ndarray, size: int, end: int) -> n
             found, n = np.unique(np.roll(at, 1) * width + at, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n.astype(np.int64))], names=["cell", "n"])
 
-    counts = texts.mapInArrow(cells, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    counts = texts.select("codes").mapInArrow(cells, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     shared.unpersist()
     matrix = np.bincount(counts["cell"].to_numpy(), counts["n"].to_numpy(), width * width).reshape(width, width)
     return exchange_classes(matrix, CLASSES, 2)[:len(first)]
 
 
-def _beside(words: np.ndarray, places: np.ndarray, keep: np.ndarray):
-    """``word``, and how often (``times``) each class stands before it (``slot`` is the class) and
-    after it (``slot`` is the class and ``WIDTH``), over texts that lie end to end. Each ends with
-    the end token, which stands before the first word, too. ``words`` are small numbers; only
-    those to ``keep`` are counted."""
-    before, after = np.roll(places, 1)[keep], np.roll(places, -1)[keep]
-    own = words[keep].astype(np.int32) * np.int32(2 * WIDTH)
-    cells, times = np.unique(np.concatenate([own + before, own + after + np.int32(WIDTH)]), return_counts=True)
+def _rows(cells: np.ndarray, times: np.ndarray):
+    """The words of sorted ``cells`` (word, then slot), and their lists of slots and times."""
     row = cells // (2 * WIDTH)
     heads = np.flatnonzero(np.diff(row, prepend=-1))
-    bounds = pa.array(np.append(heads, len(row)).astype(np.int32))
-    lists = [pa.ListArray.from_arrays(bounds, pa.array(x)) for x in ((cells - row * (2 * WIDTH)).astype(np.int8), times.astype(np.int32))]
-    return row[heads].astype(np.int64), lists
+    return row[heads].astype(np.int64), _lists([(cells - row * (2 * WIDTH)).astype(np.int8), times.astype(np.int32)], np.append(heads, len(row)))
+
+
+def _beside(codes: np.ndarray, place: np.ndarray):
+    """Of each numbered word its class ``place``, and how often (``times``) each class stands before
+    it (``slot`` is the class) and after it (``slot`` is the class and ``WIDTH``), over texts that lie
+    end to end. Each ends with the end token, which stands before the first word, too. Neighbours
+    without a number are left out: :func:`_beside_rare` counts them."""
+    places, own = place[codes], codes * np.int32(2 * WIDTH)
+    before, after, numbered = np.roll(places, 1), np.roll(places, -1), places != ABSENT
+    cells = np.concatenate([(own + before)[numbered & (before != ABSENT)], (own + after + np.int32(WIDTH))[numbered & (after != ABSENT)]])
+    word, lists = _rows(*np.unique(cells, return_counts=True))
+    return pa.RecordBatch.from_arrays([pa.array(word), pa.array(place[word]), *lists], names=_BESIDE_NAMES)
 
 
-_BESIDE = "word long, slot array<byte>, times array<int>"
+def _beside_rare(word: np.ndarray, own: np.ndarray, before: np.ndarray, after: np.ndarray, place: np.ndarray):
+    """The same for places of words without a number, of class ``own``: what stands beside them, and
+    they beside their neighbours. Of two such words side by side each counts for the other."""
+    size = len(place) - 1
+    at_hand = lambda x: place[np.where((x >= 0) & (x < size), x, size)]
+    left, right = at_hand(before), at_hand(after)
+    kinds, number = np.unique(np.concatenate([word, word, before, after]), return_inverse=True)
+    slots = np.concatenate([np.maximum(left, 0), np.maximum(right, 0) + WIDTH, own + WIDTH, own])
+    counted = np.concatenate([left != ABSENT, right != ABSENT, np.ones(2 * len(word), dtype=bool)])
+    cells, at = np.unique(number * (2 * WIDTH) + slots, return_inverse=True)
+    row, lists = _rows(cells, np.bincount(at, counted))
+    places = at_hand(kinds)
+    places[number[:len(word)]] = own
+    return pa.RecordBatch.from_arrays([pa.array(kinds[row]), pa.array(places[row]), *lists], names=_BESIDE_NAMES)
+
+
+_BESIDE = "word long, place byte, slot array<byte>, times array<int>"
+_BESIDE_NAMES = ["word", "place", "slot", "times"]
 
 
 def _gathered(batches, parts, size):
@@ -167,38 +232,40 @@ def _gathered(batches, parts, size):
 
 
 def _summed(beside: DataFrame) -> DataFrame:
-    """One row per word, with a dense list of ``2 * WIDTH`` counts. A word has at most one row for
+    """One row per word, with its class and the sums of its counts. A word has at most one row for
     each run of ``COUNTED_TOKENS`` tokens, so no word's rows are many."""
     def run(batches):
-        last, open_sum = None, None
+        last, open_sum, open_place = None, None, None
         for batch in batches:
             if not len(batch):
                 continue
             word = batch.column("word").to_numpy()
-            heads = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]]))
-            rows = np.repeat(np.cumsum(np.concatenate([[True], word[1:] != word[:-1]])) - 1, np.diff(np.asarray(batch.column("slot").offsets)))
+            new = np.concatenate([[True], word[1:] != word[:-1]])
+            heads = np.flatnonzero(new)
+            rows = np.repeat(np.cumsum(new) - 1, np.diff(np.asarray(batch.column("slot").offsets)))
             cells = rows * (2 * WIDTH) + batch.column("slot").flatten().to_numpy()
             sums = np.bincount(cells, batch.column("times").flatten().to_numpy(), len(heads) * 2 * WIDTH).reshape(-1, 2 * WIDTH).astype(np.int64)
-            words = word[heads]
+            # Rows that do not know the word's class hold ABSENT, which is less than any class.
+            words, places = word[heads], np.maximum.reduceat(batch.column("place").to_numpy(), heads)
             if last is not None:
                 if words[0] == last:
                     sums[0] += open_sum
+                    places[0] = max(places[0], open_place)
                 else:
-                    words, sums = np.append(last, words), np.concatenate([open_sum[None], sums])
-            last, open_sum = words[-1], sums[-1]
+                    words, sums, places = np.append(last, words), np.concatenate([open_sum[None], sums]), np.append(open_place, places)
+            last, open_sum, open_place = words[-1], sums[-1], places[-1]
             if len(words) > 1:
-                yield made(words[:-1], sums[:-1])
+                yield made(words[:-1], places[:-1], sums[:-1])
         if last is not None:
-            yield made(np.array([last]), open_sum[None])
+            yield made(np.array([last]), np.array([open_place]), open_sum[None])
 
-    def made(words, sums):
+    def made(words, places, sums):
         # Most words meet few classes: only those are written.
         row, slot = np.nonzero(sums)
-        bounds = np.searchsorted(row, np.arange(len(words) + 1)).astype(np.int32)
-        lists = [pa.ListArray.from_arrays(pa.array(bounds), pa.array(x)) for x in (slot.astype(np.int8), sums[row, slot].astype(np.int64))]
-        return pa.RecordBatch.from_arrays([pa.array(words), *lists], names=["word", "slot", "times"])
+        lists = _lists([slot.astype(np.int8), sums[row, slot].astype(np.int64)], np.searchsorted(row, np.arange(len(words) + 1)))
+        return pa.RecordBatch.from_arrays([pa.array(words), pa.array(places), *lists], names=_BESIDE_NAMES)
 
-    return beside.repartition("word").sortWithinPartitions("word").mapInArrow(run, "word long, slot array<byte>, times array<long>")
+    return beside.repartition("word").sortWithinPartitions("word").mapInArrow(run, "word long, place byte, slot array<byte>, times array<long>")
 
 
 def _cells(batch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -207,16 +274,14 @@ def _cells(batch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return rows, batch.column("slot").flatten().to_numpy().astype(np.int64), batch.column("times").flatten().to_numpy()
 
 
-def _transitions(near: DataFrame, place: np.ndarray) -> np.ndarray:
-    """How often each class follows each, from the summed rows of numbered words."""
-    shared = near.sparkSession.sparkContext.broadcast(place)
-
+def _transitions(near: DataFrame) -> np.ndarray:
+    """How often each class follows each, from the summed rows of all words."""
     def run(batches):
         total = np.zeros(WIDTH * WIDTH)
         for batch in batches:
             rows, slot, times = _cells(batch)
             after = slot >= WIDTH
-            own = shared.value[batch.column("word").to_numpy()].astype(np.int64)[rows[after]]
+            own = batch.column("place").to_numpy().astype(np.int64)[rows[after]]
             total += np.bincount(own * WIDTH + slot[after] - WIDTH, times[after], WIDTH * WIDTH)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(WIDTH * WIDTH)), pa.array(total)], names=["cell", "n"])
 
@@ -225,7 +290,8 @@ def _transitions(near: DataFrame, place: np.ndarray) -> np.ndarray:
 
 
 def _chosen(near: DataFrame, follow: np.ndarray) -> DataFrame:
-    """``word``, its count ``n`` and the class under which its neighbours are most likely."""
+    """``word``, its count ``n``, its class ``place`` and the one under which its neighbours are
+    most likely (``best``)."""
     smooth = follow + 0.1
     gain = np.log(np.concatenate([smooth[:, :CLASSES], (smooth[:CLASSES] / smooth[:CLASSES].sum(1, keepdims=True)).T]))
     size = np.log(smooth.sum(0)[:CLASSES])
@@ -238,10 +304,10 @@ def _chosen(near: DataFrame, follow: np.ndarray) -> DataFrame:
             heads = np.searchsorted(rows, np.arange(len(batch)))
             n = np.add.reduceat(np.where(slot < WIDTH, times, 0), heads)
             score = np.add.reduceat(gain[slot] * times[:, None], heads) - n[:, None] * size
-            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(n), pa.array(score.argmax(1).astype(np.int32))],
-                                             names=["word", "n", "place"])
+            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(n), batch.column("place"), pa.array(score.argmax(1).astype(np.int8))],
+                                             names=["word", "n", "place", "best"])
 
-    return near.mapInArrow(run, "word long, n long, place int")
+    return near.mapInArrow(run, "word long, n long, place byte, best byte")
 
 
 def train(texts: DataFrame) -> tuple[dict, DataFrame]:
@@ -266,60 +332,57 @@ def train(texts: DataFrame) -> tuple[dict, DataFrame]:
         return model, spark.createDataFrame([], "word long, n long, place int")
     shared = spark.sparkContext.broadcast(keys)
     end = int(np.searchsorted(keys, END))
-    numbered = materialize(texts.select("text").mapInArrow(lambda batches: _numbered(shared, batches), "codes array<int>"), "word_numbers")
+    numbered = materialize(texts.select("text").mapInArrow(lambda batches: _numbered(shared, batches), "codes array<int>, rare array<long>"),
+                           "word_numbers")
+    shared.unpersist()
+    size = len(keys)
     first = np.lexsort((keys, -sizes))[:FIRST_WORDS + 1]
     first = first[first != end]
-    place = np.full(len(keys) + 1, UNSEEN, dtype=np.int8)
-    place[first], place[end] = _first_places(numbered, first, len(keys), end), LAST
-
-    def sweep(place: np.ndarray) -> tuple[DataFrame, np.ndarray]:
+    place = np.full(size + 1, UNSEEN, dtype=np.int8)
+    place[first], place[end], place[size] = _first_places(numbered, first, size, end), LAST, ABSENT
+    is_rare = ~F.col("word").between(0, size - 1)
+    spots = None
+    if kinds > size:
+        spots = materialize(numbered.mapInArrow(lambda batches: _rare_neighbours(size, batches), "word long, before long, after long"), "rare_words")
+
+    def sweep(place: np.ndarray, rare_places: DataFrame | None) -> tuple[DataFrame, np.ndarray]:
         current = spark.sparkContext.broadcast(place)
 
         def run(batches):
             for (codes,) in _gathered(batches, lambda b: [(b.column("codes").flatten().to_numpy(),)], COUNTED_TOKENS):
-                word, lists = _beside(codes, current.value[codes], codes < len(current.value) - 1)
-                yield pa.RecordBatch.from_arrays([pa.array(word), *lists], names=["word", "slot", "times"])
-
-        near = materialize(_summed(numbered.mapInArrow(run, _BESIDE)), "word_neighbours")
+                yield _beside(codes, current.value)
+
+        def run_rare(batches):
+            columns = lambda b: [[b.column(c).to_numpy() for c in ("word", "place", "before", "after")]]
+            for word, own, before, after in _gathered(batches, columns, COUNTED_TOKENS // 4):
+                yield _beside_rare(word, own, before, after, current.value)
+
+        beside = numbered.select("codes").mapInArrow(run, _BESIDE)
+        if spots is not None:
+            placed = spots.withColumn("place", F.lit(UNSEEN).cast("byte")) if rare_places is None else spots.join(rare_places, "word")
+            beside = beside.union(placed.mapInArrow(run_rare, _BESIDE))
+        near = materialize(_summed(beside), "word_neighbours")
         current.unpersist()
-        return near, _transitions(near, place)
+        return near, _transitions(near)
 
+    near, follow = sweep(place, None)
     for turn in range(SWEEPS):
-        near, follow = sweep(place)
-        found = _chosen(near, follow).select("word", "place").toArrow()
-        discard(near)
-        word, new = found["word"].to_numpy(), found["place"].to_numpy().astype(np.int8)
         # Words that have a class move in every second sweep, so that neighbours do not swap places.
-        moves = (word != end) & ((place[word] == UNSEEN) | ((keys[word] + np.uint64(turn)) % np.uint64(2) == 0))
-        place[word[moves]] = new[moves]
-    near, follow = sweep(place)
-    discard(near, numbered)
-    final = spark.sparkContext.broadcast(place)
-
-    def rare(batches):
-        def parts(batch):
-            for _, data, offsets in text_slices(batch.column("text")):
-                tokens, _ = _tokens(data, offsets)
-                codes = _class_ids(shared.value, tokens)
-                yield tokens.view(np.int64), final.value[codes], codes == len(shared.value)
-
-        for words, places, without in _gathered(batches, parts, COUNTED_TOKENS):
-            kinds, number = np.unique(words[without], return_inverse=True)
-            numbers = np.zeros(len(words), dtype=np.int32)
-            numbers[without] = number
-            word, lists = _beside(numbers, places, without)
-            yield pa.RecordBatch.from_arrays([pa.array(kinds[word]), *lists], names=["word", "slot", "times"])
-
-    chosen = materialize(_chosen(_summed(texts.select("text").mapInArrow(rare, _BESIDE)), follow), "word_places")
-    shared.unpersist()
-    final.unpersist()
+        moves = (F.col("place") == UNSEEN) | (F.col("word").bitwiseAND(1) == turn % 2)
+        rare_places = _chosen(near.where(is_rare), follow).select("word", F.when(moves, F.col("best")).otherwise(F.col("place")).alias("place"))
+        found = _chosen(near.where(~is_rare), follow).select("word", "best").toArrow()
+        word, new = found["word"].to_numpy(), found["best"].to_numpy()
+        moved = (word != end) & ((place[word] == UNSEEN) | (keys[word] % np.uint64(2) == turn % 2))
+        place[word[moved]] = new[moved]
+        before = near
+        near, follow = sweep(place, rare_places)
+        discard(before)
+    chosen = materialize(_chosen(near.where(is_rare), follow).select("word", "n", F.col("place").cast("int").alias("place")), "word_places")
+    discard(near, numbered, *([] if spots is None else [spots]))
     rarer = np.zeros(WIDTH)
     for row in chosen.groupBy("place").agg(F.sum("n").alias("n")).collect():
         rarer[row.place] = row.n
     emitted = np.bincount(place[:-1], sizes, WIDTH) + rarer
-    # What followed as some rarer word is shared out to the classes that those words have chosen.
-    follow += np.outer(follow[:, UNSEEN], rarer / max(rarer.sum(), 1))
-    follow[:, UNSEEN] = 0
     moves = follow + 0.1
     return {"keys": keys, "sizes": sizes, "place": place[:-1], "emitted": emitted, "moves": moves / moves.sum(1, keepdims=True),
             "tokens": int(tokens), "kinds": int(kinds)}, chosen
@@ -332,16 +395,16 @@ def _log_scores(model: dict, before: np.ndarray, kind: np.ndarray, count: np.nda
     return np.log10(plain), np.log10(CLASS_WEIGHT * model["moves"][before, kind] * emit + (1 - CLASS_WEIGHT) * plain)
 
 
-def _scored(model: dict, data: np.ndarray, offsets: np.ndarray):
+def _scored(model: dict, find, data: np.ndarray, offsets: np.ndarray):
     """Per text: tokens, and of those that are at hand like the word before them the known
     ones, base score and model score. The others follow as pairs (word before, word), end to
     end with bounds: a word at hand is its place in the model's keys, another its hash."""
     tokens, bounds = _tokens(data, offsets)
     keys = model["keys"]
-    at = _class_ids(keys, tokens)
+    at = find(tokens)
     local = at < len(keys)
     code = np.where(local, at, tokens.view(np.int64))
-    end = _class_ids(keys, np.array([END]))[0]
+    end = find(np.array([END]))[0]
     previous = np.concatenate([[end if end < len(keys) else int(END)], code[:-1]])
     previous_local = np.concatenate([[end < len(keys)], local[:-1]])
     here = local & previous_local
@@ -360,9 +423,10 @@ def score_texts(docs: DataFrame, model: dict, counts: DataFrame) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
+        find = _finder(shared.value["keys"])
         for batch in batches:
             for row, data, offsets in text_slices(batch.column("text")):
-                n, known, base, score, rest, bounds = _scored(shared.value, data, offsets)
+                n, known, base, score, rest, bounds = _scored(shared.value, find, data, offsets)
                 part = batch.slice(row, len(n))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("row"), pa.array(n.astype(np.int64)), pa.array(known), pa.array(base), pa.array(score),
@@ -380,7 +444,7 @@ def score_texts(docs: DataFrame, model: dict, counts: DataFrame) -> DataFrame:
             code = lists.flatten().to_numpy()
             local = (code >= 0) & (code < len(model["keys"]))
             spot = np.where(local, code, len(model["keys"]))
-            found = _class_ids(word, code)
+            found = _place_in(word, code)
             pick = lambda own, joined, none: np.where(local, np.append(own, none)[spot], np.append(joined[at], none)[found])
             place, count = pick(model["place"], kind, UNSEEN), pick(model["sizes"], size, 0)
             scores = _log_scores(model, place[::2], place[1::2], count[1::2])

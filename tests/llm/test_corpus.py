@@ -241,6 +241,12 @@ def test_rare_words_get_classes_and_all_are_scored(spark, monkeypatch):
     whole = dict(model, keys=word.view(np.uint64), sizes=n, place=place)
     for r in word_classes.score_texts(docs, whole, counts).collect():
         assert r.score == pytest.approx(right[r.row.doc_id].score)
+    # Words choose the same classes wherever their classes are kept.
+    monkeypatch.setattr(word_classes, "LOCAL_WORDS", 1000)
+    every, none_left = word_classes.train(docs)
+    assert none_left.count() == 0 and every["keys"].view(np.int64).tolist() == word.tolist()
+    assert every["place"].tolist() == place.tolist()
+    assert np.allclose(every["moves"], model["moves"]) and np.allclose(every["emitted"], model["emitted"])
 
 
 def test_search_equals_brute_force(spark, monkeypatch):
