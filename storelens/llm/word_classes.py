@@ -38,6 +38,11 @@ LOCAL_WORDS = 2_000_000
 COUNTED_TOKENS = 1 << 21
 CLASS_WEIGHT = 0.7
 END = np.uint64(1)
+# Lists of numbers are kept as bytes, which Spark copies whole; it would convert an array value by value.
+CODE, HASH = np.dtype(np.int32), np.dtype(np.int64)
+# How often (``times``) a class stands beside a word: in one run of tokens, and in all.
+COUNT = np.dtype([("slot", np.int8), ("times", np.int32)])
+TOTAL = np.dtype([("slot", np.int8), ("times", np.int64)])
 
 
 def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -129,8 +134,27 @@ def exchange_classes(pairs: np.ndarray, classes: int, fixed: int, sweeps: int =
     return place
 
 
-def _lists(values: list[np.ndarray], bounds: np.ndarray) -> list[pa.ListArray]:
-    return [pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(x)) for x in values]
+def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Each row's run of ``values`` as bytes."""
+    offsets = pa.py_buffer(bounds.astype(np.int64) * values.dtype.itemsize)
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values.tobytes())]).cast(pa.binary())
+
+
+def _unpacked(column: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The values of all rows end to end, and ``rows + 1`` bounds."""
+    column = column.cast(pa.large_binary())
+    if not len(column):
+        return np.zeros(0, kind), np.zeros(1, np.int64)
+    offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
+    size = int(offsets[-1] - offsets[0])
+    values = np.frombuffer(column.buffers()[2], kind, size // kind.itemsize, int(offsets[0])) if size else np.zeros(0, kind)
+    return values, (offsets - offsets[0]) // kind.itemsize
+
+
+def _counts(slot: np.ndarray, times: np.ndarray, kind: np.dtype) -> np.ndarray:
+    both = np.empty(len(slot), kind)
+    both["slot"], both["times"] = slot, times
+    return both
 
 
 def _numbered(shared, batches):
@@ -143,17 +167,16 @@ def _numbered(shared, batches):
             codes = find(tokens).astype(np.int32)
             rare = codes == size
             rare_bounds = np.concatenate([[0], np.cumsum(rare)])[bounds]
-            yield pa.RecordBatch.from_arrays([*_lists([codes], bounds), *_lists([tokens[rare].view(np.int64)], rare_bounds)],
-                                             names=["codes", "rare"])
+            yield pa.RecordBatch.from_arrays([_packed(codes, bounds), _packed(tokens[rare], rare_bounds)], names=["codes", "rare"])
 
 
 def _rare_neighbours(size: int, batches):
     """Every place of a word without a number, with the words before and after it: their
     numbers or, without one, their hashes."""
     for batch in batches:
-        words = batch.column("codes").flatten().to_numpy().astype(np.int64)
+        words = _unpacked(batch.column("codes"), CODE)[0].astype(np.int64)
         at = np.flatnonzero(words == size)
-        words[at] = batch.column("rare").flatten().to_numpy()
+        words[at] = _unpacked(batch.column("rare"), HASH)[0]
         # Every text ends with the end token, which also stands before the first word.
         yield pa.RecordBatch.from_arrays([pa.array(words[x]) for x in (at, at - 1, at + 1)], names=["word", "before", "after"])
 
@@ -167,7 +190,7 @@ def _first_places(texts: DataFrame, first: np.ndarray, size: int, end: int) -> n
 
     def cells(batches):
         for batch in batches:
-            at = shared.value[batch.column("codes").flatten().to_numpy()]
+            at = shared.value[_unpacked(batch.column("codes"), CODE)[0]]
             # Every text ends with the end token, which also stands before the first word.
             found, n = np.unique(np.roll(at, 1) * width + at, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n.astype(np.int64))], names=["cell", "n"])
@@ -179,10 +202,10 @@ def _first_places(texts: DataFrame, first: np.ndarray, size: int, end: int) -> n
 
 
 def _rows(cells: np.ndarray, times: np.ndarray):
-    """The words of sorted ``cells`` (word, then slot), and their lists of slots and times."""
+    """The words of sorted ``cells`` (word, then slot), and their slots and times."""
     row = cells // (2 * WIDTH)
     heads = np.flatnonzero(np.diff(row, prepend=-1))
-    return row[heads].astype(np.int64), _lists([(cells - row * (2 * WIDTH)).astype(np.int8), times.astype(np.int32)], np.append(heads, len(row)))
+    return row[heads].astype(np.int64), _packed(_counts(cells - row * (2 * WIDTH), times, COUNT), np.append(heads, len(row)))
 
 
 def _beside(codes: np.ndarray, place: np.ndarray):
@@ -193,8 +216,8 @@ def _beside(codes: np.ndarray, place: np.ndarray):
     places, own = place[codes], codes * np.int32(2 * WIDTH)
     before, after, numbered = np.roll(places, 1), np.roll(places, -1), places != ABSENT
     cells = np.concatenate([(own + before)[numbered & (before != ABSENT)], (own + after + np.int32(WIDTH))[numbered & (after != ABSENT)]])
-    word, lists = _rows(*np.unique(cells, return_counts=True))
-    return pa.RecordBatch.from_arrays([pa.array(word), pa.array(place[word]), *lists], names=_BESIDE_NAMES)
+    word, counts = _rows(*np.unique(cells, return_counts=True))
+    return pa.RecordBatch.from_arrays([pa.array(word), pa.array(place[word]), counts], names=_BESIDE_NAMES)
 
 
 def _beside_rare(word: np.ndarray, own: np.ndarray, before: np.ndarray, after: np.ndarray, place: np.ndarray):
@@ -207,14 +230,14 @@ def _beside_rare(word: np.ndarray, own: np.ndarray, before: np.ndarray, after: n
     slots = np.concatenate([np.maximum(left, 0), np.maximum(right, 0) + WIDTH, own + WIDTH, own])
     counted = np.concatenate([left != ABSENT, right != ABSENT, np.ones(2 * len(word), dtype=bool)])
     cells, at = np.unique(number * (2 * WIDTH) + slots, return_inverse=True)
-    row, lists = _rows(cells, np.bincount(at, counted))
+    row, counts = _rows(cells, np.bincount(at, counted))
     places = at_hand(kinds)
     places[number[:len(word)]] = own
-    return pa.RecordBatch.from_arrays([pa.array(kinds[row]), pa.array(places[row]), *lists], names=_BESIDE_NAMES)
+    return pa.RecordBatch.from_arrays([pa.array(kinds[row]), pa.array(places[row]), counts], names=_BESIDE_NAMES)
 
 
-_BESIDE = "word long, place byte, slot array<byte>, times array<int>"
-_BESIDE_NAMES = ["word", "place", "slot", "times"]
+_BESIDE = "word long, place byte, counts binary"
+_BESIDE_NAMES = ["word", "place", "counts"]
 
 
 def _gathered(batches, parts, size):
@@ -242,9 +265,9 @@ def _summed(beside: DataFrame) -> DataFrame:
             word = batch.column("word").to_numpy()
             new = np.concatenate([[True], word[1:] != word[:-1]])
             heads = np.flatnonzero(new)
-            rows = np.repeat(np.cumsum(new) - 1, np.diff(np.asarray(batch.column("slot").offsets)))
-            cells = rows * (2 * WIDTH) + batch.column("slot").flatten().to_numpy()
-            sums = np.bincount(cells, batch.column("times").flatten().to_numpy(), len(heads) * 2 * WIDTH).reshape(-1, 2 * WIDTH).astype(np.int64)
+            counts, bounds = _unpacked(batch.column("counts"), COUNT)
+            cells = np.repeat(np.cumsum(new) - 1, np.diff(bounds)) * (2 * WIDTH) + counts["slot"]
+            sums = np.bincount(cells, counts["times"], len(heads) * 2 * WIDTH).reshape(-1, 2 * WIDTH).astype(np.int64)
             # Rows that do not know the word's class hold ABSENT, which is less than any class.
             words, places = word[heads], np.maximum.reduceat(batch.column("place").to_numpy(), heads)
             if last is not None:
@@ -262,16 +285,16 @@ def _summed(beside: DataFrame) -> DataFrame:
     def made(words, places, sums):
         # Most words meet few classes: only those are written.
         row, slot = np.nonzero(sums)
-        lists = _lists([slot.astype(np.int8), sums[row, slot].astype(np.int64)], np.searchsorted(row, np.arange(len(words) + 1)))
-        return pa.RecordBatch.from_arrays([pa.array(words), pa.array(places), *lists], names=_BESIDE_NAMES)
+        counts = _packed(_counts(slot, sums[row, slot], TOTAL), np.searchsorted(row, np.arange(len(words) + 1)))
+        return pa.RecordBatch.from_arrays([pa.array(words), pa.array(places), counts], names=_BESIDE_NAMES)
 
-    return beside.repartition("word").sortWithinPartitions("word").mapInArrow(run, "word long, place byte, slot array<byte>, times array<long>")
+    return beside.repartition("word").sortWithinPartitions("word").mapInArrow(run, _BESIDE)
 
 
 def _cells(batch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, slot and count of every entry of summed rows."""
-    rows = np.repeat(np.arange(len(batch)), np.diff(np.asarray(batch.column("slot").offsets)))
-    return rows, batch.column("slot").flatten().to_numpy().astype(np.int64), batch.column("times").flatten().to_numpy()
+    totals, bounds = _unpacked(batch.column("counts"), TOTAL)
+    return np.repeat(np.arange(len(batch)), np.diff(bounds)), totals["slot"].astype(np.int64), totals["times"].copy()
 
 
 def _transitions(near: DataFrame) -> np.ndarray:
@@ -332,7 +355,7 @@ def train(texts: DataFrame) -> tuple[dict, DataFrame]:
         return model, spark.createDataFrame([], "word long, n long, place int")
     shared = spark.sparkContext.broadcast(keys)
     end = int(np.searchsorted(keys, END))
-    numbered = materialize(texts.select("text").mapInArrow(lambda batches: _numbered(shared, batches), "codes array<int>, rare array<long>"),
+    numbered = materialize(texts.select("text").mapInArrow(lambda batches: _numbered(shared, batches), "codes binary, rare binary"),
                            "word_numbers")
     shared.unpersist()
     size = len(keys)
@@ -349,7 +372,7 @@ def train(texts: DataFrame) -> tuple[dict, DataFrame]:
         current = spark.sparkContext.broadcast(place)
 
         def run(batches):
-            for (codes,) in _gathered(batches, lambda b: [(b.column("codes").flatten().to_numpy(),)], COUNTED_TOKENS):
+            for (codes,) in _gathered(batches, lambda b: [(_unpacked(b.column("codes"), CODE)[0],)], COUNTED_TOKENS):
                 yield _beside(codes, current.value)
 
         def run_rare(batches):

@@ -249,6 +249,19 @@ def test_rare_words_get_classes_and_all_are_scored(spark, monkeypatch):
     assert np.allclose(every["moves"], model["moves"]) and np.allclose(every["emitted"], model["emitted"])
 
 
+def test_word_lists_pass_between_steps_as_bytes(docs, monkeypatch):
+    stored = {}
+    monkeypatch.setattr(word_classes, "materialize", lambda df, name: stored.setdefault(name, set()).update(df.dtypes) or materialize(df, name))
+    word_classes.train(docs)
+    assert stored["word_numbers"] == {("codes", "binary"), ("rare", "binary")}
+    assert stored["word_neighbours"] == {("word", "bigint"), ("place", "tinyint"), ("counts", "binary")}
+    lists, kind = np.arange(7), word_classes.HASH
+    packed = word_classes._packed(lists.astype(kind), np.array([0, 3, 3, 7]))
+    for part, values, bounds in ((packed, lists, [0, 3, 3, 7]), (packed[1:], lists[3:], [0, 0, 4]), (packed[:0], [], [0])):
+        found = word_classes._unpacked(part, kind)
+        assert found[0].tolist() == list(values) and found[1].tolist() == bounds
+
+
 def test_search_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(similarity_search, "BLOCK_ROWS", 70)
     rng = np.random.default_rng(3)
