@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from storelens.plans import reports
+from storelens.plans import quality, reports
 
 
 @pytest.fixture()
@@ -54,3 +54,9 @@ def test_failed_payments_filter_attempts_in_the_scan(no_broadcast, root):
     attempts_scan = [line for line in plan.splitlines() if "payment_attempts.parquet" in line]
     assert attempts_scan and all("status_id" in line.split("PushedFilters")[1] for line in attempts_scan)
     assert all("refunds" not in line for line in attempts_scan)
+
+
+def test_unique_keys_are_grouped_by_rule_number(spark, root):
+    grouped, below = _plan(quality.dq_unique_keys(spark, root)).split("Exchange", 1)
+    names = ["shop_orders.order_id", "order_lines.line_id", "payment_attempts.attempt_id"]
+    assert "HashAggregate(keys=[rule" in grouped and not [n for n in names if n in below]
