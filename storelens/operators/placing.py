@@ -49,7 +49,8 @@ def place_orders(carts: DataFrame, forms: DataFrame, products: DataFrame, discou
     faulty = check_required_checkout_fields(submitted, "cart_id").select("cart_id", F.lit("INVALID_FORM").alias("form")).distinct()
     screened = materialize(submitted.join(again, "cart_id", "left").join(faulty, "cart_id", "left")
                            .withColumn("early", F.coalesce("early", "form")).drop("form"), "screened_carts")
-    open_carts = carts.join(screened.where("early is null").select("cart_id"), "cart_id", "left_semi")
+    open_carts = materialize(distinct_carts(carts).join(screened.where("early is null").select("cart_id"), "cart_id", "left_semi"),
+                             "open_carts")
     quote = materialize(price_carts(open_carts, products, discount_codes, orders), "cart_quotes")
     ready = open_carts.join(quote.where("outcome = 'OK'").select("cart_id"), "cart_id", "left_semi")
     decisions = materialize(allocate_stock_with_code_limits(ready, products, discount_codes, orders), "cart_allocation")

@@ -2,9 +2,11 @@
 removals, each job on the tables as the jobs before it left them.
 
 A run has a folder of its own and never touches the extracts. In it lie each job's outcome per
-request (``outcomes/<job>``), rows that a job adds or tables that it rewrites (``steps``), and at
-the end the ten tables that may change (``tables/<name>.parquet``, named as in an extract). Every one of them is written once. A run that was stopped goes on under its name:
-what it had written to the end is read again, so no request is applied twice.
+request (``outcomes/<job>``), what a job leaves for later ones to change or add to (``steps``), and
+the ten tables that may change (``tables/<name>.parquet``, named as in an extract), each written by
+the last job that changes it or at the end. Every one of them is written once. A run that was
+stopped goes on under its name: what it had written to the end is read again, so no request is
+applied twice.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ class NightlyRun:
 
     def __init__(self, spark: SparkSession, root: str, folder: str, processed: DataFrame | None = None):
         self.spark, self.folder, self.tables = spark, folder, Store(spark, root)
+        # Rows added to each table, as long as none of its own rows was changed.
+        self.added: dict[str, list[DataFrame]] = {name: [] for name in TABLES}
         for name in REQUEST_TABLES if processed is not None else []:
             done = processed.where(F.col("request_table") == name).select(F.col("request").alias(KEY_COLUMN[name])).distinct()
             self.tables.replace(name, self.tables.table(name).join(done, KEY_COLUMN[name], "left_anti"))
@@ -47,20 +51,24 @@ class NightlyRun:
     def outcome(self, job: str, make: Callable[[], DataFrame]) -> DataFrame:
         return self.kept(f"outcomes/{job}", make)
 
-    def rewrite(self, job: str, table: str, make: Callable[[], DataFrame]) -> None:
-        self.tables.replace(table, self.kept(f"steps/{job}/{table}", make))
+    def rewrite(self, job: str, table: str, make: Callable[[], DataFrame], last: bool = False) -> None:
+        """``last``: no later job changes the table, so it goes where the run's tables lie."""
+        self.added.pop(table, None)
+        self.tables.replace(table, self.kept(f"tables/{table}.parquet" if last else f"steps/{job}/{table}", make))
 
     def add(self, job: str, table: str, make: Callable[[], DataFrame]) -> None:
         """Rows that ``job`` adds to ``table``; the rows that were there are not copied."""
-        self.tables.replace(table, self.tables.table(table).unionByName(self.kept(f"steps/{job}/{table}", make)))
+        rows = self.kept(f"steps/{job}/{table}", make)
+        if table in self.added:
+            self.added[table].append(rows)
+        self.tables.replace(table, self.tables.table(table).unionByName(rows))
 
 
 def change_statuses(run: NightlyRun) -> None:
     s, job = run.tables, "apply_status_changes"
     results = run.outcome(job, lambda: L.apply_status_changes(s.shop_orders, s.status_requests))
     run.add(job, "status_history", lambda: L.numbered_history(s.status_history, L.applied_history_rows(s.status_requests, results)))
-    run.rewrite(job, "shop_orders", lambda: L.merge_status(
-        s.shop_orders, L.final_statuses(s.status_requests, results), "order_status_id", "final_status"))
+    run.statuses = run.kept(f"steps/{job}/statuses", lambda: L.final_statuses(s.status_requests, results))
 
 
 def edit_products(run: NightlyRun) -> None:
@@ -76,14 +84,17 @@ def update_carts(run: NightlyRun) -> None:
 
 
 def check_out(run: NightlyRun) -> None:
+    """Also writes the changed statuses into the orders. Nothing before this reads an order's
+    status, so the orders are written once, with the new ones."""
     s, job = run.tables, "checkout_batch"
     placed = run.outcome(job, lambda: placing.place_orders(s.carts, s.checkout_forms, s.products, s.discount_codes, s.shop_orders))
-    run.add(job, "shop_orders", lambda: placing.new_orders(placed, s.shop_orders))
     run.add(job, "order_lines", lambda: placing.new_lines(placed, s.carts, s.products, s.order_lines))
     run.add(job, "status_history", lambda: placing.new_history(placed, s.status_history))
     run.add(job, "payment_attempts", lambda: placing.new_attempts(placed, s.payment_attempts))
     run.rewrite(job, "products", lambda: placing.stock_left(placed, s.carts, s.products))
     run.rewrite(job, "carts", lambda: placing.open_carts(placed, s.carts))
+    run.rewrite(job, "shop_orders", lambda: L.merge_status(s.shop_orders, run.statuses, "order_status_id", "final_status")
+                .unionByName(placing.new_orders(placed, s.shop_orders)), last=True)
 
 
 def export_shoppers(run: NightlyRun) -> None:
@@ -98,25 +109,25 @@ def erase_shoppers(run: NightlyRun) -> None:
         s.shoppers, s.shop_orders, s.status_history, s.payment_methods, s.carts, s.removal_requests))
     changed = M.apply_shopper_erasure(s.shoppers, s.payment_methods, s.carts, decisions)
     for table, rows in zip(["shoppers", "payment_methods", "carts"], changed):
-        run.rewrite(job, table, lambda: rows)
+        run.rewrite(job, table, lambda: rows, last=True)
 
 
 def delete_products(run: NightlyRun) -> None:
     s, job = run.tables, "soft_delete_products"
     actions = run.outcome(job, lambda: M.soft_delete_products(s.products, s.order_lines, s.carts, s.removal_requests))
-    run.rewrite(job, "products", lambda: M.apply_product_actions(s.products, actions))
+    run.rewrite(job, "products", lambda: M.apply_product_actions(s.products, actions), last=True)
 
 
 def retire_codes(run: NightlyRun) -> None:
     s, job = run.tables, "retire_discounts"
     actions = run.outcome(job, lambda: M.retire_discounts(s.discount_codes, s.shop_orders, s.removal_requests))
-    run.rewrite(job, "discount_codes", lambda: M.apply_code_actions(s.discount_codes, actions))
+    run.rewrite(job, "discount_codes", lambda: M.apply_code_actions(s.discount_codes, actions), last=True)
 
 
 def delete_categories(run: NightlyRun) -> None:
     s, job = run.tables, "delete_empty_categories"
     actions = run.outcome(job, lambda: M.delete_empty_categories(s.categories, s.products, s.removal_requests))
-    run.rewrite(job, "categories", lambda: M.apply_category_actions(s.categories, actions))
+    run.rewrite(job, "categories", lambda: M.apply_category_actions(s.categories, actions), last=True)
 
 
 # Later jobs rely on what earlier ones did: a cart is priced with the edited prices, a shopper who
@@ -125,11 +136,18 @@ JOBS = [change_statuses, edit_products, update_carts, check_out, export_shoppers
         delete_categories]
 
 
-def _distinct_rows(table: DataFrame, name: str, column: str) -> DataFrame:
-    """Number of different rows, from 128 bits of hash a row instead of the rows themselves."""
-    parts = [part for c in table.columns for part in (F.col(c), F.col(c).isNull())]
-    both = F.struct(F.xxhash64(*parts), F.xxhash64(F.lit(column), *reversed(parts)))
-    return table.agg(F.count_distinct(both).alias("n")).select(F.lit(name).alias("table_name"), F.lit(column).alias("moment"), "n")
+def _distinct_rows(name: str, before: DataFrame, after: DataFrame, added: list[DataFrame] | None) -> DataFrame:
+    """Number of different rows before and after, from 128 bits of hash a row instead of the rows
+    themselves. Where rows were only ``added``, those that were there are read and counted once."""
+    marked = lambda rows, was, now: rows.withColumn("__was", F.lit(was)).withColumn("__now", F.lit(now))
+    later = [after] if added is None else added
+    rows = reduce(DataFrame.unionByName, [marked(before, 1, int(added is not None)), *[marked(x, 0, 1) for x in later]])
+    parts = [part for c in before.columns for part in (F.col(c), F.col(c).isNull())]
+    different = rows.groupBy(F.xxhash64(*parts).alias("a"), F.xxhash64(F.lit(name), *reversed(parts)).alias("b")).agg(
+        F.max("__was").alias("was"), F.max("__now").alias("now"))
+    count = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+    return different.agg(count("was").alias("rows_before"), count("now").alias("rows_after")).select(
+        F.lit(name).alias("table_name"), "rows_before", "rows_after")
 
 
 def nightly_requests(spark: SparkSession, root: str, out: str | None = None, run: str | None = None,
@@ -151,7 +169,5 @@ def nightly_requests(spark: SparkSession, root: str, out: str | None = None, run
     counts = []
     for name in TABLES:
         after = night.kept(f"tables/{name}.parquet", lambda: tables.table(name))
-        counts += [_distinct_rows(before.table(name), name, "before"), _distinct_rows(after, name, "after")]
-    count = lambda moment: F.sum(F.when(F.col("moment") == moment, F.col("n")).otherwise(0)).cast("bigint")
-    return reduce(DataFrame.unionByName, counts).groupBy("table_name").agg(
-        count("before").alias("rows_before"), count("after").alias("rows_after"))
+        counts.append(_distinct_rows(name, before.table(name), after, night.added.get(name)))
+    return reduce(DataFrame.unionByName, counts)

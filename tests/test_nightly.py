@@ -49,6 +49,26 @@ def test_a_stopped_run_goes_on_and_gives_the_same_tables(spark, tmp_path, monkey
     assert spark.read.parquet(f"{out}/run=next/processed_requests").count() == done.count()
 
 
+def test_a_table_is_written_only_where_a_later_job_needs_it(spark, tmp_path):
+    night = nightly.NightlyRun(spark, data_root("sf0.001"), str(tmp_path))
+    nightly.change_statuses(night)
+    assert {x.name for x in (tmp_path / "steps/apply_status_changes").iterdir()} == {"status_history", "statuses"}
+    nightly.delete_categories(night)
+    assert {x.name for x in (tmp_path / "tables").iterdir()} == {"categories.parquet"}
+    assert list(night.added) == [name for name in nightly.TABLES if name != "categories"]
+
+
+def test_different_rows_are_counted_before_and_after(spark):
+    """Rows made up for this test, with copies, nulls and a key that two different rows share."""
+    table = lambda *rows: spark.createDataFrame(rows, "k bigint, v string")
+    before, new = table((1, "a"), (1, "a"), (1, None), (None, "a"), (2, "b")), table((3, "c"), (3, "c"), (2, "b"))
+    counts = lambda *args: tuple(nightly._distinct_rows("t", *args).first())
+    assert counts(before, before.union(new), [new]) == ("t", 4, 5)
+    assert counts(before, before.union(new), None) == ("t", 4, 5)
+    assert counts(before, table((1, "a"), (9, "z")), None) == ("t", 4, 2)
+    assert counts(before.limit(0), before, None) == ("t", 0, 4)
+
+
 def test_cart_updates_are_written_into_the_lines(spark):
     """Carts and updates made up for this test: a product in two lines, one removed, one missing."""
     products = spark.createDataFrame([(p, True, 9) for p in (1, 2, 3)], "product_id bigint, is_active boolean, stock_quantity int")
