@@ -14,6 +14,7 @@ from storelens.functions.graph import components
 from storelens.operators.admin import units_by_order
 from storelens.operators.pricing import distinct_carts
 from storelens.operators.reports import method_display_name
+from storelens.session import materialize
 
 
 def cohort_retention(orders: DataFrame) -> DataFrame:
@@ -144,8 +145,10 @@ def export_shopper_data(requests: DataFrame, shoppers: DataFrame, orders: DataFr
         entry = F.struct(*order, F.struct(*fields).alias("entry"))
         return rows.groupBy("shopper_id").agg(F.sort_array(F.collect_list(entry), asc=not newest_first)["entry"].alias(name))
 
-    own = orders.withColumnRenamed("customer_id", "shopper_id").join(asked, "shopper_id", "left_semi").select(
-        "shopper_id", "order_id", "order_number", "created_at", codes.order_status_name(F.col("order_status_id")).alias("order_status"), "total")
+    # Three joins need these few orders; stored, they are looked up in the whole table once.
+    own = materialize(orders.withColumnRenamed("customer_id", "shopper_id").join(asked, "shopper_id", "left_semi").select(
+        "shopper_id", "order_id", "order_number", "created_at", codes.order_status_name(F.col("order_status_id")).alias("order_status"), "total"),
+        "requested_orders")
     counted = own.join(units_by_order(lines.join(own.select("order_id"), "order_id", "left_semi")), "order_id", "left").withColumn(
         "item_count", F.coalesce("units", F.lit(0)).cast("bigint"))
     parts = [

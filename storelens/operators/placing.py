@@ -80,7 +80,7 @@ def _last(rows: DataFrame, column: str) -> Column:
     return rows.agg(F.coalesce(F.max(column), F.lit(0))).scalar()
 
 
-def _as_rows_of(table: DataFrame, rows: DataFrame, **fields: Column) -> DataFrame:
+def as_rows_of(table: DataFrame, rows: DataFrame, **fields: Column) -> DataFrame:
     """``rows`` in the layout of ``table``; fields that are not given are null."""
     return rows.select(*[fields.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in table.schema])
 
@@ -100,7 +100,7 @@ def new_lines(placed: DataFrame, carts: DataFrame, products: DataFrame, lines: D
     """One line per order and product, with the product's name, sku and price at this moment."""
     sold = _bought(placed, carts).join(products.select("product_id", "sku", "name", "price"), "product_id")
     numbered = number_rows(sold, [F.col("order_id").asc(), F.col("product_id").asc()], name="k")
-    return _as_rows_of(lines, numbered, line_id=_last(lines, "line_id") + F.col("k"), order_id=F.col("order_id"),
+    return as_rows_of(lines, numbered, line_id=_last(lines, "line_id") + F.col("k"), order_id=F.col("order_id"),
                        product_id=F.col("product_id"), sku=F.col("sku"), product_name=F.col("name"),
                        unit_price=F.col("price"), quantity=F.col("qty"))
 
@@ -109,7 +109,7 @@ def new_history(placed: DataFrame, history: DataFrame) -> DataFrame:
     """Two rows an order: placed, and its payment captured one microsecond later."""
     paid = F.col("step") == 1
     steps = placed.where("outcome = 'PLACED'").withColumn("step", F.explode(F.array(F.lit(0), F.lit(1))))
-    return _as_rows_of(
+    return as_rows_of(
         history, steps, history_id=_last(history, "history_id") + 2 * F.col("n") - 1 + F.col("step"), order_id=F.col("order_id"),
         from_status_id=F.when(paid, 0), to_status_id=F.col("step"), reason_id=F.col("step") + 1,
         changed_by=F.when(~paid, F.col("customer_id")),
@@ -119,7 +119,7 @@ def new_history(placed: DataFrame, history: DataFrame) -> DataFrame:
 def new_attempts(placed: DataFrame, attempts: DataFrame) -> DataFrame:
     """One captured payment an order, over its total."""
     reference = F.substring(F.sha2(F.concat("checkout_token", F.lit(":capture")), 256), 1, 24)
-    return _as_rows_of(
+    return as_rows_of(
         attempts, placed.where("outcome = 'PLACED'"), attempt_id=_last(attempts, "attempt_id") + F.col("n"),
         order_id=F.col("order_id"), attempt_number=F.lit(1), amount=F.col("total"), currency_code=F.lit("USD"), status_id=F.lit(1),
         gateway_reference=F.concat(F.lit("sim_"), reference), attempted_at=F.col("created_at"), refunds=F.array())

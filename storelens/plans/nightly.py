@@ -28,13 +28,15 @@ from storelens.sources.tables import KEY_COLUMN, Store
 TABLES = ["categories", "products", "discount_codes", "shoppers", "payment_methods", "shop_orders", "order_lines",
           "payment_attempts", "status_history", "carts"]
 REQUEST_TABLES = ["status_requests", "product_edits", "cart_updates", "removal_requests"]
+# Large tables that a run only adds to, and what their rows refer to: products in use, people in the history.
+REFERENCE_COLUMN = {"status_history": "changed_by", "order_lines": "product_id"}
 
 
 class NightlyRun:
     """The tables as the jobs so far have left them (``tables``), and the run's folder."""
 
     def __init__(self, spark: SparkSession, root: str, folder: str, processed: DataFrame | None = None):
-        self.spark, self.folder, self.tables = spark, folder, Store(spark, root)
+        self.spark, self.folder, self.tables, self.extract = spark, folder, Store(spark, root), Store(spark, root)
         # Rows added to each table, as long as none of its own rows was changed.
         self.added: dict[str, list[DataFrame]] = {name: [] for name in TABLES}
         for name in REQUEST_TABLES if processed is not None else []:
@@ -63,11 +65,21 @@ class NightlyRun:
             self.added[table].append(rows)
         self.tables.replace(table, self.tables.table(table).unionByName(rows))
 
+    def references(self, name: str) -> DataFrame:
+        """Stands for the table ``name`` where only its largest key and what it refers to matter: one
+        row per value of its reference column, with the largest key found there and all else null.
+        The extract is read for it once, however many jobs ask; rows added since then follow."""
+        key, column = KEY_COLUMN[name], REFERENCE_COLUMN[name]
+        rows = self.extract.table(name)
+        found = self.kept(f"steps/references/{name}", lambda: placing.as_rows_of(
+            rows, rows.groupBy(column).agg(F.max(key).alias(key)), **{c: F.col(c) for c in (key, column)}))
+        return reduce(DataFrame.unionByName, self.added[name], found)
+
 
 def change_statuses(run: NightlyRun) -> None:
     s, job = run.tables, "apply_status_changes"
     results = run.outcome(job, lambda: L.apply_status_changes(s.shop_orders, s.status_requests))
-    run.add(job, "status_history", lambda: L.numbered_history(s.status_history, L.applied_history_rows(s.status_requests, results)))
+    run.add(job, "status_history", lambda: L.numbered_history(run.references("status_history"), L.applied_history_rows(s.status_requests, results)))
     run.statuses = run.kept(f"steps/{job}/statuses", lambda: L.final_statuses(s.status_requests, results))
 
 
@@ -88,8 +100,8 @@ def check_out(run: NightlyRun) -> None:
     status, so the orders are written once, with the new ones."""
     s, job = run.tables, "checkout_batch"
     placed = run.outcome(job, lambda: placing.place_orders(s.carts, s.checkout_forms, s.products, s.discount_codes, s.shop_orders))
-    run.add(job, "order_lines", lambda: placing.new_lines(placed, s.carts, s.products, s.order_lines))
-    run.add(job, "status_history", lambda: placing.new_history(placed, s.status_history))
+    run.add(job, "order_lines", lambda: placing.new_lines(placed, s.carts, s.products, run.references("order_lines")))
+    run.add(job, "status_history", lambda: placing.new_history(placed, run.references("status_history")))
     run.add(job, "payment_attempts", lambda: placing.new_attempts(placed, s.payment_attempts))
     run.rewrite(job, "products", lambda: placing.stock_left(placed, s.carts, s.products))
     run.rewrite(job, "carts", lambda: placing.open_carts(placed, s.carts))
@@ -106,7 +118,7 @@ def export_shoppers(run: NightlyRun) -> None:
 def erase_shoppers(run: NightlyRun) -> None:
     s, job = run.tables, "delete_shoppers_cascade"
     decisions = run.outcome(job, lambda: M.delete_shoppers_cascade(
-        s.shoppers, s.shop_orders, s.status_history, s.payment_methods, s.carts, s.removal_requests))
+        s.shoppers, s.shop_orders, run.references("status_history"), s.payment_methods, s.carts, s.removal_requests))
     changed = M.apply_shopper_erasure(s.shoppers, s.payment_methods, s.carts, decisions)
     for table, rows in zip(["shoppers", "payment_methods", "carts"], changed):
         run.rewrite(job, table, lambda: rows, last=True)
@@ -114,7 +126,7 @@ def erase_shoppers(run: NightlyRun) -> None:
 
 def delete_products(run: NightlyRun) -> None:
     s, job = run.tables, "soft_delete_products"
-    actions = run.outcome(job, lambda: M.soft_delete_products(s.products, s.order_lines, s.carts, s.removal_requests))
+    actions = run.outcome(job, lambda: M.soft_delete_products(s.products, run.references("order_lines"), s.carts, s.removal_requests))
     run.rewrite(job, "products", lambda: M.apply_product_actions(s.products, actions), last=True)
 
 
@@ -161,7 +173,7 @@ def nightly_requests(spark: SparkSession, root: str, out: str | None = None, run
     night = NightlyRun(spark, root, folder, processed)
     for job in JOBS:
         job(night)
-    tables, before = night.tables, Store(spark, root)
+    tables, before = night.tables, night.extract
     requests = [tables.table(name).select(F.lit(name).alias("request_table"), F.col(KEY_COLUMN[name]).alias("request"))
                 for name in REQUEST_TABLES]
     earlier = [processed.select("request_table", "request")] if processed is not None else []

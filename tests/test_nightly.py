@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from storelens.operators import carts as C
-from storelens.operators import placing
+from storelens.operators import customers, placing
 from storelens.plans import nightly
 from storelens.sources.tables import DDL, Store
 from tests.conftest import data_root
@@ -58,6 +58,26 @@ def test_a_table_is_written_only_where_a_later_job_needs_it(spark, tmp_path):
     assert list(night.added) == [name for name in nightly.TABLES if name != "categories"]
 
 
+def test_what_a_large_table_refers_to_is_read_from_it_once(spark, tmp_path):
+    """History rows made up for this test, with a copy, an unknown person and a missing id."""
+    night = nightly.NightlyRun(spark, data_root("sf0.001"), str(tmp_path))
+    history = lambda *rows: spark.createDataFrame([(i, 1, 0, 1, 1, who, NOON, None) for i, who in rows], DDL["status_history"])
+    night.extract.replace("status_history", history((3, "ann"), (3, "ann"), (7, "ann"), (9, None), (None, "ben")))
+    seen = lambda: {(r.history_id, r.changed_by) for r in night.references("status_history").collect()}
+    assert seen() == {(7, "ann"), (9, None), (None, "ben")}
+    night.add("a_job", "status_history", lambda: history((10, "eve")))
+    night.extract.replace("status_history", history())
+    assert seen() == {(7, "ann"), (9, None), (None, "ben"), (10, "eve")}
+    assert night.references("status_history").dtypes == history().dtypes
+
+
+def test_orders_are_looked_through_once_for_an_export(spark, root):
+    s = Store(spark, root)
+    copies = customers.export_shopper_data(s.removal_requests, s.shoppers, s.shop_orders, s.order_lines, s.order_returns,
+                                           s.payment_methods, s.carts)
+    assert not [f for f in copies.inputFiles() if "shop_orders" in f]
+
+
 def test_different_rows_are_counted_before_and_after(spark):
     """Rows made up for this test, with copies, nulls and a key that two different rows share."""
     table = lambda *rows: spark.createDataFrame(rows, "k bigint, v string")
