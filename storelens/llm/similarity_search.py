op3_exact_top_k: sort only scores that can be among the best five

Symptom: op3_exact_top_k spent 1,114 seconds of tasks per GB of input, 834 of them in Python.
Evidence: In a profile of one block, 82 % of the time went into sorting: about a million scores at a time, nearly all below the five best already found.
Fix: Scores below a query's fifth best are dropped before the sort, and the search starts with few vectors, so that this limit is known early. The bounds from segment statistics work as before.
Effect: at 0.6 GB of input CPU 267 -> 164 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 7116 -> 1844 s, shuffle 0.72 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 601 -> 160 s, peak JVM execution memory of a task 260 -> 260 MB; with hot keys, at 0.6 GB of input CPU 177 -> 175 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -80,14 +80,19 @@ def search_block(query_ids: np.ndarray, queries: np.ndarray, vec_ids: np.ndarray
         queries, vectors = queries.astype(np.float64), vectors.astype(np.float64)
     levels = [(_statistics(queries, s), _statistics(vectors, s)) for s in SEGMENTS]
     width = max(1, PAIRS // len(queries))
-    for start in range(0, len(vectors), width):
-        part = slice(start, min(start + width, len(vectors)))
+    part = slice(0, 0)
+    while part.stop < len(vectors):
+        # At most as many vectors as were seen before: in any order without a trend, about ``top``
+        # of them reach a query's limit, so few scores need sorting.
+        part = slice(part.stop, min(part.stop + min(width, max(part.stop, 4 * top)), len(vectors)))
         coarse = levels[0][0] @ levels[0][1][part].T
         q, v = np.nonzero(_allows(coarse, limit[:, None]) & (query_ids[:, None] != vec_ids[part][None, :]))
         for own, other in levels[1:]:
             alive = _allows(_products(own, other[part], q, v), limit[q])
             q, v = q[alive], v[alive]
         exact = _products(queries, vectors[part], q, v).astype(np.int64)
+        near = exact >= limit[q]
+        q, v, exact = q[near], v[near], exact[near]
         rows, ids, scores = (np.concatenate(x) for x in ((rows, q), (ids, vec_ids[part][v]), (scores, exact)))
         keep = _best(rows, ids, scores, top)
         rows, ids, scores = rows[keep], ids[keep], scores[keep]

@@ -289,6 +289,14 @@ def test_pruned_search_of_a_block(monkeypatch, scale):
     assert sorted(zip(*[x.tolist() for x in found])) == sorted(expected)
 
 
+def test_scores_that_cannot_be_among_the_best_are_not_sorted(monkeypatch):
+    sorted_scores, best = [], similarity_search._best
+    monkeypatch.setattr(similarity_search, "_best", lambda query, *rest: sorted_scores.append(len(query)) or best(query, *rest))
+    vectors = np.random.default_rng(5).integers(-99, 99, (4000, 24))
+    similarity_search.search_block(np.arange(50), vectors[:50], np.arange(4000), vectors, 5)
+    assert sum(sorted_scores) < 50 * 4000 / 20
+
+
 def test_audit_finds_exactly_the_damage(spark):
     pages = spark.createDataFrame([(i, f"http://x/{i}", "y" * (i * 37 % 900)) for i in range(400)] + [(None, None, None)],
                                   "page_id long, url string, html string")
