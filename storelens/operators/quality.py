@@ -207,6 +207,8 @@ class UniqueKey:
     table: str
     parts: tuple
     where: Column | None = None
+    # Columns that ``parts`` and ``where`` read beside the parts given by name.
+    reads: tuple[str, ...] = ()
 
 
 def unique_keys() -> list[UniqueKey]:
@@ -233,9 +235,9 @@ def unique_keys() -> list[UniqueKey]:
         UniqueKey("payment_methods.gateway_token", "payment_methods", ("gateway_token",)),
         UniqueKey("order_lines.order_id+product_id", "order_lines", ("order_id", "product_id"),
                   c("product_id").isNotNull()),
-        UniqueKey("payment_methods.default_per_shopper", "payment_methods", ("shopper_id",), c("is_default")),
-        UniqueKey("payment_attempts.capture_per_order", "payment_attempts", ("order_id",), c("status_id") == 1),
-        UniqueKey("shoppers.email", "shoppers", (F.upper(c("email")),), c("email").isNotNull()),
+        UniqueKey("payment_methods.default_per_shopper", "payment_methods", ("shopper_id",), c("is_default"), ("is_default",)),
+        UniqueKey("payment_attempts.capture_per_order", "payment_attempts", ("order_id",), c("status_id") == 1, ("status_id",)),
+        UniqueKey("shoppers.email", "shoppers", (F.upper(c("email")),), c("email").isNotNull(), ("email",)),
     ]
     return keys
 
@@ -243,29 +245,36 @@ def unique_keys() -> list[UniqueKey]:
 def dq_unique_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Values of unique keys found on more than one distinct row, with their count.
 
-    Each table is scanned once, emitting one (rule, value) pair per key that applies to the
-    row, with a hash of the whole row: exact repeats count once, while two different rows
-    under one id are both counted. Pairs are reduced before each shuffle, so a value repeated
-    on a third of the rows is still counted where it lies. Until then a rule is its number,
-    as nearly every value is held in memory with its rule."""
+    Each table is scanned once and cut down to its key columns and a hash of the whole row, in which
+    exact repeats are dropped, while two different rows under one id both stay. Only then does a row
+    give one (rule, value) pair per key that applies to it, so its hash travels once and not with
+    every pair. Pairs are reduced before the shuffle: a value repeated on a third of the rows is
+    still counted where it lies. Until then a rule is its number, as nearly every value is held in
+    memory with its rule."""
     names = [key.name for key in unique_keys()]
     by_table: dict[str, list[UniqueKey]] = {}
     for key in unique_keys():
         by_table.setdefault(key.table, []).append(key)
+    (refund_key,) = by_table.pop("refunds")
+
+    def pair(key: UniqueKey, field: Callable[[str], Column] = F.col) -> Column:
+        parts = [field(p) if isinstance(p, str) else p for p in key.parts]
+        found = F.struct(F.lit(names.index(key.name)).alias("rule"), _key_text(*parts).alias("key_value"))
+        return found if key.where is None else F.when(F.coalesce(key.where, F.lit(False)), found)
+
     frames = []
     for table, keys in by_table.items():
-        rows = tables["payment_attempts" if table == "refunds" else table]
-        rows = rows.withColumn("__row", F.xxhash64(*rows.columns))
-        if table == "refunds":
-            rows = rows.select("__row", F.posexplode("refunds").alias("at", "r")).select(F.xxhash64("__row", "at").alias("__row"), "r.*")
-        pairs = []
-        for key in keys:
-            parts = [F.col(p) if isinstance(p, str) else p for p in key.parts]
-            pair = F.struct(F.lit(names.index(key.name)).alias("rule"), _key_text(*parts).alias("key_value"))
-            pairs.append(pair if key.where is None else F.when(F.coalesce(key.where, F.lit(False)), pair))
-        frames.append(rows.select("__row", F.explode(F.array_compact(F.array(*pairs))).alias("k")).select("k.*", "__row"))
+        read = {c: F.col(c) for key in keys for c in (*key.parts, *key.reads) if isinstance(c, str)}
+        pairs = F.array_compact(F.array(*map(pair, keys)))
+        if table == "payment_attempts":
+            read["refunds"] = F.col(f"refunds.{refund_key.parts[0]}")
+            refunds = F.transform(F.coalesce("refunds", F.array()), lambda value: pair(refund_key, lambda _: value))
+            pairs = F.concat(pairs, refunds)
+        rows = tables[table]
+        rows = rows.select(F.xxhash64(*rows.columns).alias("__row"), *[column.alias(c) for c, column in read.items()]).distinct()
+        frames.append(rows.select(F.explode(pairs).alias("k")).select("k.*"))
     return (
-        _stack(frames).groupBy("rule", "key_value").agg(F.count_distinct("__row").alias("occurrences"))
+        _stack(frames).groupBy("rule", "key_value").agg(F.count(F.lit(1)).alias("occurrences"))
         .where(F.col("occurrences") > 1)
         .withColumn("rule", F.array(*map(F.lit, names))[F.col("rule")])
     )

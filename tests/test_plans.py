@@ -60,3 +60,10 @@ def test_unique_keys_are_grouped_by_rule_number(spark, root):
     grouped, below = _plan(quality.dq_unique_keys(spark, root)).split("Exchange", 1)
     names = ["shop_orders.order_id", "order_lines.line_id", "payment_attempts.attempt_id"]
     assert "HashAggregate(keys=[rule" in grouped and not [n for n in names if n in below]
+
+
+def test_unique_keys_drop_repeated_rows_before_they_are_taken_apart(spark, root):
+    lines = _plan(quality.dq_unique_keys(spark, root)).splitlines()
+    assert len([x for x in lines if "FileScan" in x and "payment_attempts" in x]) == 1
+    shuffles = [x for x in lines if "hashpartitioning" in x]
+    assert shuffles and not [x for x in shuffles if "key_value" in x and "__row" in x]

@@ -118,6 +118,17 @@ def test_two_different_rows_under_one_id(spark):
     assert ("payment_attempts.attempt_id", "6") not in found
 
 
+def test_refunds_share_a_reference(spark):
+    """Made up for this test: a reference twice in one attempt that arrived twice, no list, and refunds without one."""
+    refund = lambda i, reference: (i, None, 1, 2, M("1.00"), reference, T0, T0)
+    attempt = lambda i, refunds: (i, i, 1, None, M("5.00"), "USD", 2, None, f"g{i}", T0, refunds)
+    tables = _tables(spark, payment_attempts=[
+        *[attempt(1, [refund(1, "r"), refund(2, "r")])] * 2, attempt(2, None), attempt(3, [refund(3, "r"), refund(4, "s")]),
+        attempt(4, [refund(5, None), None])])
+    found = {(r.rule, r.key_value, r.occurrences) for r in Q.dq_unique_keys(tables).collect()}
+    assert found == {("refunds.gateway_reference", "r", 3), ("refunds.gateway_reference", "", 2)}
+
+
 def test_payment_details_planted(spark):
     """One sound method of each kind, and one broken row per rule (details made up for the test)."""
     card, wallet, bank = (1, "1234", 5, 2030, "N"), ("a***@b",), ("Bank", "checking", "9876")
